@@ -250,3 +250,97 @@ def error_reports(attempts: DataFrame) -> DataFrame:
     return att.select("attempt_id", "harvest_key", kind.alias("kind"),
                       F.coalesce(closes, F.lit(False)).alias("closes_run"),
                       F.concat_ws("\n", *lines).alias("report"))
+
+
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what the accounting jobs return; tests compare with them.
+_DEDUPED = """(SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY logged_at,
+        harvest_key NULLS FIRST, seq NULLS FIRST, ts NULLS FIRST, sink_id NULLS FIRST,
+        source_uri NULLS FIRST, outcome NULLS FIRST, err_stage NULLS FIRST, err_kind NULLS FIRST,
+        err_message NULLS FIRST, http_method NULLS FIRST, http_uri NULLS FIRST,
+        http_status NULLS FIRST, request_body NULLS FIRST, response_body NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT * FROM attempts)) WHERE rn = 1)"""
+
+_LATEST = """(SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY harvest_key
+        ORDER BY requested_at DESC, max_entities DESC, threads DESC) AS rn
+    FROM harvest_runs) WHERE rn = 1)"""
+
+DEDUPE_ATTEMPTS_SQL = f"""
+SELECT attempt_id, harvest_key, seq, ts, logged_at, sink_id, outcome, http_status
+FROM {_DEDUPED} d"""
+
+COUNT_OUTCOMES_SQL = f"""
+WITH d AS {_DEDUPED},
+keys AS (SELECT harvest_key FROM harvest_runs UNION SELECT harvest_key FROM d)
+SELECT k.harvest_key,
+       count(*) FILTER (WHERE d.outcome = 'succeeded') AS num_succeeded,
+       count(*) FILTER (WHERE d.outcome IN ('source_error', 'sink_error')) AS num_failed,
+       count(*) FILTER (WHERE d.outcome = 'skipped') AS num_skipped
+FROM keys k LEFT JOIN d ON d.harvest_key = k.harvest_key
+WHERE k.harvest_key IS NOT NULL
+GROUP BY k.harvest_key"""
+
+DERIVE_LIFECYCLE_SQL = """
+WITH keys AS (SELECT harvest_key FROM harvest_runs UNION SELECT harvest_key FROM run_log),
+f AS (SELECT harvest_key, bool_or(event = 'fatal') fa, bool_or(event = 'closed') cl,
+             bool_or(event = 'ended') en, bool_or(event = 'started') st
+      FROM run_log GROUP BY harvest_key),
+s AS (SELECT k.harvest_key,
+        CASE WHEN f.fa THEN 'FAILED' WHEN f.cl THEN 'ABORTED' WHEN f.en THEN 'SUCCEEDED'
+             WHEN f.st THEN 'RUNNING' ELSE 'NEW' END AS lifecycle
+      FROM keys k LEFT JOIN f USING (harvest_key) WHERE k.harvest_key IS NOT NULL)
+SELECT harvest_key, lifecycle, lifecycle IN ('FAILED', 'ABORTED', 'SUCCEEDED') AS closed FROM s"""
+
+LATEST_RUN_SETTINGS_SQL = f"""
+SELECT harvest_key, service_key, endpoint, requested_at, since,
+       CASE WHEN max_entities >= 1 THEN max_entities END AS cap,
+       since IS NOT NULL AS incremental, threads, throttle_ms
+FROM {_LATEST} l"""
+
+RUN_THROUGHPUT_SQL = f"""
+SELECT harvest_key, count(*) AS attempts, min(ts) AS first_ts, max(ts) AS last_ts,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds,
+       CASE WHEN max(ts) <> min(ts)
+            THEN count(*) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6) END AS per_second
+FROM {_DEDUPED} d GROUP BY harvest_key"""
+
+LATE_ATTEMPTS_SQL = f"""
+SELECT harvest_key, count(*) AS late,
+       max(floor((epoch_us(logged_at) - epoch_us(ts)) / 1e6))::BIGINT AS max_lag_seconds
+FROM {_DEDUPED} d
+WHERE epoch_us(logged_at) - epoch_us(ts) > 3600000000::BIGINT
+GROUP BY harvest_key"""
+
+FAILURES_BY_SERVICE_SQL = f"""
+WITH d AS (SELECT d.*, coalesce(l.service_key, 'unknown') AS svc
+           FROM {_DEDUPED} d LEFT JOIN {_LATEST} l USING (harvest_key)),
+t AS (SELECT svc, count(*) AS attempts FROM d GROUP BY svc)
+SELECT d.svc AS service_key, coalesce(d.err_stage, 'none') AS err_stage, count(*) AS failures,
+       t.attempts, count(*) / t.attempts AS rate
+FROM d JOIN t USING (svc)
+WHERE d.outcome IN ('source_error', 'sink_error')
+GROUP BY d.svc, coalesce(d.err_stage, 'none'), t.attempts"""
+
+LIMIT_ENTITIES_SQL = f"""
+WITH d AS {_DEDUPED},
+r AS (SELECT d.*, l.max_entities AS cap,
+             row_number() OVER (PARTITION BY d.harvest_key ORDER BY d.seq, d.attempt_id) AS n
+      FROM d LEFT JOIN {_LATEST} l USING (harvest_key))
+SELECT attempt_id, harvest_key, seq, outcome FROM r
+WHERE cap IS NULL OR cap < 1 OR n <= cap"""
+
+RECENT_MESSAGES_SQL = f"""
+WITH d AS {_DEDUPED},
+m AS (SELECT harvest_key, ts, attempt_id AS id, err_message AS message FROM d
+      WHERE err_message IS NOT NULL
+      UNION ALL
+      SELECT harvest_key, ts, min(event_id) AS id, message FROM run_log
+      WHERE message IS NOT NULL GROUP BY harvest_key, ts, event, message),
+r AS (SELECT *, row_number() OVER (PARTITION BY harvest_key ORDER BY ts DESC, id DESC) AS rk FROM m),
+keys AS (SELECT harvest_key FROM attempts UNION SELECT harvest_key FROM run_log),
+a AS (SELECT harvest_key, list(message ORDER BY ts, id) AS messages FROM r WHERE rk <= 100
+      GROUP BY harvest_key)
+SELECT k.harvest_key, coalesce(a.messages, []::VARCHAR[]) AS messages
+FROM keys k LEFT JOIN a USING (harvest_key) WHERE k.harvest_key IS NOT NULL"""

@@ -25,7 +25,8 @@ ACCESS_SYSTEM_LABEL = "Digital Library"
 
 CLASSES = {"Item": "item", "Collection": "collection", "Agent": "agent"}
 
-_V = F.col("_v")
+def _v():
+    return F.col("_v")
 
 
 def parse_library_docs(docs: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def parse_library_docs(docs: DataFrame) -> DataFrame:
     ``reason`` http <status>, bad json or unknown class <class>.
     """
     v = F.try_parse_json("body")
-    cls = string_at(_V, "$.class")
-    is_object = F.schema_of_variant(_V).startswith("OBJECT")
+    cls = string_at(_v(), "$.class")
+    is_object = F.schema_of_variant(_v()).startswith("OBJECT")
     route = F.when(F.col("status") != 200, "error").when(~F.coalesce(is_object, F.lit(False)), "error")
     for name, r in CLASSES.items():
         route = route.when(cls == name, r)
@@ -52,43 +53,43 @@ def parse_library_docs(docs: DataFrame) -> DataFrame:
 
 def _base_elements() -> Column:
     """Non-blank ``elements[]`` entries, name and value untrimmed."""
-    arr = F.try_variant_get(_V, "$.elements", "array<struct<name:string,value:string>>")
+    arr = F.try_variant_get(_v(), "$.elements", "array<struct<name:string,value:string>>")
     return F.filter(F.coalesce(arr, F.array().cast(ELEMENTS_DDL)),
                     lambda e: e["name"].isNotNull() & e["value"].isNotNull() & ~is_blank(e["value"]))
 
 
 def access_images() -> Column:
     """The master image of ``access_master_image`` when it is a JSON object."""
-    is_obj = json_type(_V, "$.access_master_image").startswith("OBJECT")
-    uri = F.coalesce(string_at(_V, "$.access_master_image.object_uri"), F.lit(""))
+    is_obj = json_type(_v(), "$.access_master_image").startswith("OBJECT")
+    uri = F.coalesce(string_at(_v(), "$.access_master_image.object_uri"), F.lit(""))
     return F.when(F.coalesce(is_obj, F.lit(False)), F.array(master_image(uri))).otherwise(empty_images())
 
 
 def container_of_item() -> Column:
     """``dls-`` plus the collection id in ``collection_uri``, else null."""
-    found = F.regexp_extract(F.coalesce(string_at(_V, "$.collection_uri"), F.lit("")),
+    found = F.regexp_extract(F.coalesce(string_at(_v(), "$.collection_uri"), F.lit("")),
                              r"/collections/([a-f0-9-]+)", 1)
     return F.when(found != "", F.concat(F.lit("dls-"), found))
 
 
 def parent_of_collection() -> Column:
-    pid = string_at(_V, "$.parent.id")
+    pid = string_at(_v(), "$.parent.id")
     return F.when(pid.isNotNull(), F.concat(F.lit("dls-"), pid))
 
 
 def container_name_of_collection() -> Column:
-    return F.coalesce(string_at(_V, "$.repository_title"), F.lit(""))
+    return F.coalesce(string_at(_v(), "$.repository_title"), F.lit(""))
 
 
 def _item(label: str) -> dict:
-    sid = string_at(_V, "$.id")
-    variant = F.when(F.lower(string_at(_V, "$.variant")) == "file", "FILE").otherwise("ITEM")
+    sid = string_at(_v(), "$.id")
+    variant = F.when(F.lower(string_at(_v(), "$.variant")) == "file", "FILE").otherwise("ITEM")
     return dict(
         sink_id=sink_id_for("library", F.lit(""), sid), source_id=sid,
-        source_uri=string_at(_V, "$.public_uri"), variant=variant,
+        source_uri=string_at(_v(), "$.public_uri"), variant=variant,
         elements=F.concat(_base_elements(), F.array(element("service", F.lit(label)))),
         images=access_images(), container_sink_id=container_of_item(),
-        full_text=F.coalesce(string_at(_V, "$.full_text"), F.lit("")),
+        full_text=F.coalesce(string_at(_v(), "$.full_text"), F.lit("")),
         extra_broken=F.array().cast("array<string>"))
 
 
@@ -97,15 +98,15 @@ def _upper_first(c: Column) -> Column:
 
 
 def _collection(label: str, access_label: str) -> dict:
-    sid = string_at(_V, "$.id")
-    rtypes = F.try_variant_get(_V, "$.resource_types", "array<string>")
-    systems = F.try_variant_get(_V, "$.access_systems", "array<string>")
+    sid = string_at(_v(), "$.id")
+    rtypes = F.try_variant_get(_v(), "$.resource_types", "array<string>")
+    systems = F.try_variant_get(_v(), "$.access_systems", "array<string>")
     renamed = [("access_uri", "accessURI"), ("external_id", "externalID"),
                ("physical_collection_uri", "physicalCollectionURI"),
                ("repository_title", "repositoryTitle")]
     parts = [_base_elements()]
     for key, name in renamed:
-        val = string_at(_V, f"$.{key}")
+        val = string_at(_v(), f"$.{key}")
         parts.append(F.when(val.isNotNull() & ~is_blank(val), F.array(element(name, val)))
                      .otherwise(F.array().cast(ELEMENTS_DDL)))
     parts.append(F.transform(F.filter(F.coalesce(rtypes, F.array().cast("array<string>")),
@@ -114,7 +115,7 @@ def _collection(label: str, access_label: str) -> dict:
     parts.append(F.transform(F.filter(F.coalesce(systems, F.array().cast("array<string>")),
                                       lambda s: s.isNotNull()),
                              lambda s: element("accessSystem", s)))
-    profile = string_at(_V, "$.package_profile")
+    profile = string_at(_v(), "$.package_profile")
     parts.append(F.array(element("collectionStructure",
                                  F.when(profile == "Free-Form", "Digital Archives")
                                  .otherwise("Digitized Materials"))))
@@ -125,18 +126,18 @@ def _collection(label: str, access_label: str) -> dict:
                                     F.when(systems.isNull(), F.lit("access_systems"))))
     return dict(
         sink_id=sink_id_for("library", F.lit(""), sid), source_id=sid,
-        source_uri=string_at(_V, "$.public_uri"), variant=F.lit("COLLECTION"),
+        source_uri=string_at(_v(), "$.public_uri"), variant=F.lit("COLLECTION"),
         elements=F.concat(*parts), images=access_images(),
         parent_sink_id=parent_of_collection(), container_name=container_name_of_collection(),
         extra_broken=extra)
 
 
 def _agent(label: str) -> dict:
-    int_id = is_json_integer(_V, "$.id")
-    sid = F.when(int_id, string_at(_V, "$.id"))
-    has_name = F.try_variant_get(_V, "$.name", "variant").isNotNull()
-    name = string_at(_V, "$.name")
-    desc = string_at(_V, "$.description")
+    int_id = is_json_integer(_v(), "$.id")
+    sid = F.when(int_id, string_at(_v(), "$.id"))
+    has_name = F.try_variant_get(_v(), "$.name", "variant").isNotNull()
+    name = string_at(_v(), "$.name")
+    desc = string_at(_v(), "$.description")
     parts = [F.array(element("service", F.lit(label))),
              F.when(has_name & name.isNotNull() & (name != ""), F.array(element("name", name)))
              .otherwise(F.array().cast(ELEMENTS_DDL)),

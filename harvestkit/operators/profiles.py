@@ -88,3 +88,21 @@ def newspaper_issue_gaps(pages: DataFrame) -> DataFrame:
     harvested = pages.select(F.col("source_id").alias("page_id")).distinct()
     return (refs.join(harvested, "page_id", "left_anti")
             .groupBy("page_id").agg(F.countDistinct("referrer").alias("referenced_by")))
+
+
+# DuckDB statements over the landed tables that state what the profiles return.
+ELEMENT_VALUE_PROFILE_SQL = """
+WITH e AS (SELECT service_key, sink_id, unnest(elements) AS e FROM catalog)
+SELECT service_key, e.name AS name, count(DISTINCT sink_id) AS entities,
+       count(DISTINCT e.value) AS "values", count(*) AS occurrences
+FROM e GROUP BY service_key, e.name"""
+
+REFETCHED_URIS_SQL = """
+WITH r AS (
+  SELECT 'library_docs' AS source_table, uri, harvest_key, status, body, fetched_at FROM library_docs
+  UNION ALL SELECT 'dataset_docs', uri, harvest_key, status, body, fetched_at FROM dataset_docs
+  UNION ALL SELECT 'newspaper_docs', uri, harvest_key, status, body, fetched_at FROM newspaper_docs)
+SELECT source_table, uri, count(*) AS fetches, count(DISTINCT harvest_key) AS runs,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       coalesce(count(DISTINCT CASE WHEN status = 200 THEN body END) > 1, false) AS changed
+FROM r GROUP BY source_table, uri HAVING count(*) > 1"""
