@@ -29,7 +29,7 @@ from harvestkit.operators.sinks import latest_per_sink_id, upsert_entities, writ
 from harvestkit.sources.fetch import fetch_details
 from harvestkit.sources.json_listings import scan_book_pages, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
-from harvestkit.sources.manifests import scan_link_manifest
+from harvestkit.sources.manifests import links_of_sound_runs, scan_link_manifest
 from harvestkit.sources.oai import oai_records, oai_sets, page_errors, scan_oai
 
 ENTITY_OUT = ["sink_id", "harvest_key", "source_id", "source_uri", "variant", "media_type",
@@ -177,6 +177,7 @@ def harvest_repository(spark: SparkSession, root: str, key: str = "repository")
 def newspaper_entities(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Entities of every manifest link joined to its newest page response, and failed runs."""
     links, fatal = scan_link_manifest(read_table(spark, root, "newspaper_manifests"))
+    links = links_of_sound_runs(links, fatal)
     docs = read_table(spark, root, "newspaper_docs")
     fetched = fetch_details(links.select("harvest_key", "seq", F.col("manifest_id").alias("position"),
                                          F.col("link").alias("uri")), docs)

@@ -11,7 +11,7 @@ from harvestkit.operators.sinks import status_documents
 from harvestkit.sources.json_listings import scan_book_pages, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
 from harvestkit.sources.manifests import scan_link_manifest
-from harvestkit.sources.oai import scan_oai
+from harvestkit.sources.oai import oai_records, oai_sets, scan_oai
 
 
 def _t(spark, root, name):
@@ -72,8 +72,10 @@ def export_error_report(spark: SparkSession, root: str) -> DataFrame:
     return acc.error_reports(_t(spark, root, "attempts"))
 
 
-def reported_counts(spark: SparkSession, root: str) -> DataFrame:
+def reported_counts(spark: SparkSession, root: str, scanned_oai: DataFrame | None = None) -> DataFrame:
     """Advertised count of every registered run, from each service's listings."""
+    if scanned_oai is None:
+        scanned_oai = scan_oai(_t(spark, root, "oai_pages"))
     settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
     links, fatal = scan_link_manifest(_t(spark, root, "newspaper_manifests"))
     return rep.count_reported(settings, {
@@ -81,7 +83,7 @@ def reported_counts(spark: SparkSession, root: str) -> DataFrame:
         "library": rep.reported_library(_t(spark, root, "library_pages")),
         "datasets": rep.reported_datasets(_t(spark, root, "dataset_docs")),
         "newspapers": rep.reported_newspapers(links, fatal),
-        "repository": rep.reported_repository(scan_oai(_t(spark, root, "oai_pages"))),
+        "repository": rep.reported_repository(scanned_oai),
     })
 
 
@@ -96,26 +98,16 @@ def listing_shortfall(spark: SparkSession, root: str) -> DataFrame:
     library, _ = scan_library_listing(_t(spark, root, "library_pages"))
     datasets, _ = scan_dataset_index(_t(spark, root, "dataset_docs"))
     links, _ = scan_link_manifest(_t(spark, root, "newspaper_manifests"))
-    from harvestkit.sources.oai import oai_records, oai_sets
     scanned = scan_oai(_t(spark, root, "oai_pages"))
     listed = (books.select("harvest_key", F.col("record_id").cast("string").alias("item"))
               .unionByName(library.select("harvest_key", F.col("uri").alias("item")))
               .unionByName(datasets.select("harvest_key", F.col("url").alias("item")))
               .unionByName(links.select("harvest_key", F.col("link").alias("item")))
-              .unionByName(oai_records(scanned).select(
+              .unionByName(oai_records(scanned).where(F.col("identifier").isNotNull()).select(
                   "harvest_key", F.concat(F.lit("record:"), "identifier").alias("item")))
               .unionByName(oai_sets(scanned).select(
                   "harvest_key", F.concat(F.lit("set:"), "spec").alias("item"))))
-    settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
-    links2, fatal = scan_link_manifest(_t(spark, root, "newspaper_manifests"))
-    reported = rep.count_reported(settings, {
-        "books": rep.reported_books(_t(spark, root, "book_pages")),
-        "library": rep.reported_library(_t(spark, root, "library_pages")),
-        "datasets": rep.reported_datasets(_t(spark, root, "dataset_docs")),
-        "newspapers": rep.reported_newspapers(links2, fatal),
-        "repository": rep.reported_repository(scanned),
-    })
-    return rep.listing_shortfall(reported, listed)
+    return rep.listing_shortfall(reported_counts(spark, root, scanned), listed)
 
 
 def harvest_progress(spark: SparkSession, root: str, every: int = 25) -> DataFrame:

@@ -86,8 +86,10 @@ def normalize_agents(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_entities(spark: SparkSession, root: str) -> DataFrame:
     """Required identity fields of every library entity (item, collection or agent)."""
+    from harvestkit.operators.entities import broken_rules
     lib = _library(spark, root).where(F.col("route") != "error")
-    return lib.select("response_id", "valid", "broken")
+    rules = broken_rules(F.col("service_key"), F.col("sink_id"), F.col("source_id"))
+    return lib.select("response_id", (F.size(rules) == 0).alias("valid"), rules.alias("broken"))
 
 
 def split_failures(spark: SparkSession, root: str) -> DataFrame:

@@ -27,10 +27,11 @@ def is_finished(body: Column) -> Column:
 def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links of finished manifests and the runs with an unfinished one.
 
-    Returns ``(links, fatal)``: ``links`` has ``harvest_key, manifest_id,
-    link, seq, fetched_at`` where ``seq`` is a 64-bit hash of the link;
-    ``fatal`` has one ``harvest_key, reason`` row per run with an
-    unfinished (or failed) manifest.
+    Returns ``(links, fatal)``: ``links`` has one row per ``<link>`` of every
+    finished manifest (``harvest_key, manifest_id, link, seq, fetched_at``,
+    ``seq`` a 64-bit hash of the link); ``fatal`` has one ``harvest_key,
+    reason`` row per run with an unfinished (or failed) manifest. A harvest
+    drops the links of fatal runs (:func:`links_of_sound_runs`).
     """
     m = manifests.select("manifest_id", "harvest_key", "status", "body", "fetched_at")
     usable = (F.col("status") == 200) & is_finished(F.col("body"))
@@ -44,6 +45,10 @@ def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
                      F.explode(F.regexp_extract_all("body", F.lit(_LINK), 1)).alias("raw"))
              .withColumn("link", xml_unescape(F.col("raw")))
              .withColumn("seq", F.xxhash64("link"))
-             .join(fatal.select("harvest_key"), "harvest_key", "left_anti")
              .select("harvest_key", "manifest_id", "link", "seq", "fetched_at"))
     return links, fatal
+
+
+def links_of_sound_runs(links: DataFrame, fatal: DataFrame) -> DataFrame:
+    """Links of runs none of whose manifests was unfinished."""
+    return links.join(fatal.select("harvest_key"), "harvest_key", "left_anti")
