@@ -204,3 +204,75 @@ def filter_modified_since(df: DataFrame, since: Column, updated: Column, grain:
         return F.floor(F.unix_micros(c) / F.lit(unit))
     keep = since.isNull() | updated.isNull() | (trunc(updated) >= trunc(since))
     return df.where(keep)
+
+
+# ---- DuckDB statements over the landed tables, stating what the steps return ----
+
+# Library responses with the body as JSON when it is a status-200 JSON object.
+_LIBRARY_JSON = """(SELECT d.*,
+  CASE WHEN status = 200 AND json_valid(body) THEN
+    CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS j
+  FROM library_docs d)"""
+
+# Java white space: ASCII controls 9-13 and 28-31, the space and Unicode space
+# separators other than the no-break ones.
+_BLANK_RE = (r"^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
+             r"\x{2028}\x{2029}\x{205F}\x{3000}]*$")
+
+_IMAGES_SQL = """CASE WHEN json_type(j, '$.access_master_image') = 'OBJECT'
+    THEN [{'uri': coalesce(json_extract_string(j, '$.access_master_image.object_uri'), ''), 'crop': 'FULL',
+           'size': 0::INT, 'master': true}]
+    ELSE []::STRUCT(uri VARCHAR, crop VARCHAR, size INT, master BOOLEAN)[] END"""
+
+_BASE_ELEMENTS_SQL = f"""coalesce(list_filter(
+    from_json(json_extract(j, '$.elements'), '[{{"name":"VARCHAR","value":"VARCHAR"}}]'),
+    lambda e: e.name IS NOT NULL AND e.value IS NOT NULL AND NOT regexp_matches(e.value, '{_BLANK_RE}')),
+    []::STRUCT(name VARCHAR, value VARCHAR)[])"""
+
+_CONTAINER_SQL = """CASE WHEN regexp_extract(coalesce(json_extract_string(j, '$.collection_uri'), ''), '/collections/([a-f0-9-]+)', 1) <> ''
+    THEN 'dls-' || regexp_extract(json_extract_string(j, '$.collection_uri'), '/collections/([a-f0-9-]+)', 1) END"""
+
+ROUTE_BY_CLASS_SQL = f"""
+SELECT response_id,
+  CASE WHEN json_extract_string(j, '$.class') = 'Item' THEN 'item' WHEN json_extract_string(j, '$.class') = 'Collection' THEN 'collection'
+       WHEN json_extract_string(j, '$.class') = 'Agent' THEN 'agent' ELSE 'error' END AS route,
+  CASE WHEN status <> 200 THEN 'http ' || status
+       WHEN j IS NULL THEN 'bad json'
+       WHEN json_extract_string(j, '$.class') IS NULL OR json_extract_string(j, '$.class') NOT IN ('Item', 'Collection', 'Agent')
+         THEN 'unknown class ' || coalesce(json_extract_string(j, '$.class'), '') END AS reason
+FROM {_LIBRARY_JSON} p"""
+
+DERIVE_HIERARCHY_LINKS_SQL = f"""
+SELECT response_id, json_extract_string(j, '$.class') AS class,
+  CASE WHEN json_extract_string(j, '$.class') = 'Collection' AND json_extract_string(j, '$.parent.id') IS NOT NULL
+       THEN 'dls-' || (json_extract_string(j, '$.parent.id')) END AS parent_sink_id,
+  CASE WHEN json_extract_string(j, '$.class') = 'Item' THEN {_CONTAINER_SQL} END AS container_sink_id,
+  CASE WHEN json_extract_string(j, '$.class') = 'Collection' THEN coalesce(json_extract_string(j, '$.repository_title'), '') END AS container_name
+FROM {_LIBRARY_JSON} p WHERE json_extract_string(j, '$.class') IN ('Item', 'Collection')"""
+
+NORMALIZE_AGENTS_SQL = f"""
+SELECT response_id, harvest_key, 'dls-entity-' || (json_extract_string(j, '$.id')) AS sink_id, json_extract_string(j, '$.id') AS source_id,
+  uri AS source_uri, NULL::VARCHAR AS parent_sink_id, NULL::VARCHAR AS container_sink_id,
+  NULL::VARCHAR AS container_name, 'ENTITY' AS variant, NULL::VARCHAR AS media_type,
+  NULL::VARCHAR AS full_text,
+  list_sort(list_distinct(list_filter([
+    {{'name': 'service', 'value': 'Digital Special Collections'}},
+    CASE WHEN json_exists(j, '$.name') AND coalesce(json_extract_string(j, '$.name'), '') <> ''
+         THEN {{'name': 'name', 'value': json_extract_string(j, '$.name')}} END,
+    CASE WHEN json_exists(j, '$.name') AND coalesce(json_extract_string(j, '$.description'), '') <> ''
+         THEN {{'name': 'description', 'value': json_extract_string(j, '$.description')}} END], lambda x: x IS NOT NULL))) AS elements,
+  {_IMAGES_SQL} AS images
+FROM {_LIBRARY_JSON} p
+WHERE json_extract_string(j, '$.class') = 'Agent' AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')"""
+
+NORMALIZE_ITEMS_SQL = f"""
+SELECT response_id, harvest_key, 'dls-' || (json_extract_string(j, '$.id')) AS sink_id, json_extract_string(j, '$.id') AS source_id,
+  json_extract_string(j, '$.public_uri') AS source_uri, NULL::VARCHAR AS parent_sink_id, {_CONTAINER_SQL} AS container_sink_id,
+  NULL::VARCHAR AS container_name,
+  CASE WHEN lower(json_extract_string(j, '$.variant')) = 'file' THEN 'FILE' ELSE 'ITEM' END AS variant,
+  NULL::VARCHAR AS media_type, coalesce(json_extract_string(j, '$.full_text'), '') AS full_text,
+  list_sort(list_distinct(list_concat({_BASE_ELEMENTS_SQL},
+    [{{'name': 'service', 'value': 'Digital Special Collections'}}]))) AS elements,
+  {_IMAGES_SQL} AS images
+FROM {_LIBRARY_JSON} p
+WHERE json_extract_string(j, '$.class') = 'Item' AND coalesce(json_extract_string(j, '$.id'), '') <> ''"""

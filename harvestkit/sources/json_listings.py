@@ -135,3 +135,44 @@ def scan_dataset_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.try_variant_get("e", "$.url", "string").alias("url"),
                     "response_id", "fetched_at"))
     return rows, rejects
+
+
+# ---- DuckDB statements over the landed tables, stating what the scans return ----
+
+# Library listing rows: newest usable copy of each (run, offset), one row per listed URI.
+SCAN_OFFSET_LISTING_SQL = """
+WITH p AS (
+  SELECT page_id, harvest_key, fetched_at,
+    CASE WHEN regexp_matches(uri, '[?&]start=')
+         THEN TRY_CAST(regexp_extract(uri, '[?&]start=([^&#]*)', 1) AS INTEGER) END AS "offset",
+    CASE WHEN status = 200 AND json_valid(body) THEN
+      CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+           THEN body::JSON END END AS j
+  FROM library_pages),
+g AS (
+  SELECT *, TRY_CAST(trim(json_extract_string(j, '$.windowSize')) AS INTEGER) AS ws,
+         from_json(json_extract(j, '$.results'), '[{"uri":"VARCHAR"}]') AS res
+  FROM p WHERE j IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY harvest_key, "offset" ORDER BY fetched_at DESC, page_id DESC) = 1),
+x AS (
+  SELECT harvest_key, "offset", ws, unnest(range(len(res))) AS position, unnest(res) AS item FROM g)
+SELECT harvest_key, "offset", position::INT AS position,
+  (CASE WHEN ws > 0 THEN floor("offset" / ws) ELSE "offset" END)::BIGINT * 4294967296 + position AS seq,
+  item.uri AS uri
+FROM x WHERE item.uri IS NOT NULL"""
+
+# Dataset index rows: newest status-200 index per run, one row per string url.
+SCAN_INDEX_LISTING_SQL = """
+WITH i AS (
+  SELECT harvest_key, CASE WHEN json_valid(body) THEN
+    CASE WHEN json_type(body) = 'ARRAY' THEN body::JSON END END AS j
+  FROM dataset_docs
+  WHERE regexp_matches(uri, '^[^?#]*/datasets([?#].*)?$') AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY fetched_at DESC, response_id DESC) = 1),
+e AS (
+  SELECT harvest_key, unnest(range(json_array_length(j)::BIGINT)) AS position,
+         unnest(from_json(j, '["JSON"]')) AS e
+  FROM i WHERE j IS NOT NULL)
+SELECT harvest_key, position::INT AS position, position::BIGINT AS seq,
+       json_extract_string(e, '$.url') AS url
+FROM e WHERE json_type(e, '$.url') = 'VARCHAR'"""
