@@ -344,3 +344,23 @@ a AS (SELECT harvest_key, list(message ORDER BY ts, id) AS messages FROM r WHERE
       GROUP BY harvest_key)
 SELECT k.harvest_key, coalesce(a.messages, []::VARCHAR[]) AS messages
 FROM keys k LEFT JOIN a USING (harvest_key) WHERE k.harvest_key IS NOT NULL"""
+
+# ISO-8601 UTC instant of ts, with the fraction printed like java.time.Instant.
+_ISO_TS = """(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') ||
+  CASE WHEN epoch_us(ts) % 1000000 = 0 THEN ''
+       WHEN epoch_us(ts) % 1000 = 0 THEN '.' || lpad(((epoch_us(ts) % 1000000) // 1000)::VARCHAR, 3, '0')
+       ELSE '.' || lpad((epoch_us(ts) % 1000000)::VARCHAR, 6, '0') END || 'Z')"""
+
+EXPORT_ERROR_REPORT_SQL = f"""
+SELECT attempt_id, harvest_key, CASE WHEN outcome = 'source_error' THEN 'source' ELSE 'sink' END AS kind,
+  coalesce(outcome = 'sink_error' AND http_status IN (480, 481), false) AS closes_run,
+  concat_ws(chr(10),
+    CASE WHEN outcome = 'source_error' THEN 'SOURCE ERROR' ELSE 'SINK ERROR' END || ' ' || {_ISO_TS},
+    'Source URI: ' || source_uri, 'Sink ID: ' || sink_id,
+    CASE WHEN err_kind IS NOT NULL OR err_message IS NOT NULL THEN concat_ws(': ', err_kind, err_message) END,
+    CASE WHEN http_method IS NOT NULL THEN 'Method: ' || http_method END,
+    CASE WHEN http_method IS NOT NULL THEN 'URI: ' || http_uri END,
+    CASE WHEN http_method IS NOT NULL THEN 'Status: ' || http_status END,
+    CASE WHEN http_method IS NOT NULL THEN 'Request body: ' || request_body END,
+    CASE WHEN http_method IS NOT NULL THEN 'Response body: ' || response_body END) AS report
+FROM {_DEDUPED} d WHERE outcome IN ('source_error', 'sink_error')"""

@@ -142,3 +142,32 @@ def entities_from_table(df: DataFrame, service_key: str, mapping: dict[str, str]
 
 __all__ = ["ENTITY_FIELDS", "entity_columns", "distinct_elements", "distinct_images",
            "sink_id_for", "validate_entities", "split_valid", "entities_from_table"]
+
+
+# ---- DuckDB statements over the catalogue table, stating what the steps return ----
+
+DISTINCT_ELEMENTS_SQL = """
+SELECT sink_id, list_sort(list_distinct(coalesce(elements, []))) AS elements,
+       (len(coalesce(elements, [])) - len(list_distinct(coalesce(elements, []))))::INT AS n_removed
+FROM catalog"""
+
+DISTINCT_IMAGES_SQL = """
+SELECT sink_id, list_filter(coalesce(images, []), lambda x, i: NOT coalesce(list_bool_or(
+         list_transform(list_slice(images, 1, i - 1), lambda y: y.uri IS NOT DISTINCT FROM x.uri)),
+         false)) AS images
+FROM catalog"""
+
+# The catalogue through entities_from_table with service key "catalog", the
+# four identity columns mapped to themselves and media_type, full_text as
+# element columns (valid rows only).
+ENTITIES_FROM_CATALOG_SQL = """
+SELECT 'catalog-' || source_id AS sink_id, source_id, source_uri,
+  CASE WHEN variant IN ('BOOK', 'COLLECTION', 'DATA_SET', 'ENTITY', 'FILE', 'ITEM', 'NEWSPAPER_PAGE',
+                        'PAPER', 'UNKNOWN') THEN variant ELSE 'UNKNOWN' END AS variant,
+  container_name,
+  list_sort(list_distinct(list_filter([
+    CASE WHEN media_type IS NOT NULL THEN {'name': 'media_type', 'value': media_type} END,
+    CASE WHEN full_text IS NOT NULL THEN {'name': 'full_text', 'value': full_text} END],
+    lambda x: x IS NOT NULL))) AS elements
+FROM catalog
+WHERE coalesce(source_id, '') <> '' AND coalesce(source_uri, '') <> ''"""

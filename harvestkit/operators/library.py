@@ -265,14 +265,93 @@ SELECT response_id, harvest_key, 'dls-entity-' || (json_extract_string(j, '$.id'
 FROM {_LIBRARY_JSON} p
 WHERE json_extract_string(j, '$.class') = 'Agent' AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')"""
 
-NORMALIZE_ITEMS_SQL = f"""
-SELECT response_id, harvest_key, 'dls-' || (json_extract_string(j, '$.id')) AS sink_id, json_extract_string(j, '$.id') AS source_id,
-  json_extract_string(j, '$.public_uri') AS source_uri, NULL::VARCHAR AS parent_sink_id, {_CONTAINER_SQL} AS container_sink_id,
+
+def _items_sql(extra: str = "") -> str:
+    return f"""
+SELECT response_id, harvest_key, 'dls-' || json_extract_string(j, '$.id') AS sink_id,
+  json_extract_string(j, '$.id') AS source_id, json_extract_string(j, '$.public_uri') AS source_uri,
+  NULL::VARCHAR AS parent_sink_id, {_CONTAINER_SQL} AS container_sink_id,
   NULL::VARCHAR AS container_name,
   CASE WHEN lower(json_extract_string(j, '$.variant')) = 'file' THEN 'FILE' ELSE 'ITEM' END AS variant,
   NULL::VARCHAR AS media_type, coalesce(json_extract_string(j, '$.full_text'), '') AS full_text,
   list_sort(list_distinct(list_concat({_BASE_ELEMENTS_SQL},
     [{{'name': 'service', 'value': 'Digital Special Collections'}}]))) AS elements,
-  {_IMAGES_SQL} AS images
+  {_IMAGES_SQL} AS images{extra}
 FROM {_LIBRARY_JSON} p
 WHERE json_extract_string(j, '$.class') = 'Item' AND coalesce(json_extract_string(j, '$.id'), '') <> ''"""
+
+
+NORMALIZE_ITEMS_SQL = _items_sql()
+
+
+def _optional_sql(key: str, name: str) -> str:
+    return (f"CASE WHEN json_extract_string(j, '$.{key}') IS NOT NULL AND NOT regexp_matches("
+            f"json_extract_string(j, '$.{key}'), '{_BLANK_RE}') THEN "
+            f"[{{'name': '{name}', 'value': json_extract_string(j, '$.{key}')}}] ELSE [] END")
+
+
+NORMALIZE_COLLECTIONS_SQL = f"""
+WITH c AS (SELECT *,
+    from_json(json_extract(j, '$.resource_types'), '["VARCHAR"]') AS rtypes,
+    from_json(json_extract(j, '$.access_systems'), '["VARCHAR"]') AS systems
+  FROM {_LIBRARY_JSON} p
+  WHERE json_extract_string(j, '$.class') = 'Collection' AND coalesce(json_extract_string(j, '$.id'), '') <> ''
+    AND json_type(j, '$.resource_types') = 'ARRAY' AND json_type(j, '$.access_systems') = 'ARRAY')
+SELECT response_id, harvest_key, 'dls-' || json_extract_string(j, '$.id') AS sink_id,
+  json_extract_string(j, '$.id') AS source_id, json_extract_string(j, '$.public_uri') AS source_uri,
+  CASE WHEN json_extract_string(j, '$.parent.id') IS NOT NULL
+       THEN 'dls-' || json_extract_string(j, '$.parent.id') END AS parent_sink_id,
+  NULL::VARCHAR AS container_sink_id,
+  coalesce(json_extract_string(j, '$.repository_title'), '') AS container_name,
+  'COLLECTION' AS variant, NULL::VARCHAR AS media_type, NULL::VARCHAR AS full_text,
+  list_sort(list_distinct(list_concat({_BASE_ELEMENTS_SQL},
+    {_optional_sql('access_uri', 'accessURI')}, {_optional_sql('external_id', 'externalID')},
+    {_optional_sql('physical_collection_uri', 'physicalCollectionURI')},
+    {_optional_sql('repository_title', 'repositoryTitle')},
+    list_transform(list_filter(rtypes, lambda t: t IS NOT NULL AND t <> ''),
+                   lambda t: {{'name': 'resourceType', 'value': upper(left(t, 1)) || substr(t, 2)}}),
+    list_transform(list_filter(systems, lambda t: t IS NOT NULL),
+                   lambda t: {{'name': 'accessSystem', 'value': t}}),
+    [{{'name': 'collectionStructure', 'value': CASE WHEN json_extract_string(j, '$.package_profile') = 'Free-Form'
+        THEN 'Digital Archives' ELSE 'Digitized Materials' END}}],
+    CASE WHEN list_contains(systems, 'Digital Library')
+         THEN [{{'name': 'service', 'value': 'Digital Special Collections'}}] ELSE [] END))) AS elements,
+  {_IMAGES_SQL} AS images
+FROM c"""
+
+# Identity of every routed library entity: the id (an integer one for agents).
+_LIBRARY_IDS = f"""(SELECT response_id, harvest_key, j, json_extract_string(j, '$.class') AS cls,
+  CASE WHEN json_extract_string(j, '$.class') <> 'Agent' THEN json_extract_string(j, '$.id')
+       WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.id') END AS sid
+  FROM {_LIBRARY_JSON} p)"""
+
+VALIDATE_LIBRARY_ENTITIES_SQL = f"""
+SELECT response_id, coalesce(sid, '') <> '' AS valid,
+  CASE WHEN coalesce(sid, '') = '' THEN ['sink_id', 'source_id'] ELSE []::VARCHAR[] END AS broken
+FROM {_LIBRARY_IDS} i WHERE cls IN ('Item', 'Collection', 'Agent')"""
+
+SPLIT_FAILURES_SQL = f"""
+WITH g AS (SELECT harvest_key,
+  coalesce(cls IN ('Item', 'Collection', 'Agent') AND coalesce(sid, '') <> ''
+    AND (cls <> 'Collection' OR (json_type(j, '$.resource_types') = 'ARRAY'
+                                 AND json_type(j, '$.access_systems') = 'ARRAY')), false) AS good
+  FROM {_LIBRARY_IDS} i)
+SELECT harvest_key, count(*) FILTER (WHERE good) AS good, count(*) FILTER (WHERE NOT good) AS rejects
+FROM g GROUP BY harvest_key"""
+
+COLLECTION_SIZES_SQL = f"""
+WITH one AS (SELECT * FROM ({_items_sql(", fetched_at")}) x
+  QUALIFY row_number() OVER (PARTITION BY sink_id ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT container_sink_id, count(*) AS items, count(*) FILTER (WHERE variant = 'FILE') AS files,
+       count(*) FILTER (WHERE full_text <> '') AS with_text
+FROM one GROUP BY container_sink_id"""
+
+FILTER_MODIFIED_SINCE_SQL = f"""
+WITH s AS (SELECT * FROM harvest_runs
+  QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY requested_at DESC, max_entities DESC, threads DESC) = 1),
+r AS (SELECT response_id, harvest_key,
+    try_strptime(json_extract_string(j, '$.updated_at'), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP AS u
+  FROM {_LIBRARY_JSON} p WHERE json_extract_string(j, '$.class') IN ('Item', 'Collection'))
+SELECT r.response_id, r.harvest_key, timezone('UTC', r.u) AS updated_at
+FROM r LEFT JOIN s USING (harvest_key)
+WHERE s.since IS NULL OR r.u IS NULL OR r.u >= date_trunc('second', s.since AT TIME ZONE 'UTC')"""
