@@ -223,3 +223,79 @@ def fatal_events(fatal: DataFrame) -> DataFrame:
 
 __all__ = ["HarvestResult", "harvest_books", "harvest_library", "harvest_datasets",
            "harvest_repository", "harvest_newspapers", "harvest_all_sources", "iso_instant"]
+
+
+# ---- DuckDB statements over the landed tables, stating what the library jobs return ----
+
+def _library_sql() -> dict[str, str]:
+    from harvestkit.operators.library import (
+        NORMALIZE_AGENTS_SQL, NORMALIZE_COLLECTIONS_SQL, NORMALIZE_ITEMS_SQL)
+    from harvestkit.sources.json_listings import SCAN_OFFSET_LISTING_SQL
+    entity = ("sink_id, source_id, source_uri, parent_sink_id, container_sink_id, container_name, "
+              "variant, media_type, full_text, elements, images")
+    # Winning valid entity per sink_id of the whole library harvest, with its fetch time.
+    batch = f"""(
+WITH l AS ({SCAN_OFFSET_LISTING_SQL}),
+r AS (SELECT uri, response_id, fetched_at FROM library_docs
+      QUALIFY row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC, response_id DESC) = 1),
+e AS (SELECT response_id, {entity} FROM ({NORMALIZE_ITEMS_SQL}) a
+      UNION ALL SELECT response_id, {entity} FROM ({NORMALIZE_COLLECTIONS_SQL}) b
+      UNION ALL SELECT response_id, {entity} FROM ({NORMALIZE_AGENTS_SQL}) c),
+s AS (SELECT harvest_key, CASE WHEN max_entities >= 1 THEN max_entities END AS cap FROM harvest_runs
+      QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY requested_at DESC, max_entities DESC,
+                                 threads DESC) = 1),
+x AS (SELECT l.harvest_key, l.seq, l.position, r.response_id, r.fetched_at,
+             row_number() OVER (PARTITION BY l.harvest_key ORDER BY l.seq, r.response_id) AS n
+      FROM l LEFT JOIN r USING (uri))
+SELECT x.harvest_key, x.fetched_at, e.*, 'library' AS service_key
+FROM x LEFT JOIN s USING (harvest_key) JOIN e ON e.response_id = x.response_id
+WHERE s.cap IS NULL OR x.n <= s.cap
+QUALIFY row_number() OVER (PARTITION BY e.sink_id ORDER BY x.fetched_at DESC, x.response_id DESC,
+                           x.position DESC, x.harvest_key DESC) = 1)"""
+    harvest = f"""
+SELECT sink_id, harvest_key, source_id, source_uri, variant, media_type, full_text, container_sink_id,
+       parent_sink_id, elements, images
+FROM {batch} b"""
+    upsert = f"""
+WITH b AS {batch}
+SELECT sink_id, harvest_key, variant, source_uri, elements, images, fetched_at AS updated_at FROM b
+UNION ALL
+SELECT sink_id, harvest_key, variant, source_uri, elements, images, updated_at FROM catalog c
+WHERE sink_id NOT IN (SELECT sink_id FROM b)"""
+    changes = f"""
+WITH b AS {batch}
+SELECT b.sink_id,
+  CASE WHEN c.sink_id IS NULL THEN 'new'
+       WHEN b.variant IS NOT DISTINCT FROM c.variant AND b.source_uri IS NOT DISTINCT FROM c.source_uri
+        AND b.container_sink_id IS NOT DISTINCT FROM c.container_sink_id
+        AND b.parent_sink_id IS NOT DISTINCT FROM c.parent_sink_id
+        AND b.full_text IS NOT DISTINCT FROM c.full_text
+        AND list_sort(list_distinct(b.elements)) IS NOT DISTINCT FROM list_sort(list_distinct(c.elements))
+        AND list_sort(list_distinct(b.images)) IS NOT DISTINCT FROM list_sort(list_distinct(c.images))
+       THEN 'unchanged' ELSE 'changed' END AS change
+FROM b LEFT JOIN catalog c USING (sink_id)"""
+    # Catalogue library entities unseen by the latest full library run (no cap applied).
+    stale = f"""
+WITH l AS ({SCAN_OFFSET_LISTING_SQL}),
+r AS (SELECT uri, response_id FROM library_docs
+      QUALIFY row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC, response_id DESC) = 1),
+e AS (SELECT response_id, sink_id FROM ({NORMALIZE_ITEMS_SQL}) a
+      UNION ALL SELECT response_id, sink_id FROM ({NORMALIZE_COLLECTIONS_SQL}) b
+      UNION ALL SELECT response_id, sink_id FROM ({NORMALIZE_AGENTS_SQL}) c),
+s AS (SELECT * FROM harvest_runs
+      QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY requested_at DESC, max_entities DESC,
+                                 threads DESC) = 1),
+latest AS (SELECT harvest_key FROM s WHERE service_key = 'library' AND since IS NULL
+           ORDER BY requested_at DESC, harvest_key DESC LIMIT 1),
+seen AS (SELECT e.sink_id FROM l JOIN latest USING (harvest_key) JOIN r USING (uri)
+         JOIN e ON e.response_id = r.response_id)
+SELECT sink_id, harvest_key, updated_at FROM catalog
+WHERE service_key = 'library' AND sink_id NOT IN (SELECT sink_id FROM seen)"""
+    return {"harvest": harvest, "upsert": upsert, "changes": changes, "stale": stale}
+
+
+_LIBRARY_SQL = _library_sql()
+HARVEST_LIBRARY_SQL = _LIBRARY_SQL["harvest"]
+UPSERT_LIBRARY_HARVEST_SQL = _LIBRARY_SQL["upsert"]
+LIBRARY_CATALOG_CHANGES_SQL = _LIBRARY_SQL["changes"]
+STALE_LIBRARY_ENTRIES_SQL = _LIBRARY_SQL["stale"]
