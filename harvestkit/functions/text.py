@@ -45,6 +45,42 @@ def query_param(uri: Column, name: str) -> Column:
     return F.when(uri.rlike(r"[?&]" + name + r"="), v)
 
 
+# A JSON escape token: an escaped backslash, or an escaped UTF-16 surrogate pair.
+_ESCAPE_TOKEN = r"\\\\|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def _utf8_of_surrogate_pair(tok: Column) -> Column:
+    """The character written as ``\\uD8xx\\uDCxx`` (a code point above U+FFFF)."""
+    hi = F.conv(F.substring(tok, 3, 4), 16, 10).cast("long")
+    lo = F.conv(F.substring(tok, 9, 4), 16, 10).cast("long")
+    cp = F.lit(0x10000) + F.shiftleft(hi - F.lit(0xD800), 10) + (lo - F.lit(0xDC00))
+
+    def byte(v: Column) -> Column:
+        return F.lpad(F.hex(v), 2, "0")
+    utf8 = F.concat(byte(F.shiftright(cp, 18).bitwiseOR(F.lit(0xF0))),
+                    byte(F.shiftright(cp, 12).bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))),
+                    byte(F.shiftright(cp, 6).bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))),
+                    byte(cp.bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))))
+    return F.decode(F.unhex(utf8), "UTF-8")
+
+
+def decode_surrogate_escapes(json_text: Column) -> Column:
+    """Write escaped surrogate pairs of JSON text as the raw characters.
+
+    Spark's JSON writer escapes characters above U+FFFF (emoji) as
+    ``\\uD83D\\uDCDA`` while it writes every other character raw; this makes
+    the text uniformly raw UTF-8. Escaped backslashes are tokens of their own,
+    so an escaped backslash followed by ``uD83D`` text is left alone.
+    """
+    tokens = F.regexp_extract_all(json_text, F.lit(_ESCAPE_TOKEN), 0)
+    pieces = F.split(json_text, _ESCAPE_TOKEN, -1)
+    decoded = F.transform(tokens, lambda t: F.when(t == F.lit("\\\\"), t)
+                          .otherwise(_utf8_of_surrogate_pair(t)))
+    joined = F.array_join(F.zip_with(pieces, F.concat(decoded, F.array(F.lit(""))),
+                                     lambda p, d: F.concat(p, d)), "")
+    return F.when(json_text.rlike(r"\\u[dD][89abAB]"), joined).otherwise(json_text)
+
+
 def iso_instant(ts: Column) -> Column:
     """Format a timestamp as an ISO-8601 UTC instant.
 

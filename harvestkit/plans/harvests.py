@@ -299,3 +299,26 @@ HARVEST_LIBRARY_SQL = _LIBRARY_SQL["harvest"]
 UPSERT_LIBRARY_HARVEST_SQL = _LIBRARY_SQL["upsert"]
 LIBRARY_CATALOG_CHANGES_SQL = _LIBRARY_SQL["changes"]
 STALE_LIBRARY_ENTRIES_SQL = _LIBRARY_SQL["stale"]
+
+
+def _harvest_books_sql() -> str:
+    from harvestkit.operators.books import NORMALIZE_BOOKS_SQL
+    from harvestkit.sources.json_listings import SCAN_PAGED_JSON_SQL
+    return f"""
+WITH sc AS ({SCAN_PAGED_JSON_SQL}),
+s AS (SELECT harvest_key, CASE WHEN max_entities >= 1 THEN max_entities END AS cap FROM harvest_runs
+      QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY requested_at DESC, max_entities DESC,
+                                 threads DESC) = 1),
+ranked AS (SELECT sc.*, row_number() OVER (PARTITION BY harvest_key ORDER BY seq, page_id) AS n FROM sc),
+kept AS (SELECT r.* FROM ranked r LEFT JOIN s USING (harvest_key) WHERE s.cap IS NULL OR r.n <= s.cap),
+nb AS ({NORMALIZE_BOOKS_SQL}),
+j AS (SELECT nb.*, k.page_id, k.position, p.fetched_at
+      FROM nb JOIN kept k USING (harvest_key, seq) JOIN book_pages p ON p.page_id = k.page_id)
+SELECT sink_id, harvest_key, source_id, source_uri, variant, media_type, full_text, container_sink_id,
+       parent_sink_id, elements, images
+FROM j
+QUALIFY row_number() OVER (PARTITION BY sink_id ORDER BY fetched_at DESC, page_id DESC, position DESC,
+                           harvest_key DESC) = 1"""
+
+
+HARVEST_BOOKS_SQL = _harvest_books_sql()

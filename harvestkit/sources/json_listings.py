@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestkit.functions.text import query_param
+from harvestkit.functions.text import decode_surrogate_escapes, query_param
 
 _PAGE_SCHEMA = ("struct<numResults:string, windowSize:string, start:string, "
                 "results:array<string>, _corrupt_record:string>")
@@ -74,7 +74,8 @@ def scan_book_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
                 F.try_variant_get("_v", "$.id", "bigint")))
             .drop("_v"))
     return rows.select("harvest_key", "page_id", "page_no", F.col("position").cast("int"),
-                       "seq", "record_id", "record", "fetched_at"), rejects
+                       "seq", "record_id", decode_surrogate_escapes(F.col("record")).alias("record"),
+                       "fetched_at"), rejects
 
 
 def scan_library_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -176,3 +177,28 @@ e AS (
 SELECT harvest_key, position::INT AS position, position::BIGINT AS seq,
        json_extract_string(e, '$.url') AS url
 FROM e WHERE json_type(e, '$.url') = 'VARCHAR'"""
+
+# Book catalogue rows: newest usable copy of each (run, page number) before the
+# run's first empty page, one row per listed record re-serialised as compact JSON.
+SCAN_PAGED_JSON_SQL = """
+WITH p AS (
+  SELECT page_id, harvest_key, fetched_at,
+    CASE WHEN regexp_matches(uri, '[?&]page=')
+         THEN TRY_CAST(regexp_extract(uri, '[?&]page=([^&#]*)', 1) AS INTEGER) END AS page_no,
+    CASE WHEN status = 200 AND json_valid(body) THEN
+      CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+           THEN body::JSON END END AS j
+  FROM book_pages),
+g AS (
+  SELECT *, from_json(json_extract(j, '$.results'), '["JSON"]') AS res FROM p WHERE j IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY harvest_key, page_no ORDER BY fetched_at DESC, page_id DESC) = 1),
+ends AS (SELECT harvest_key, min(page_no) AS end_page FROM g WHERE len(res) = 0 GROUP BY harvest_key),
+x AS (
+  SELECT g.harvest_key, g.page_id, g.page_no, unnest(range(len(res))) AS position, unnest(res) AS rec
+  FROM g LEFT JOIN ends USING (harvest_key) WHERE end_page IS NULL OR page_no < end_page)
+SELECT harvest_key, page_id, page_no, position::INT AS position,
+  page_no::BIGINT * 4294967296 + position AS seq,
+  CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(rec, '$.id')::BIGINT END
+    AS record_id,
+  rec::VARCHAR AS record
+FROM x"""

@@ -75,3 +75,15 @@ def test_records_without_integer_id_are_left_out(spark):
                                  "seq long, harvest_key string, record string, record_id long")
     assert normalize_books(recs).count() == 0
     assert normalize_books(recs.withColumn("record_id", F.lit(5).cast("long"))).count() == 1
+
+
+def test_surrogate_escapes_become_raw_characters(spark):
+    from harvestkit.functions.text import decode_surrogate_escapes
+    rows = [('{"a":"\\uD83D\\uDCDA x \\ud83d\\ude00"}', '{"a":"\U0001F4DA x \U0001F600"}'),
+            # an escaped backslash followed by the text uD83D stays as it is
+            ('{"a":"\\\\uD83D\\\\uDCDA"}', '{"a":"\\\\uD83D\\\\uDCDA"}'),
+            ('{"a":"Naïve 数"}', '{"a":"Naïve 数"}'),
+            (None, None)]
+    df = spark.createDataFrame(rows, "r string, want string")
+    got = df.select(decode_surrogate_escapes(F.col("r")).alias("d"), "want").collect()
+    assert [r.d for r in got] == [r.want for r in got]
