@@ -1,10 +1,11 @@
 """OAI-PMH page scans: ListRecords and ListSets responses to record and set rows.
 
 Each page is parsed once, in Arrow batches (``mapInArrow``), into a page row
-holding its token, counts and items. The token chain of a run is inherently
-serial, so it is rebuilt from page metadata alone (a few small columns per
-page, no bodies) with one grouped call per run and verb; the parsed items are
-then joined to their chain position and exploded in parallel.
+holding its token, counts and items. The token chain of each run is rebuilt
+from page metadata alone (a few small columns per page, no bodies): a chain of
+bounded length is followed in one grouped task, a longer one by pointer
+doubling over joins. The parsed items are then joined to their chain position
+and exploded in parallel.
 """
 
 from __future__ import annotations
@@ -146,10 +147,140 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     return out.astype({"chain_pos": "Int64", "item_offset": "Int64", "broken_at": "Int64"})
 
 
-def token_chains(meta: DataFrame) -> DataFrame:
-    """Chain position of every page of each (run, verb); see :data:`CHAIN`."""
+
+# A (run, verb) with at most this many pages is walked in one task (its page
+# metadata is a few MB at most); longer chains are walked by pointer doubling.
+SMALL_CHAIN_PAGES = 50_000
+
+
+def token_chains(meta: DataFrame, small_chain_pages: int = SMALL_CHAIN_PAGES) -> DataFrame:
+    """Chain position and item offset of every page of each (run, verb); see :data:`CHAIN`.
+
+    ``meta`` has ``harvest_key, verb, page_id, token_in, token_out,
+    fetched_at, status, ok, n_items``. Chains of at most ``small_chain_pages``
+    pages are followed page by page inside one grouped task each (bounded
+    memory); longer ones by :func:`_doubling_chains`, which never holds a
+    run in one task. Both give the same result.
+    """
     ship_package(meta.sparkSession)
-    return meta.groupBy("harvest_key", "verb").applyInPandas(_walk, CHAIN)
+    sizes = meta.groupBy("harvest_key", "verb").agg(F.count(F.lit(1)).alias("_pages"))
+    largest = sizes.agg(F.max("_pages")).first()[0] or 0
+    if largest <= small_chain_pages:
+        return meta.groupBy("harvest_key", "verb").applyInPandas(_walk, CHAIN)
+    tagged = meta.join(sizes, ["harvest_key", "verb"])
+    small = tagged.where(F.col("_pages") <= small_chain_pages).drop("_pages")
+    large = tagged.where(F.col("_pages") > small_chain_pages).drop("_pages")
+    return (small.groupBy("harvest_key", "verb").applyInPandas(_walk, CHAIN)
+            .unionByName(_doubling_chains(large)))
+
+
+def _resolve(meta: DataFrame) -> DataFrame:
+    """The page each (run, verb, token) leads to: its newest copy (ties: larger page id).
+
+    The newest page without a token starts the chain. One aggregation with
+    partial aggregation, so a token fetched many times stays cheap.
+    """
+    usable = (F.col("status") == 200) & F.coalesce(F.col("ok"), F.lit(False))
+    return (meta.groupBy("harvest_key", "verb", "token_in")
+            .agg(F.max_by(F.struct("page_id", usable.alias("usable"), "token_out",
+                                   F.coalesce(F.col("n_items"), F.lit(0)).cast("long").alias("n_items")),
+                          F.struct("fetched_at", "page_id")).alias("r"))
+            .select("harvest_key", "verb", "token_in", "r.*"))
+
+
+def _links(resolved: DataFrame) -> DataFrame:
+    """Each usable resolved page with how its chain goes on.
+
+    ``step`` is ``end`` (no further token), ``missing`` (no page has the
+    token), ``failed`` (the next page failed or is unparsable) or ``next``
+    with ``to`` the next page.
+    """
+    p = resolved.where("usable").alias("p")
+    q = resolved.select("harvest_key", "verb", F.col("token_in").alias("q_token"),
+                        F.col("page_id").alias("q_page"), F.col("usable").alias("q_usable")).alias("q")
+    j = p.join(q, (F.col("p.harvest_key") == F.col("q.harvest_key")) & (F.col("p.verb") == F.col("q.verb"))
+               & (F.col("p.token_out") == F.col("q.q_token")), "left")
+    step = (F.when(F.col("p.token_out").isNull() | (F.col("p.token_out") == ""), "end")
+            .when(F.col("q_page").isNull(), "missing").when(~F.col("q_usable"), "failed")
+            .otherwise("next"))
+    return j.select(F.col("p.harvest_key").alias("harvest_key"), F.col("p.verb").alias("verb"),
+                    "p.page_id", "p.token_in", "p.n_items", step.alias("step"),
+                    F.when(step == "next", F.col("q_page")).alias("to"))
+
+
+def _doubling_chains(meta: DataFrame) -> DataFrame:
+    """Chain position and item offset of every page of each (run, verb); see :data:`CHAIN`.
+
+    A chain is a linked list (page -> page named by its token), so it is
+    walked by pointer doubling rather than page by page in one task. Level k
+    holds, for every usable page, an edge to itself and an edge to the page
+    2**k steps ahead with the items passed over; it is built by one self-join
+    of level k-1 and checkpointed, because that join reads level k-1 twice.
+    The pages reachable from each start are then enumerated from the top
+    level down, one join per level. That is O(log n) joins for a chain of n
+    pages and no run is ever held by one task. A page met again (a token
+    cycle) ends the chain before the repeat, as a break.
+    """
+    links = _links(_resolve(meta))
+    most = links.groupBy("harvest_key", "verb").count().agg(F.max("count")).first()[0] or 0
+    levels = max(1, int(most).bit_length())          # 2**levels > usable pages of any chain
+    stay = links.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"),
+                        F.lit(0).cast("long").alias("steps"), F.lit(0).cast("long").alias("items"))
+    hop = links.where(F.col("step") == "next").select(
+        F.col("page_id").alias("src"), F.col("to").alias("dst"), F.lit(1).cast("long").alias("steps"),
+        F.col("n_items").alias("items"))
+    tables = [materialize(stay.unionByName(hop))]
+    for _ in range(1, levels):
+        prev = tables[-1]
+        a, b = prev.where("steps > 0").alias("a"), prev.where("steps > 0").alias("b")
+        ahead = a.join(b, F.col("a.dst") == F.col("b.src")).select(
+            F.col("a.src"), F.col("b.dst"), (F.col("a.steps") + F.col("b.steps")).alias("steps"),
+            (F.col("a.items") + F.col("b.items")).alias("items"))
+        tables.append(materialize(prev.where("steps = 0").unionByName(ahead)))
+    path = links.where(F.col("token_in").isNull()).select(
+        "harvest_key", "verb", F.col("page_id").alias("node"), F.lit(0).cast("long").alias("pos"),
+        F.lit(0).cast("long").alias("off"))
+    for k in range(levels - 1, -1, -1):
+        e = tables[k]
+        path = path.join(e, path["node"] == e["src"]).select(
+            "harvest_key", "verb", F.col("dst").alias("node"), (F.col("pos") + F.col("steps")).alias("pos"),
+            (F.col("off") + F.col("items")).alias("off"))
+    path = materialize(path)
+    cut = _cycle_cut(path)
+    chain = (path.join(cut, ["harvest_key", "verb"], "left")
+             .where(F.col("cut").isNull() | (F.col("pos") < F.col("cut"))))
+    last = (chain.groupBy("harvest_key", "verb")
+            .agg(F.count(F.lit(1)).alias("pages"), F.max_by("node", "pos").alias("last_node"),
+                 F.first("cut").alias("cut")))
+    ends = last.join(links.select(F.col("page_id").alias("last_node"), "step"), "last_node", "left")
+    summary = ends.select(
+        "harvest_key", "verb", F.col("pages").cast("long").alias("pages"),
+        (F.col("cut").isNull() & (F.col("step") == "end")).alias("complete"),
+        F.when(F.col("cut").isNotNull() | (F.col("step") != "end"), F.col("pages")).cast("long")
+        .alias("broken_at"))
+    totals = meta.groupBy("harvest_key", "verb").agg(F.count(F.lit(1)).alias("_total"))
+    runs = (totals.join(summary, ["harvest_key", "verb"], "left")
+            .select("harvest_key", "verb", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
+                    F.coalesce("complete", F.lit(False)).alias("complete"),
+                    F.when(F.col("pages").isNull(), F.lit(0)).otherwise(F.col("broken_at"))
+                    .cast("long").alias("broken_at"),
+                    (F.col("_total") - F.coalesce("pages", F.lit(0))).cast("long").alias("unreached")))
+    positions = chain.select(F.col("node").alias("page_id"), (F.col("pos") + 1).alias("chain_pos"),
+                             F.col("off").alias("item_offset"))
+    return (meta.select("harvest_key", "verb", "page_id")
+            .join(positions, "page_id", "left").join(runs, ["harvest_key", "verb"], "left")
+            .select(*[f.name for f in CHAIN.fields]))
+
+
+def _cycle_cut(path: DataFrame) -> DataFrame:
+    """Per (run, verb) whose walk meets a page again: the first position of a repeat.
+
+    The chain ends just before it, as a break.
+    """
+    firsts = path.groupBy("harvest_key", "verb", "node").agg(F.min("pos").alias("first"))
+    return (path.join(firsts, ["harvest_key", "verb", "node"])
+            .where(F.col("pos") > F.col("first"))
+            .groupBy("harvest_key", "verb").agg(F.min("pos").alias("cut")))
 
 
 def scan_oai(pages: DataFrame) -> DataFrame:

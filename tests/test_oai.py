@@ -1,6 +1,7 @@
 """OAI-PMH pages: parsing, token chains, element rules and repository entities."""
 
 import datetime as dt
+import os
 from urllib.parse import quote
 
 from pyspark.sql import functions as F
@@ -129,3 +130,115 @@ def test_sets_union_and_dates(spark):
     kept = [r.identifier for r in filter_datestamp_range(recs, lo=lo).collect()]
     assert kept == ["oai:x:10/4"]
     assert filter_datestamp_range(recs).count() == 2
+
+
+META = ("harvest_key string, verb string, page_id long, token_in string, token_out string, "
+        "fetched_at timestamp, status int, ok boolean, n_items int")
+
+
+def _usable(r):
+    return r["status"] == 200 and bool(r["ok"])
+
+
+def _walk_brute_force(rows):
+    """Follow each (run, verb) chain one page at a time, as a single reader would."""
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["harvest_key"], r["verb"]), []).append(r)
+    out = {}
+    for key, pages in groups.items():
+        pages = sorted(pages, key=lambda r: (r["fetched_at"], r["page_id"]), reverse=True)
+        starts = [r for r in pages if r["token_in"] is None]
+        by_token = {}
+        for r in pages:
+            if r["token_in"] is not None:
+                by_token.setdefault(r["token_in"], r)
+        chain, complete, broken_at, seen, offset = [], False, None, set(), 0
+        cur = starts[0] if starts and _usable(starts[0]) else None
+        if cur is None:
+            broken_at = 0
+        while cur is not None:
+            seen.add(cur["page_id"])
+            chain.append((cur["page_id"], len(chain) + 1, offset))
+            offset += cur["n_items"] or 0
+            tok = cur["token_out"]
+            if not tok:
+                complete = True
+                break
+            nxt = by_token.get(tok)
+            if nxt is None or nxt["page_id"] in seen or not _usable(nxt):
+                broken_at = len(chain)
+                break
+            cur = nxt
+        pos = {pid: (p, off) for pid, p, off in chain}
+        for r in pages:
+            p, off = pos.get(r["page_id"], (None, None))
+            out[r["page_id"]] = (key[0], key[1], r["page_id"], p, off, len(chain), complete, broken_at,
+                                 len(pages) - len(chain))
+    return out
+
+
+def _chains_agree(spark, df):
+    from harvestkit.sources.oai import token_chains
+    want = _walk_brute_force([r.asDict() for r in df.collect()])
+    for small_chain_pages in (0, 10**9):      # all by pointer doubling, all walked per group
+        got = {r.page_id: tuple(r) for r in token_chains(df, small_chain_pages).collect()}
+        assert got == want
+
+
+def test_chain_walk_mixes_both_ways(spark):
+    from harvestkit.sources.oai import token_chains
+    rows = [("big", "ListRecords", i, None if i == 0 else f"t{i}", f"t{i + 1}" if i < 5 else "",
+             T0, 200, True, 2) for i in range(6)]
+    rows += [("small", "ListSets", 100, None, "", T0, 200, True, 3)]
+    df = spark.createDataFrame(rows, META)
+    got = {r.page_id: (r.chain_pos, r.item_offset, r.pages, r.complete) for r in token_chains(df, 3).collect()}
+    assert got[5] == (6, 10, 6, True) and got[100] == (1, 0, 1, True)
+
+
+def test_chain_walk_matches_brute_force_on_odd_chains(spark):
+    def t(s):
+        return T0 + dt.timedelta(seconds=s)
+
+    rows = [
+        # a: start -> A -> B -> end, with an older copy of token A that must lose
+        ("a", "ListRecords", 1, None, "A", t(0), 200, True, 3),
+        ("a", "ListRecords", 2, "A", "B", t(2), 200, True, 4),
+        ("a", "ListRecords", 3, "A", "X", t(1), 200, True, 9),
+        ("a", "ListRecords", 4, "B", "", t(3), 200, True, 2),
+        # b: a token cycle A -> B -> A
+        ("b", "ListRecords", 10, None, "A", t(0), 200, True, 1),
+        ("b", "ListRecords", 11, "A", "B", t(0), 200, True, 1),
+        ("b", "ListRecords", 12, "B", "A", t(0), 200, True, 1),
+        # c: the next page failed; d: the next page is missing; e: no start; f: failed start
+        ("c", "ListSets", 20, None, "N", t(0), 200, True, 5),
+        ("c", "ListSets", 21, "N", None, t(0), 500, None, None),
+        ("d", "ListSets", 30, None, "gone", t(0), 200, True, 5),
+        ("e", "ListSets", 40, "A", None, t(0), 200, True, 5),
+        ("f", "ListSets", 50, None, "A", t(0), 200, False, 0),
+        ("f", "ListSets", 51, "A", None, t(0), 200, True, 7),
+        # g: two starts (newest wins), two pages naming the same next page, a self loop
+        ("g", "ListRecords", 60, None, "S", t(0), 200, True, 1),
+        ("g", "ListRecords", 61, None, "A", t(5), 200, True, 2),
+        ("g", "ListRecords", 62, "A", "B", t(0), 200, True, 3),
+        ("g", "ListRecords", 63, "S", "B", t(0), 200, True, 4),
+        ("g", "ListRecords", 64, "B", "C", t(0), 200, True, 5),
+        ("g", "ListRecords", 65, "C", "C2", t(0), 200, True, 6),
+        ("g", "ListRecords", 66, "C2", "C2", t(0), 200, True, 7),
+    ]
+    _chains_agree(spark, spark.createDataFrame(rows, META))
+
+
+def test_chain_walk_matches_brute_force_on_tables(spark, data_root):
+    from harvestkit.sources.landed import read_table
+    from harvestkit.sources.oai import parse_pages
+    from harvestkit.functions.text import query_param
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root, folder)
+        pages = read_table(spark, root, "oai_pages")
+        base = pages.select("page_id", "harvest_key", "verb", "status", "fetched_at",
+                            F.try_url_decode(query_param(F.col("uri"), "resumptionToken")).alias("token_in"))
+        meta = (base.join(parse_pages(pages), "page_id", "left")
+                .select("harvest_key", "verb", "page_id", "token_in", "token_out", "fetched_at", "status",
+                        "ok", "n_items"))
+        _chains_agree(spark, meta)
