@@ -39,7 +39,10 @@ def _batch_dir(base: str, batch_id: int) -> str:
 
 def library_delta(batch: DataFrame, key: str = "library") -> tuple[DataFrame, DataFrame]:
     """Valid library entities of one batch of responses (newest per sink_id) and its rejects."""
-    ents = normalize_library(parse_library_docs(batch), key)
+    return _split(normalize_library(parse_library_docs(batch), key))
+
+
+def _split(ents: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = ents.where("valid").select(*_ENTITY_COLS, "fetched_at", "response_id")
     rejects = ents.where(~F.col("valid")).select(
         "response_id", "harvest_key", "uri", F.array_join("broken", "; ").alias("reason"))
@@ -61,9 +64,14 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
     stream = _read_stream(spark, TABLES["library_docs"], docs_path, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = library_delta(batch, key)
-        good.write.mode("overwrite").parquet(_batch_dir(deltas, batch_id))
-        bad.write.mode("overwrite").parquet(_batch_dir(rejects, batch_id))
+        # both outputs come from one normalisation of the batch
+        ents = normalize_library(parse_library_docs(batch), key).persist()
+        try:
+            good, bad = _split(ents)
+            good.write.mode("overwrite").parquet(_batch_dir(deltas, batch_id))
+            bad.write.mode("overwrite").parquet(_batch_dir(rejects, batch_id))
+        finally:
+            ents.unpersist()
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -107,36 +115,43 @@ def start_status_stream(spark: SparkSession, attempts_path: str, run_log_path: s
                         available_now: bool = True):
     """Start the live run status over landed attempt and run-event files.
 
-    Attempts are de-duplicated by ``attempt_id`` and events by ``event_id``
-    (state kept without a watermark, so late rows are always counted); the
-    per-run counters and lifecycle flags are one small state row per run.
-    Each micro-batch writes the full status table to
+    One stateful aggregation keeps, per ``attempt_id``, the copy with the
+    earliest ``logged_at`` (other columns break ties, as in
+    :func:`harvestkit.operators.accounting.dedupe_attempts`) and, per run,
+    whether each event kind was seen. Both are independent of arrival order
+    and no watermark drops late rows. Each micro-batch turns the whole
+    state into the per-run counters and lifecycle and writes them to
     ``out_dir/status/batch=N``.
     """
+    attempt_cols = TABLES["attempts"].fieldNames()
+    order = F.struct("logged_at", *[c for c in attempt_cols if c not in ("attempt_id", "logged_at")])
     att = (_read_stream(spark, TABLES["attempts"], attempts_path)
-           .select("harvest_key", F.lit("attempt").alias("kind"), F.col("attempt_id").alias("key"),
-                   "outcome", F.lit(None).cast("string").alias("event")))
+           .select(F.lit("attempt").alias("kind"), F.col("attempt_id").cast("string").alias("key"),
+                   F.struct("harvest_key", "outcome").alias("copy"), order.alias("order")))
     ev = (_read_stream(spark, TABLES["run_log"], run_log_path)
-          .select("harvest_key", F.lit("event").alias("kind"), F.col("event_id").alias("key"),
-                  F.lit(None).cast("string").alias("outcome"), "event"))
-    both = att.unionByName(ev).dropDuplicates(["kind", "key"])
-    status = both.groupBy("harvest_key").agg(
-        F.count_if((F.col("kind") == "attempt") & (F.col("outcome") == "succeeded")).alias("num_succeeded"),
-        F.count_if((F.col("kind") == "attempt") & F.col("outcome").isin("source_error", "sink_error"))
-        .alias("num_failed"),
-        *[F.coalesce(F.bool_or(F.col("event") == e), F.lit(False)).alias(e)
-          for e in ("fatal", "closed", "ended", "started")])
+          .select(F.lit("event").alias("kind"), F.col("harvest_key").alias("key"), "event"))
+    state = (att.unionByName(ev, allowMissingColumns=True).groupBy("kind", "key")
+             .agg(F.min_by("copy", "order").alias("kept"),
+                  *[F.bool_or(F.col("event") == e).alias(e) for e in ("fatal", "closed", "ended", "started")]))
     target = os.path.join(out_dir, "status")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = F.col("kind") == "attempt"
+        rows = batch.select(F.when(attempt, F.col("kept.harvest_key")).otherwise(F.col("key")).alias("harvest_key"),
+                            F.when(attempt, F.col("kept.outcome")).alias("outcome"),
+                            "fatal", "closed", "ended", "started")
+        status = rows.groupBy("harvest_key").agg(
+            F.count_if(F.col("outcome") == "succeeded").alias("num_succeeded"),
+            F.count_if(F.col("outcome").isin("source_error", "sink_error")).alias("num_failed"),
+            *[F.coalesce(F.bool_or(e), F.lit(False)).alias(e) for e in ("fatal", "closed", "ended", "started")])
         life = (F.when(F.col("fatal"), "FAILED").when(F.col("closed"), "ABORTED")
                 .when(F.col("ended"), "SUCCEEDED").when(F.col("started"), "RUNNING").otherwise("NEW"))
-        (batch.where(F.col("harvest_key").isNotNull())
+        (status.where(F.col("harvest_key").isNotNull())
          .select("harvest_key", F.col("num_succeeded").cast("long"), F.col("num_failed").cast("long"),
                  life.alias("lifecycle"))
          .write.mode("overwrite").parquet(_batch_dir(target, batch_id)))
 
-    writer = (status.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (state.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -157,3 +172,44 @@ def stream_harvest_status(spark: SparkSession, root: str, out_dir: str | None =
     q = start_status_stream(spark, table_path(root, "attempts"), table_path(root, "run_log"), out)
     q.awaitTermination()
     return latest_status(spark, out).select("harvest_key", "num_succeeded", "num_failed", "lifecycle")
+
+
+# ---- DuckDB statement stating the catalogue the stream ends with ----
+
+def _stream_harvest_sql() -> str:
+    from harvestkit.operators.library import (
+        NORMALIZE_AGENTS_SQL, NORMALIZE_COLLECTIONS_SQL, NORMALIZE_ITEMS_SQL)
+    cols = "response_id, harvest_key, sink_id, variant, elements, images"
+    return f"""
+WITH e AS (SELECT {cols} FROM ({NORMALIZE_ITEMS_SQL}) a
+           UNION ALL SELECT {cols} FROM ({NORMALIZE_COLLECTIONS_SQL}) b
+           UNION ALL SELECT {cols} FROM ({NORMALIZE_AGENTS_SQL}) c),
+b AS (SELECT e.*, d.fetched_at FROM e JOIN library_docs d USING (response_id)
+      QUALIFY row_number() OVER (PARTITION BY sink_id ORDER BY d.fetched_at DESC, response_id DESC) = 1)
+SELECT sink_id, harvest_key, variant, elements, images, fetched_at AS updated_at FROM b
+UNION ALL
+SELECT sink_id, harvest_key, variant, elements, images, updated_at FROM catalog
+WHERE sink_id NOT IN (SELECT sink_id FROM b)"""
+
+
+STREAM_HARVEST_SQL = _stream_harvest_sql()
+
+
+def _stream_status_sql() -> str:
+    from harvestkit.operators.accounting import _DEDUPED
+    return f"""
+WITH d AS {_DEDUPED},
+keys AS (SELECT harvest_key FROM d UNION SELECT harvest_key FROM run_log),
+c AS (SELECT harvest_key, count(*) FILTER (WHERE outcome = 'succeeded') AS s,
+             count(*) FILTER (WHERE outcome IN ('source_error', 'sink_error')) AS f
+      FROM d GROUP BY harvest_key),
+l AS (SELECT harvest_key, bool_or(event = 'fatal') AS fa, bool_or(event = 'closed') AS cl,
+             bool_or(event = 'ended') AS en, bool_or(event = 'started') AS st
+      FROM run_log GROUP BY harvest_key)
+SELECT k.harvest_key, coalesce(c.s, 0) AS num_succeeded, coalesce(c.f, 0) AS num_failed,
+  CASE WHEN l.fa THEN 'FAILED' WHEN l.cl THEN 'ABORTED' WHEN l.en THEN 'SUCCEEDED'
+       WHEN l.st THEN 'RUNNING' ELSE 'NEW' END AS lifecycle
+FROM keys k LEFT JOIN c USING (harvest_key) LEFT JOIN l USING (harvest_key)"""
+
+
+STREAM_HARVEST_STATUS_SQL = _stream_status_sql()

@@ -59,3 +59,37 @@ def test_status_stream_matches_batch(spark, small):
     assert sorted(map(tuple, st.collect())) == sorted(map(tuple, want.collect()))
     again = hs.stream_harvest_status(spark, small, out)   # restart from the checkpoint: same result
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, st.collect()))
+
+
+def test_status_stream_keeps_earliest_logged_copy_whatever_arrives_first(spark):
+    import datetime as dt
+    from harvestkit.schemas import TABLES
+    t0 = dt.datetime(2024, 1, 1)
+    cols = TABLES["attempts"].fieldNames()
+
+    def attempt(aid, run, outcome, logged):
+        row = dict.fromkeys(cols)
+        row.update(attempt_id=aid, harvest_key=run, seq=aid, ts=t0, logged_at=logged, outcome=outcome)
+        return tuple(row[c] for c in cols)
+
+    def land(df, folder, name):
+        scratch = tempfile.mkdtemp(prefix="part-")
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, "p"))
+        part = [f for f in os.listdir(os.path.join(scratch, "p")) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(scratch, "p", part), os.path.join(folder, name))
+
+    landing = tempfile.mkdtemp(prefix="attempts-")
+    events = tempfile.mkdtemp(prefix="events-")
+    ev = [(1, "r1", t0, "started", None), (2, "r1", t0, "ended", None)]
+    land(spark.createDataFrame(ev, TABLES["run_log"]), events, "e.parquet")
+    # the copy logged later lands first and names another run and outcome
+    first = [attempt(1, "r2", "sink_error", t0 + dt.timedelta(days=2)), attempt(2, "r1", "succeeded", t0)]
+    second = [attempt(1, "r1", "succeeded", t0), attempt(2, "r1", "succeeded", t0)]
+    out = tempfile.mkdtemp(prefix="status-")
+    for name, rows in (("a.parquet", first), ("b.parquet", second)):
+        land(spark.createDataFrame(rows, TABLES["attempts"]), landing, name)
+        q = hs.start_status_stream(spark, landing, events, out)
+        q.awaitTermination()
+    got = sorted(map(tuple, hs.latest_status(spark, out).collect()))
+    assert ("r1", 2, 0, "SUCCEEDED") in got
+    assert all(r[0] != "r2" or (r[1], r[2]) == (0, 0) for r in got)
