@@ -28,8 +28,8 @@ def flattened_strings(v: Column, path: str, depth: int = 4) -> Column:
     """Values at ``path`` as ``array<string>``.
 
     A scalar gives one entry, an array one entry per item with nested arrays
-    flattened up to ``depth`` levels, JSON null a null entry, absence an
-    empty array.
+    flattened up to ``depth`` levels (anything nested deeper, and objects, as
+    JSON text), JSON null a null entry, absence an empty array.
     """
     arr = F.try_variant_get(v, path, "array<variant>")
     flat = arr
@@ -37,7 +37,10 @@ def flattened_strings(v: Column, path: str, depth: int = 4) -> Column:
         flat = F.flatten(F.transform(
             flat,
             lambda e: F.coalesce(F.try_variant_get(e, "$", "array<variant>"), F.array(e))))
-    as_text = F.transform(flat, lambda e: F.try_variant_get(e, "$", "string"))
+    # an entry still nested deeper than ``depth`` (or an object) is kept as its JSON text
+    as_text = F.transform(flat, lambda e: F.when(
+        F.schema_of_variant(e).startswith("ARRAY") | F.schema_of_variant(e).startswith("OBJECT"),
+        F.to_json(e)).otherwise(F.try_variant_get(e, "$", "string")))
     present = F.try_variant_get(v, path, "variant").isNotNull()
     return (F.when(arr.isNotNull(), as_text)
             .when(present, F.array(string_at(v, path)))
