@@ -322,3 +322,25 @@ QUALIFY row_number() OVER (PARTITION BY sink_id ORDER BY fetched_at DESC, page_i
 
 
 HARVEST_BOOKS_SQL = _harvest_books_sql()
+
+
+def _harvest_datasets_sql() -> str:
+    from harvestkit.operators.datasets import NORMALIZE_DATASETS_SQL
+    from harvestkit.sources.json_listings import SCAN_INDEX_LISTING_SQL
+    return f"""
+WITH l AS ({SCAN_INDEX_LISTING_SQL}),
+r AS (SELECT uri, response_id, fetched_at FROM dataset_docs
+      WHERE status = 200 AND NOT regexp_matches(uri, '^[^?#]*/datasets([?#].*)?$')
+      QUALIFY row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC, response_id DESC) = 1),
+n AS ({NORMALIZE_DATASETS_SQL}),
+j AS (SELECT l.harvest_key, l.position, r.response_id, r.fetched_at, n.sink_id, n.source_id, n.source_uri,
+             n.variant, n.media_type, n.full_text, n.container_sink_id, n.parent_sink_id, n.elements, n.images
+      FROM l JOIN r ON r.uri = l.url JOIN n ON n.response_id = r.response_id)
+SELECT sink_id, harvest_key, source_id, source_uri, variant, media_type, full_text, container_sink_id,
+       parent_sink_id, elements, images
+FROM j
+QUALIFY row_number() OVER (PARTITION BY sink_id ORDER BY fetched_at DESC, response_id DESC, position DESC,
+                           harvest_key DESC) = 1"""
+
+
+HARVEST_DATASETS_SQL = _harvest_datasets_sql()
