@@ -26,6 +26,7 @@ from harvestkit.operators.repository import (
     filter_datestamp_range, normalize_oai_sets, normalize_papers, qualified_rule, tag_rule,
     transform_elements, union_sets_and_records)
 from harvestkit.operators.sinks import latest_per_sink_id, upsert_entities, write_snapshot
+from harvestkit.session import materialize_table
 from harvestkit.sources.fetch import fetch_details
 from harvestkit.sources.json_listings import scan_book_pages, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
@@ -76,12 +77,24 @@ def _finish(valid: DataFrame, rejects: DataFrame) -> HarvestResult:
     return HarvestResult(winners.select(*cols), valid, rejects)
 
 
-def _apply_cap(df: DataFrame, settings: DataFrame) -> DataFrame:
-    """Keep each run's first ``cap`` rows by ``seq`` (all rows without a cap)."""
-    with_cap = df.join(settings.select("harvest_key", "cap"), "harvest_key", "left")
-    capped = rank_in_groups(with_cap.where(F.col("cap").isNotNull()), "harvest_key", ["seq", "rid"])
-    return (with_cap.where(F.col("cap").isNull()).drop("cap")
-            .unionByName(capped.where(F.col("n") <= F.col("cap")).drop("n", "cap")))
+def _apply_cap(df: DataFrame, settings: DataFrame, name: str) -> DataFrame:
+    """Keep each run's first ``cap`` rows by ``seq`` (all rows without a cap).
+
+    ``df`` is written once as a table (see :func:`materialize_table`), since
+    it is read more than once. The skew-safe ranking reads only the key
+    columns and yields, per capped run, the key of its ``cap``-th row (one
+    small row per run); the table is then filtered against it, so the wide
+    rows are never shuffled for the cap.
+    """
+    table = materialize_table(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    order = ["seq", "rid", "_row"]
+    ranks = rank_in_groups(table.select("harvest_key", *order), "harvest_key", order)
+    edge = (ranks.join(settings.where(F.col("cap").isNotNull()).select("harvest_key", "cap"), "harvest_key")
+            .where(F.col("n") == F.col("cap"))
+            .select("harvest_key", F.struct(*order).alias("_edge")))
+    return (table.join(edge, "harvest_key", "left")
+            .where(F.col("_edge").isNull() | (F.struct(*order) <= F.col("_edge")))
+            .drop("_edge", "_row"))
 
 
 def _rejects(df: DataFrame, source: str) -> DataFrame:
@@ -94,7 +107,7 @@ def harvest_books(spark: SparkSession, root: str, key: str = "books") -> Harvest
     pages = read_table(spark, root, "book_pages")
     records, bad_pages = scan_book_pages(pages)
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
-    capped = _apply_cap(records.withColumn("rid", F.col("page_id")), settings)
+    capped = _apply_cap(records.withColumn("rid", F.col("page_id")), settings, "book-records")
     ents = validate_entities(
         normalize_books(capped.select("harvest_key", "seq", "rid", "position", "fetched_at",
                                       "record", "record_id"), key)
@@ -128,7 +141,7 @@ def library_entities(spark: SparkSession, root: str, key: str = "library",
 def harvest_library(spark: SparkSession, root: str, key: str = "library") -> HarvestResult:
     """Listing -> detail lookup -> route by class -> normalise -> cap -> newest per sink_id."""
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
-    ents = _apply_cap(library_entities(spark, root, key), settings)
+    ents = _apply_cap(library_entities(spark, root, key), settings, "library-entities")
     rejects = _rejects(ents.where(~F.col("valid")), "library")
     return _finish(ents.where("valid"), rejects)
 

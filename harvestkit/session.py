@@ -36,6 +36,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    Used where a parsed intermediate feeds several branches of one job: the
+    parse runs once, a lost executor does not replay it, and each branch
+    reads only the columns it needs (column pruning and filter pushdown,
+    which an RDD checkpoint does not give). Each call writes a new folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = checkpoint_dir(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
