@@ -77,12 +77,11 @@ def reported_counts(spark: SparkSession, root: str, scanned_oai: DataFrame | Non
     if scanned_oai is None:
         scanned_oai = scan_oai(_t(spark, root, "oai_pages"))
     settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
-    links, fatal = scan_link_manifest(_t(spark, root, "newspaper_manifests"))
     return rep.count_reported(settings, {
         "books": rep.reported_books(_t(spark, root, "book_pages")),
         "library": rep.reported_library(_t(spark, root, "library_pages")),
         "datasets": rep.reported_datasets(_t(spark, root, "dataset_docs")),
-        "newspapers": rep.reported_newspapers(links, fatal),
+        "newspapers": rep.reported_newspapers(_t(spark, root, "newspaper_manifests")),
         "repository": rep.reported_repository(scanned_oai),
     })
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LINK = r"(?s)<link(?:\s[^>]*)?>(.*?)</link>"
+# A <link> element (attributes allowed) and its text.
+LINK_PATTERN = r"(?s)<link(?:\s[^>]*)?>(.*?)</link>"
 
 
 def xml_unescape(c: Column) -> Column:
@@ -42,7 +43,7 @@ def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
              .dropDuplicates(["harvest_key"]))
     links = (m.where(usable)
              .select("harvest_key", "manifest_id", "fetched_at",
-                     F.explode(F.regexp_extract_all("body", F.lit(_LINK), 1)).alias("raw"))
+                     F.explode(F.regexp_extract_all("body", F.lit(LINK_PATTERN), 1)).alias("raw"))
              .withColumn("link", xml_unescape(F.col("raw")))
              .withColumn("seq", F.xxhash64("link"))
              .select("harvest_key", "manifest_id", "link", "seq", "fetched_at"))

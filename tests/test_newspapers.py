@@ -63,3 +63,21 @@ def test_page_entities(spark):
     assert not got[2].valid and got[2].broken[0].startswith("malformed")
     assert not got[3].valid
     assert not any(e.name == "title" for e in got[4].elements)
+
+
+def test_reported_newspaper_counts(spark):
+    import datetime as dt
+    from harvestkit.operators.reporting import reported_newspapers
+    t0 = dt.datetime(2024, 1, 1)
+    cols = ("manifest_id long, harvest_key string, uri string, status int, content_type string, "
+            "body string, fetched_at timestamp")
+    rows = [
+        (1, "a", "m", 200, "text/xml", "<xml><info/><link>u1</link><link>u2</link></xml>\n", t0),
+        (2, "a", "m", 200, "text/xml", "<xml><link>u3</link></xml>", t0),
+        (3, "b", "m", 200, "text/xml", "<xml><info/></xml>", t0),                     # finished, no links
+        (4, "c", "m", 200, "text/xml", "<xml><link>u1</link><link>u2", t0),           # cut short
+        (5, "d", "m", 200, "text/xml", "<xml><link>u1</link></xml>", t0),
+        (6, "d", "m", 503, "text/html", "busy", t0),
+    ]
+    got = dict(map(tuple, reported_newspapers(spark.createDataFrame(rows, cols)).collect()))
+    assert got == {"a": 3, "b": 0, "c": -1, "d": -1}
