@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import iso_instant
-from harvestkit.operators.ranking import rank_in_groups, top_k_per_group
+from harvestkit.operators.ranking import keep_first, rank_in_groups, top_k_per_group
+from harvestkit.session import materialize_table
 
 FAILED_OUTCOMES = ("source_error", "sink_error")
 
@@ -68,8 +69,8 @@ def count_outcomes(attempts: DataFrame, runs: DataFrame | None = None) -> DataFr
         F.count_if(F.col("outcome") == "skipped").alias("num_skipped"))
     if runs is None:
         return counts
-    keys = run_keys(runs, counts)
-    return keys.join(counts, "harvest_key", "left").select(
+    keys = runs.select("harvest_key").where(F.col("harvest_key").isNotNull()).distinct()
+    return keys.join(counts, "harvest_key", "full").select(
         "harvest_key",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("num_succeeded", "num_failed", "num_skipped")])
@@ -136,7 +137,8 @@ def harvest_progress(attempts: DataFrame, totals: DataFrame, runs: DataFrame,
     ``seq`` then ``attempt_id`` with bucketed running sums (see
     :mod:`harvestkit.operators.ranking`), so a huge run is not one task.
     """
-    att = dedupe_attempts(attempts).select("harvest_key", "seq", "attempt_id", "outcome")
+    att = materialize_table(dedupe_attempts(attempts).select("harvest_key", "seq", "attempt_id", "outcome"),
+                            "attempts-deduped")
     ranked = rank_in_groups(att, "harvest_key", ["seq", "attempt_id"], sums={
         "succeeded": (F.col("outcome") == "succeeded").cast("int"),
         "failed": F.col("outcome").isin(*FAILED_OUTCOMES).cast("int")})
@@ -157,14 +159,13 @@ def harvest_progress(attempts: DataFrame, totals: DataFrame, runs: DataFrame,
 def limit_entities(attempts: DataFrame, settings: DataFrame) -> DataFrame:
     """Each run's first ``cap`` attempts by ``seq`` (ties by ``attempt_id``), failures included.
 
-    Runs without a cap (below 1) or without a registration keep every attempt.
+    Runs without a cap (below 1) or without a registration keep every
+    attempt. The deduplicated attempts are written once as a narrow table,
+    which the skew-safe cap reads twice.
     """
-    att = dedupe_attempts(attempts)
-    with_cap = att.join(settings.select("harvest_key", "cap"), "harvest_key", "left")
-    capped = with_cap.where(F.col("cap").isNotNull())
-    ranked = rank_in_groups(capped, "harvest_key", ["seq", "attempt_id"])
-    kept = ranked.where(F.col("n") <= F.col("cap")).drop("n", "cap")
-    return with_cap.where(F.col("cap").isNull()).drop("cap").unionByName(kept)
+    att = materialize_table(dedupe_attempts(attempts).select("attempt_id", "harvest_key", "seq", "outcome"),
+                            "attempts-deduped")
+    return keep_first(att, "harvest_key", ["seq", "attempt_id"], settings)
 
 
 def run_messages(attempts: DataFrame, events: DataFrame) -> DataFrame:

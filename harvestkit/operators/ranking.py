@@ -71,3 +71,22 @@ def top_k_per_group(df: DataFrame, group: str, order: list[F.Column], k: int,
             .withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k)
             .withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
             .drop("_salt", "_r1"))
+
+
+def keep_first(table: DataFrame, group: str, order: list[str], caps: DataFrame) -> DataFrame:
+    """Rows of ``table`` among the first ``cap`` of their group by ``order``.
+
+    ``caps`` has ``group, cap`` (groups without a row keep everything). The
+    ranking reads only the key columns and yields, per capped group, the key
+    of its ``cap``-th row (one small row per group); the table is then
+    filtered against it, so wide rows are never shuffled for the cap.
+    ``order`` must make rows unique within a group; ``table`` is read twice,
+    so it should be a written table.
+    """
+    ranks = rank_in_groups(table.select(group, *order), group, order)
+    edge = (ranks.join(caps.where(F.col("cap").isNotNull()).select(group, "cap"), group)
+            .where(F.col("n") == F.col("cap"))
+            .select(group, F.struct(*order).alias("_edge")))
+    return (table.join(edge, group, "left")
+            .where(F.col("_edge").isNull() | (F.struct(*order) <= F.col("_edge")))
+            .drop("_edge"))

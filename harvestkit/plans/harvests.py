@@ -21,7 +21,7 @@ from harvestkit.operators.datasets import normalize_datasets, parse_dataset_docs
 from harvestkit.operators.entities import validate_entities
 from harvestkit.operators.library import normalize_library, parse_library_docs
 from harvestkit.operators.newspapers import normalize_newspaper_pages, parse_newspaper_docs
-from harvestkit.operators.ranking import rank_in_groups
+from harvestkit.operators.ranking import keep_first
 from harvestkit.operators.repository import (
     filter_datestamp_range, normalize_oai_sets, normalize_papers, qualified_rule, tag_rule,
     transform_elements, union_sets_and_records)
@@ -81,20 +81,10 @@ def _apply_cap(df: DataFrame, settings: DataFrame, name: str) -> DataFrame:
     """Keep each run's first ``cap`` rows by ``seq`` (all rows without a cap).
 
     ``df`` is written once as a table (see :func:`materialize_table`), since
-    it is read more than once. The skew-safe ranking reads only the key
-    columns and yields, per capped run, the key of its ``cap``-th row (one
-    small row per run); the table is then filtered against it, so the wide
-    rows are never shuffled for the cap.
+    the skew-safe cap reads it more than once (:func:`keep_first`).
     """
     table = materialize_table(df.withColumn("_row", F.monotonically_increasing_id()), name)
-    order = ["seq", "rid", "_row"]
-    ranks = rank_in_groups(table.select("harvest_key", *order), "harvest_key", order)
-    edge = (ranks.join(settings.where(F.col("cap").isNotNull()).select("harvest_key", "cap"), "harvest_key")
-            .where(F.col("n") == F.col("cap"))
-            .select("harvest_key", F.struct(*order).alias("_edge")))
-    return (table.join(edge, "harvest_key", "left")
-            .where(F.col("_edge").isNull() | (F.struct(*order) <= F.col("_edge")))
-            .drop("_edge", "_row"))
+    return keep_first(table, "harvest_key", ["seq", "rid", "_row"], settings).drop("_row")
 
 
 def _rejects(df: DataFrame, source: str) -> DataFrame:
