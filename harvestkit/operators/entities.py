@@ -171,3 +171,12 @@ SELECT 'catalog-' || source_id AS sink_id, source_id, source_uri,
     lambda x: x IS NOT NULL))) AS elements
 FROM catalog
 WHERE coalesce(source_id, '') <> '' AND coalesce(source_uri, '') <> ''"""
+
+# Catalogue rows that entities_from_table (as above) quarantines, with the rules broken.
+ENTITIES_FROM_CATALOG_REJECTS_SQL = """
+SELECT source_id, list_filter([
+    CASE WHEN source_id IS NULL THEN 'sink_id' END,
+    CASE WHEN coalesce(source_id, '') = '' THEN 'source_id' END,
+    CASE WHEN coalesce(source_uri, '') = '' THEN 'source_uri' END], lambda x: x IS NOT NULL) AS broken
+FROM catalog
+WHERE coalesce(source_id, '') = '' OR coalesce(source_uri, '') = ''"""

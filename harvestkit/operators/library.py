@@ -355,3 +355,26 @@ r AS (SELECT response_id, harvest_key,
 SELECT r.response_id, r.harvest_key, timezone('UTC', r.u) AS updated_at
 FROM r LEFT JOIN s USING (harvest_key)
 WHERE s.since IS NULL OR r.u IS NULL OR r.u >= date_trunc('second', s.since AT TIME ZONE 'UTC')"""
+
+# Quarantined library responses: the route error, else the broken identity fields
+# and the missing arrays of a collection.
+LIBRARY_REJECTS_SQL = f"""
+WITH i AS (SELECT p.response_id, p.harvest_key, p.uri, p.status, p.j,
+                  json_extract_string(p.j, '$.class') AS cls,
+                  CASE WHEN json_extract_string(p.j, '$.class') <> 'Agent' THEN json_extract_string(p.j, '$.id')
+                       WHEN json_type(p.j, '$.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(p.j, '$.id')
+                  END AS sid
+           FROM {_LIBRARY_JSON} p),
+r AS (SELECT response_id, harvest_key, uri,
+  CASE WHEN status <> 200 THEN 'http ' || status
+       WHEN j IS NULL THEN 'bad json'
+       WHEN cls IS NULL OR cls NOT IN ('Item', 'Collection', 'Agent') THEN 'unknown class ' || coalesce(cls, '')
+       ELSE concat_ws('; ',
+         CASE WHEN coalesce(sid, '') = '' THEN 'sink_id' END,
+         CASE WHEN coalesce(sid, '') = '' THEN 'source_id' END,
+         CASE WHEN cls = 'Collection' AND coalesce(json_type(j, '$.resource_types'), '') <> 'ARRAY'
+              THEN 'resource_types' END,
+         CASE WHEN cls = 'Collection' AND coalesce(json_type(j, '$.access_systems'), '') <> 'ARRAY'
+              THEN 'access_systems' END) END AS reason
+  FROM i)
+SELECT response_id, harvest_key, uri, reason FROM r WHERE reason <> ''"""
