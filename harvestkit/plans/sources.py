@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import parse_instant
@@ -344,9 +344,9 @@ def assign_sink_ids(spark: SparkSession, root: str) -> DataFrame:
                                 F.lit("library").alias("key"), "source_id"))
         .distinct())
     keyed = triples.withColumn("sink_id", sink_id_for(F.col("scheme"), F.col("key"), F.col("source_id")))
-    per_sink = (keyed.where(F.col("sink_id").isNotNull())
-                .groupBy("key", "sink_id").agg(F.countDistinct("source_id").alias("_n")))
-    return (keyed.join(per_sink, ["key", "sink_id"], "left")
-            .select("scheme", "source_id", "sink_id",
-                    F.coalesce(F.col("_n") > 1, F.lit(False)).alias("collided"))
+    # ids sharing a sink_id are few (a collision), and a null sink_id leaves at most one
+    # row per scheme and key after the distinct, so this window has no hot partition
+    same_sink = Window.partitionBy("key", "sink_id")
+    collided = F.col("sink_id").isNotNull() & (F.size(F.collect_set("source_id").over(same_sink)) > 1)
+    return (keyed.select("scheme", "source_id", "sink_id", collided.alias("collided"))
             .dropDuplicates(["scheme", "source_id"]))
