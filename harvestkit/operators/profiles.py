@@ -80,14 +80,21 @@ def refetched_uris(responses: DataFrame) -> DataFrame:
 def newspaper_issue_gaps(pages: DataFrame) -> DataFrame:
     """Page ids named as previous or next page by harvested pages but never harvested.
 
-    ``pages`` holds one valid newspaper entity per ``source_id``.
+    ``pages`` holds one valid newspaper entity per ``source_id``. Each page
+    emits itself and the neighbours it names; one aggregation per page id
+    then tells harvested pages from named-only ones, so ``pages`` (a parsed
+    XML feed) is read once.
     """
-    refs = (pages.select("source_id", F.explode("elements").alias("e"))
-            .where(F.col("e.name").isin("previousPageID", "nextPageID"))
-            .select(F.col("e.value").alias("page_id"), F.col("source_id").alias("referrer")))
-    harvested = pages.select(F.col("source_id").alias("page_id")).distinct()
-    return (refs.join(harvested, "page_id", "left_anti")
-            .groupBy("page_id").agg(F.countDistinct("referrer").alias("referenced_by")))
+    named = F.transform(
+        F.filter("elements", lambda e: e["name"].isin("previousPageID", "nextPageID")),
+        lambda e: F.struct(e["value"].alias("page_id"), F.lit(False).alias("harvested")))
+    itself = F.array(F.struct(F.col("source_id").alias("page_id"), F.lit(True).alias("harvested")))
+    rows = pages.select("source_id", F.explode(F.concat(itself, named)).alias("r"))
+    per_page = rows.groupBy(F.col("r.page_id").alias("page_id")).agg(
+        F.bool_or("r.harvested").alias("_harvested"),
+        F.count_distinct(F.when(~F.col("r.harvested"), F.col("source_id"))).alias("referenced_by"))
+    return (per_page.where(~F.col("_harvested") & (F.col("referenced_by") > 0))
+            .select("page_id", F.col("referenced_by").cast("long")))
 
 
 # DuckDB statements over the landed tables that state what the profiles return.

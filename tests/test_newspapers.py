@@ -81,3 +81,27 @@ def test_reported_newspaper_counts(spark):
     ]
     got = dict(map(tuple, reported_newspapers(spark.createDataFrame(rows, cols)).collect()))
     assert got == {"a": 3, "b": 0, "c": -1, "d": -1}
+
+
+def test_issue_gaps_match_brute_force(spark):
+    from harvestkit.operators.profiles import newspaper_issue_gaps
+    # made-up pages: (source_id, previous, next)
+    pages = [("p1", None, "p2"), ("p2", "p1", "p3"), ("p3", "p2", "p9"), ("p4", "p9", "p4"),
+             ("p5", "p8", None), ("p6", "p8", "p8"), ("p7", "", "p1")]
+
+    def elements(prev, nxt):
+        out = [("service", "Digitized Newspapers")]
+        out += [("previousPageID", prev)] if prev else []
+        out += [("nextPageID", nxt)] if nxt else []
+        return out
+
+    df = spark.createDataFrame([(s, elements(p, n)) for s, p, n in pages],
+                               "source_id string, elements array<struct<name:string,value:string>>")
+    harvested = {s for s, _, _ in pages}
+    want = {}
+    for s, p, n in pages:
+        for ref in {x for x in (p, n) if x}:
+            if ref not in harvested:
+                want.setdefault(ref, set()).add(s)
+    got = {r.page_id: r.referenced_by for r in newspaper_issue_gaps(df).collect()}
+    assert got == {k: len(v) for k, v in want.items()}
