@@ -110,14 +110,18 @@ def harvest_books(spark: SparkSession, root: str, key: str = "books") -> Harvest
 
 
 def library_entities(spark: SparkSession, root: str, key: str = "library",
-                     listed_only: bool = True) -> DataFrame:
+                     runs: DataFrame | None = None) -> DataFrame:
     """Routed and normalised library entities of every listed URI (all, valid or not).
 
-    Columns: the entity columns plus ``harvest_key, seq, rid, position,
-    fetched_at, route, reason, broken, valid, response_id``.
+    ``runs`` (a ``harvest_key`` column) restricts the listing to those runs
+    before the lookup; the newest response of a URI is still chosen over all
+    runs. Columns: the entity columns plus ``harvest_key, seq, rid,
+    position, fetched_at, route, reason, broken, valid, response_id``.
     """
     docs = read_table(spark, root, "library_docs")
     listed, _ = scan_library_listing(read_table(spark, root, "library_pages"))
+    if runs is not None:
+        listed = listed.join(runs.select("harvest_key"), "harvest_key", "left_semi")
     fetched = fetch_details(listed.select("harvest_key", "seq", "position", "uri"), docs)
     routed = parse_library_docs(
         fetched.withColumn("status", F.coalesce(F.col("status"), F.lit(404)))

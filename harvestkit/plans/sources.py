@@ -167,7 +167,7 @@ def stale_catalog_entries(spark: SparkSession, root: str, service: str = "librar
     latest = (settings.where((F.col("service_key") == service) & F.col("since").isNull())
               .orderBy(F.col("requested_at").desc(), F.col("harvest_key").desc()).limit(1)
               .select("harvest_key"))
-    seen = hv.library_entities(spark, root).where("valid").join(latest, "harvest_key")
+    seen = hv.library_entities(spark, root, runs=latest).where("valid")
     return profiles.stale_catalog_entries(_t(spark, root, "catalog"), seen, service)
 
 
