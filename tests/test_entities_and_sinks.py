@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -92,3 +95,30 @@ def test_status_documents(spark):
     assert r.status == 2 and r.num_items == 50
     assert json.loads(r.json) == {"status": 2, "num_items": 50, "num_succeeded": 2, "num_failed": 48,
                                   "messages": ["m"]}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sink_documents_match_plain_rules_on_tables(spark, data_root, folder):
+    from harvestkit.sources.landed import read_table
+    names = {"BOOK": "Book", "COLLECTION": "Collection", "DATA_SET": "DataSet",
+             "NEWSPAPER_PAGE": "NewspaperPage", "PAPER": "Paper"}
+
+    def drop_nulls(d):
+        return {k: v for k, v in d.items() if v is not None}
+
+    def document(r):
+        return drop_nulls({
+            "id": r.sink_id, "source_id": r.source_id, "source_uri": r.source_uri,
+            "service_key": r.service_key, "harvest_key": r.harvest_key,
+            "parent_id": r.parent_sink_id, "container_id": r.container_sink_id,
+            "container_name": r.container_name, "variant": names.get(r.variant, "Item"),
+            "media_type": r.media_type, "full_text": r.full_text,
+            "elements": [drop_nulls({"name": e.name, "value": e.value}) for e in r.elements or []],
+            "images": [drop_nulls({"crop": i.crop.lower() if i.crop is not None else None,
+                                   "size": i.size if i.size is not None and i.size > 0 else "full",
+                                   "uri": i.uri, "master": i.master}) for i in r.images or []]})
+
+    cat = read_table(spark, os.path.join(data_root, folder), "catalog")
+    want = {r.sink_id: document(r) for r in cat.collect()}
+    got = {r.id: json.loads(r.json) for r in sink_documents(cat).collect()}
+    assert got == want
