@@ -1,6 +1,9 @@
 """Run arithmetic: reconciliation, lifecycle, limits, progress and messages."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -133,3 +136,31 @@ def test_top_k_per_group(spark):
     want = sorted([("g", i) for i in sorted((i for i in range(300)),
                                             key=lambda i: (-(i % 50), -i))[:5]] + [("h", 1)])
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_harvest_status_is_the_join_of_its_parts_and_exports_faithfully(spark, data_root, folder):
+    import json
+    from harvestkit.plans import runs as plans
+    medium = os.path.join(data_root, folder)
+    life = {r.harvest_key: r.lifecycle for r in plans.derive_lifecycle(spark, medium).collect()}
+    reported = {r.harvest_key: r.num_reported for r in plans.count_reported(spark, medium).collect()}
+    rec = {r.harvest_key: (r.num_succeeded, r.num_failed) for r in plans.reconcile_harvest(spark, medium).collect()}
+    msgs = {r.harvest_key: list(r.messages) for r in plans.recent_messages(spark, medium).collect()}
+    status = {r.harvest_key: r for r in plans.harvest_status(spark, medium).collect()}
+    keys = set(life) & set(reported) & set(rec) & set(msgs)
+    assert set(status) == keys
+    for k in keys:
+        s = status[k]
+        assert (s.lifecycle, s.num_reported, (s.num_succeeded, s.num_failed), list(s.messages)) == \
+            (life[k], reported[k], rec[k], msgs[k])
+    codes = {"NEW": 0, "RUNNING": 1, "ABORTED": 2, "SUCCEEDED": 3, "FAILED": 4}
+    exported = {r.harvest_key: r for r in plans.export_harvest_status(spark, medium).collect()}
+    assert set(exported) == keys
+    for k, e in exported.items():
+        s = status[k]
+        doc = {"status": codes[s.lifecycle], "num_items": s.num_reported, "num_succeeded": s.num_succeeded,
+               "num_failed": s.num_failed, "messages": list(s.messages)}
+        assert (e.status, e.num_items, e.num_succeeded, e.num_failed) == \
+            (doc["status"], doc["num_items"], doc["num_succeeded"], doc["num_failed"])
+        assert json.loads(e.json) == doc
