@@ -164,3 +164,100 @@ def test_harvest_status_is_the_join_of_its_parts_and_exports_faithfully(spark, d
         assert (e.status, e.num_items, e.num_succeeded, e.num_failed) == \
             (doc["status"], doc["num_items"], doc["num_succeeded"], doc["num_failed"])
         assert json.loads(e.json) == doc
+
+
+def _reported_brute_force(root):
+    """Advertised count per registered run, computed row by row from the landed tables."""
+    import json
+    import re
+    import xml.etree.ElementTree as ET
+    import duckdb
+
+    con = duckdb.connect()
+
+    def rows(table):
+        return [dict(zip([d[0] for d in cur.description], r))
+                for cur in [con.execute(f"SELECT * FROM '{root}/{table}.parquet'")] for r in cur.fetchall()]
+
+    def param(uri, name):
+        m = re.search(r"[?&]" + name + r"=([^&#]*)", uri)
+        return None if m is None else m.group(1)
+
+    def as_int(text):
+        text = (text or "").strip()
+        return int(text) if re.fullmatch(r"[+-]?\d+", text) else None
+
+    def newest(cands, id_col):
+        return max(cands, key=lambda r: (r["fetched_at"], r[id_col])) if cands else None
+
+    latest = {}
+    for r in rows("harvest_runs"):
+        k = r["harvest_key"]
+        if k not in latest or (r["requested_at"], r["max_entities"], r["threads"]) > \
+                (latest[k]["requested_at"], latest[k]["max_entities"], latest[k]["threads"]):
+            latest[k] = r
+
+    def first_page_count(table, name, first, key):
+        page = newest([r for r in rows(table) if r["harvest_key"] == key
+                       and as_int(param(r["uri"], name)) == first], "page_id")
+        if page is None or page["status"] != 200:
+            return -1
+        try:
+            doc = json.loads(page["body"])
+        except (TypeError, ValueError):
+            return -1
+        if not isinstance(doc, dict):
+            return -1
+        n = doc.get("numResults")
+        n = n if isinstance(n, int) and not isinstance(n, bool) else as_int(n if isinstance(n, str) else None)
+        return -1 if n is None else n
+
+    def datasets(key):
+        idx = newest([r for r in rows("dataset_docs") if r["harvest_key"] == key and r["status"] == 200
+                      and re.match(r"^[^?#]*/datasets([?#].*)?$", r["uri"])], "response_id")
+        try:
+            doc = json.loads(idx["body"]) if idx else None
+        except (TypeError, ValueError):
+            doc = None
+        return len(doc) if isinstance(doc, list) else -1
+
+    def newspapers(key):
+        ms = [r for r in rows("newspaper_manifests") if r["harvest_key"] == key]
+        if not ms or any(r["status"] != 200 or not re.search(r"</xml>\s*\Z", r["body"]) for r in ms):
+            return -1
+        return sum(len(re.findall(r"(?s)<link(?:\s[^>]*)?>(.*?)</link>", r["body"])) for r in ms)
+
+    def repository(key):
+        total = 0
+        for verb, item in (("ListRecords", "record"), ("ListSets", "set")):
+            start = newest([r for r in rows("oai_pages") if r["harvest_key"] == key and r["verb"] == verb
+                            and param(r["uri"], "resumptionToken") is None], "page_id")
+            if start is None or start["status"] != 200:
+                return -1
+            try:
+                doc = ET.fromstring(start["body"])
+            except (ET.ParseError, TypeError):
+                return -1
+            err = doc.find("{*}error")
+            if err is not None:
+                if err.get("code") != "noRecordsMatch":
+                    return -1
+                continue
+            tok = doc.find(f"{{*}}{verb}/{{*}}resumptionToken")
+            size = as_int(tok.get("completeListSize")) if tok is not None else None
+            total += size if size is not None else len(doc.findall(f"{{*}}{verb}/{{*}}{item}"))
+        return total
+
+    count = {"books": lambda k: first_page_count("book_pages", "page", 1, k),
+             "library": lambda k: first_page_count("library_pages", "start", 0, k),
+             "datasets": datasets, "newspapers": newspapers, "repository": repository}
+    return {k: (r["service_key"], count[r["service_key"]](k) if r["service_key"] in count else -1)
+            for k, r in latest.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_count_reported_matches_brute_force(spark, data_root, folder):
+    from harvestkit.plans import runs as plans
+    root = os.path.join(data_root, folder)
+    got = {r.harvest_key: (r.service_key, r.num_reported) for r in plans.count_reported(spark, root).collect()}
+    assert got == _reported_brute_force(root)
