@@ -217,9 +217,9 @@ def harvest_all_sources(spark: SparkSession, root: str) -> DataFrame:
     for p in parts:
         e = p.entities.select(*ENTITY_OUT, "container_name", "service_key", "fetched_at")
         union = e if union is None else union.unionByName(e)
-    batch = latest_per_sink_id(union, ["fetched_at", "harvest_key"])
+    # the upsert keeps the newest batch row per sink_id (ties: larger run key) in one shuffle
     catalog = read_table(spark, root, "catalog")
-    return upsert_entities(catalog, batch)
+    return upsert_entities(catalog, union, order=["harvest_key"])
 
 
 def fatal_events(fatal: DataFrame) -> DataFrame:
