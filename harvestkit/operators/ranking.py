@@ -2,10 +2,11 @@
 
 One run can hold a large share of all attempts, so a window partitioned by
 run alone would put that run in a single task. Instead rows are spread over
-``buckets`` value ranges of the leading order column (deterministic, from the
-group's min and max), counted per (group, bucket), and each row's rank is its
-bucket's offset plus its rank inside the bucket. Only the small per-bucket
-table is windowed by group.
+value ranges of the leading order column (deterministic, from the group's
+min and max; a group gets one range per ``rows_per_bucket`` rows, so a
+bigger group is cut finer), counted per (group, bucket), and each row's rank
+is its bucket's offset plus its rank inside the bucket. Only the small
+per-bucket table is windowed by group.
 """
 
 from __future__ import annotations
@@ -14,18 +15,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucketed(df: DataFrame, group: str, lead: str, buckets: int) -> DataFrame:
-    span = df.groupBy(group).agg(F.min(lead).alias("_lo"), F.max(lead).alias("_hi"))
+# Upper bound on the value ranges of one group.
+MAX_BUCKETS = 1 << 20
+
+
+def _bucketed(df: DataFrame, group: str, lead: str, rows_per_bucket: int) -> DataFrame:
+    span = df.groupBy(group).agg(F.min(lead).alias("_lo"), F.max(lead).alias("_hi"),
+                                 F.count(F.lit(1)).alias("_cnt"))
     lo = F.col("_lo").cast("double")
     width = F.col("_hi").cast("double") - lo + F.lit(1.0)
-    b = F.floor((F.col(lead).cast("double") - lo) / width * F.lit(float(buckets)))
+    nb = F.least(F.greatest(F.ceil(F.col("_cnt") / F.lit(float(rows_per_bucket))), F.lit(1)),
+                 F.lit(MAX_BUCKETS))
+    b = F.floor((F.col(lead).cast("double") - lo) / width * nb)
     return (df.join(span, group, "left")
-            .withColumn("_b", F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int"))
-            .drop("_lo", "_hi"))
+            .withColumn("_b", F.least(F.greatest(b, F.lit(0)), nb - 1).cast("int"))
+            .drop("_lo", "_hi", "_cnt"))
 
 
 def rank_in_groups(df: DataFrame, group: str, order: list[str], sums: dict[str, F.Column] | None = None,
-                   out: str = "n", buckets: int = 64) -> DataFrame:
+                   out: str = "n", rows_per_bucket: int = 250_000) -> DataFrame:
     """Add ``out`` = 1-based rank of each row in ``group`` by ``order`` (ascending).
 
     ``order[0]`` must be numeric and rows equal in it stay in one bucket.
@@ -34,7 +42,7 @@ def rank_in_groups(df: DataFrame, group: str, order: list[str], sums: dict[str,
     """
     sums = sums or {}
     lead = order[0]
-    tagged = _bucketed(df, group, lead, buckets)
+    tagged = _bucketed(df, group, lead, rows_per_bucket)
     for name, expr in sums.items():
         tagged = tagged.withColumn(f"_v_{name}", expr.cast("long"))
     per_bucket = tagged.groupBy(group, "_b").agg(

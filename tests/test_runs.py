@@ -111,13 +111,14 @@ def test_recent_messages_keeps_newest_k_oldest_first(spark):
     assert got["b"] == []
 
 
-def test_rank_in_groups_matches_row_number(spark):
+@pytest.mark.parametrize("rows_per_bucket", [1, 30, 10**6])
+def test_rank_in_groups_matches_row_number(spark, rows_per_bucket):
     import random
     rnd = random.Random(7)
     rows = [(rnd.choice("abc") if i % 3 else "hot", rnd.randint(-5, 5) * (1 << 40), i) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, seq long, id long")
     got = {(r.g, r.id): (r.n, r.s) for r in rank_in_groups(
-        df, "g", ["seq", "id"], sums={"s": F.col("id") % 2}, buckets=7).collect()}
+        df, "g", ["seq", "id"], sums={"s": F.col("id") % 2}, rows_per_bucket=rows_per_bucket).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
