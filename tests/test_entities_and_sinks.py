@@ -122,3 +122,27 @@ def test_sink_documents_match_plain_rules_on_tables(spark, data_root, folder):
     want = {r.sink_id: document(r) for r in cat.collect()}
     got = {r.id: json.loads(r.json) for r in sink_documents(cat).collect()}
     assert got == want
+
+
+def test_harvest_write_lands_snapshot_rejects_status_and_errors(spark, small):
+    import tempfile
+    from harvestkit.plans import harvests, runs
+    from harvestkit.sources.landed import read_table
+    out = tempfile.mkdtemp(prefix="harvest-out-")
+    catalog = read_table(spark, small, "catalog")
+    result = harvests.harvest_books(spark, small)
+    paths = result.write(out, catalog=catalog, status=runs.harvest_status(spark, small),
+                         errors=runs.export_error_report(spark, small))
+    snap = spark.read.parquet(paths["catalog"])
+    ids = {r.sink_id for r in catalog.select("sink_id").collect()} | \
+        {r.sink_id for r in result.entities.select("sink_id").collect()}
+    assert snap.count() == len(ids) == snap.select("sink_id").distinct().count()
+    fresh = {r.sink_id: r.harvest_key for r in result.entities.select("sink_id", "harvest_key").collect()}
+    landed = {r.sink_id: r.harvest_key for r in snap.where(F.col("sink_id").isin(list(fresh))).collect()}
+    assert landed == fresh
+    rejects = spark.read.parquet(paths["rejects"])
+    assert rejects.where(F.col("reason").isNull()).count() == 0
+    assert spark.read.parquet(paths["status"]).count() > 0
+    assert spark.read.parquet(paths["errors"]).count() > 0
+    again = result.write(out, catalog=catalog)
+    assert again["catalog"] != paths["catalog"] and spark.read.parquet(paths["catalog"]).count() == len(ids)
