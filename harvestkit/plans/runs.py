@@ -74,15 +74,15 @@ def export_error_report(spark: SparkSession, root: str) -> DataFrame:
 
 def reported_counts(spark: SparkSession, root: str, scanned_oai: DataFrame | None = None) -> DataFrame:
     """Advertised count of every registered run, from each service's listings."""
-    if scanned_oai is None:
-        scanned_oai = scan_oai(_t(spark, root, "oai_pages"))
     settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
+    repository = (rep.reported_repository_pages(_t(spark, root, "oai_pages")) if scanned_oai is None
+                  else rep.reported_repository(scanned_oai))
     return rep.count_reported(settings, {
         "books": rep.reported_books(_t(spark, root, "book_pages")),
         "library": rep.reported_library(_t(spark, root, "library_pages")),
         "datasets": rep.reported_datasets(_t(spark, root, "dataset_docs")),
         "newspapers": rep.reported_newspapers(_t(spark, root, "newspaper_manifests")),
-        "repository": rep.reported_repository(scanned_oai),
+        "repository": repository,
     })
 
 
