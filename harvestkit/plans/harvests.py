@@ -93,11 +93,11 @@ def _rejects(df: DataFrame, source: str) -> DataFrame:
 
 
 def harvest_books(spark: SparkSession, root: str, key: str = "books") -> HarvestResult:
-    """Book pages -> records -> BOOK entities -> cap per run -> newest per sink_id."""
+    """Book pages -> records (cap per run) -> BOOK entities -> newest per sink_id."""
     pages = read_table(spark, root, "book_pages")
-    records, bad_pages = scan_book_pages(pages)
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
-    capped = _apply_cap(records.withColumn("rid", F.col("page_id")), settings, "book-records")
+    capped, bad_pages = scan_book_pages(pages, caps=settings)
+    capped = capped.withColumn("rid", F.col("page_id"))
     ents = validate_entities(
         normalize_books(capped.select("harvest_key", "seq", "rid", "position", "fetched_at",
                                       "record", "record_id"), key)
@@ -110,18 +110,25 @@ def harvest_books(spark: SparkSession, root: str, key: str = "books") -> Harvest
 
 
 def library_entities(spark: SparkSession, root: str, key: str = "library",
-                     runs: DataFrame | None = None) -> DataFrame:
+                     runs: DataFrame | None = None, settings: DataFrame | None = None) -> DataFrame:
     """Routed and normalised library entities of every listed URI (all, valid or not).
 
     ``runs`` (a ``harvest_key`` column) restricts the listing to those runs
     before the lookup; the newest response of a URI is still chosen over all
-    runs. Columns: the entity columns plus ``harvest_key, seq, rid,
-    position, fetched_at, route, reason, broken, valid, response_id``.
+    runs. With ``settings``, each run's listing is first cut to its first
+    ``cap`` rows by ``seq`` (ties by offset and position), failures
+    included, so later rows are never looked up. Columns: the entity
+    columns plus ``harvest_key, seq, rid, position, fetched_at, route,
+    reason, broken, valid, response_id``.
     """
     docs = read_table(spark, root, "library_docs")
     listed, _ = scan_library_listing(read_table(spark, root, "library_pages"))
     if runs is not None:
         listed = listed.join(runs.select("harvest_key"), "harvest_key", "left_semi")
+    if settings is not None:
+        # the listing is small next to the details; it is written once since the cap reads it twice
+        listed = keep_first(materialize_table(listed, "library-listing"), "harvest_key",
+                            ["seq", "offset", "position"], settings)
     fetched = fetch_details(listed.select("harvest_key", "seq", "position", "uri"), docs)
     routed = parse_library_docs(
         fetched.withColumn("status", F.coalesce(F.col("status"), F.lit(404)))
@@ -133,9 +140,9 @@ def library_entities(spark: SparkSession, root: str, key: str = "library",
 
 
 def harvest_library(spark: SparkSession, root: str, key: str = "library") -> HarvestResult:
-    """Listing -> detail lookup -> route by class -> normalise -> cap -> newest per sink_id."""
+    """Listing -> cap per run -> detail lookup -> route by class -> normalise -> newest per sink_id."""
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
-    ents = _apply_cap(library_entities(spark, root, key), settings, "library-entities")
+    ents = library_entities(spark, root, key, settings=settings)
     rejects = _rejects(ents.where(~F.col("valid")), "library")
     return _finish(ents.where("valid"), rejects)
 
@@ -252,7 +259,7 @@ s AS (SELECT harvest_key, CASE WHEN max_entities >= 1 THEN max_entities END AS c
       QUALIFY row_number() OVER (PARTITION BY harvest_key ORDER BY requested_at DESC, max_entities DESC,
                                  threads DESC) = 1),
 x AS (SELECT l.harvest_key, l.seq, l.position, r.response_id, r.fetched_at,
-             row_number() OVER (PARTITION BY l.harvest_key ORDER BY l.seq, r.response_id) AS n
+             row_number() OVER (PARTITION BY l.harvest_key ORDER BY l.seq, l."offset", l.position) AS n
       FROM l LEFT JOIN r USING (uri))
 SELECT x.harvest_key, x.fetched_at, e.*, 'library' AS service_key
 FROM x LEFT JOIN s USING (harvest_key) JOIN e ON e.response_id = x.response_id

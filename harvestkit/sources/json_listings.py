@@ -45,13 +45,20 @@ def parse_book_pages(pages: DataFrame) -> DataFrame:
                 F.col("j.results").isNotNull())))
 
 
-def scan_book_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_book_pages(pages: DataFrame, caps: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Explode book catalogue pages into one row per listed record.
 
     Returns ``(records, rejects)``. Rejects are the unusable pages, one row and
     one failure each, with ``harvest_key, page_id, uri, reason``. Of a page
     number fetched twice the newest usable copy wins; an empty page ends its
     run, so later page numbers of that run are ignored.
+
+    With ``caps`` (``harvest_key, cap``; null cap = no limit) only each run's
+    first ``cap`` records by ``seq`` are kept. The cap is found on page
+    metadata alone (records per page, written once as a small table): one
+    edge row per capped run names the page and position of its last kept
+    record, and the pages are then filtered against that per-run row, so
+    records are never ranked, written or shuffled for the cap.
     """
     parsed = parse_book_pages(pages.select("page_id", "harvest_key", "uri", "status",
                                            "body", "fetched_at"))
@@ -60,13 +67,34 @@ def scan_book_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = newest_per(parsed.where(F.col("reason").isNull()),
                       ["harvest_key", "page_no"],
                       [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    ends = (good.where(F.size("j.results") == 0)
+    meta = good.select("harvest_key", "page_no", F.size("j.results").alias("records"))
+    if caps is not None:
+        from harvestkit.operators.ranking import rank_in_groups
+        from harvestkit.session import materialize_table
+        meta = materialize_table(meta, "book-pages")
+    ends = (meta.where(F.col("records") == 0)
             .groupBy("harvest_key").agg(F.min("page_no").alias("end_page")))
-    live = (good.join(ends, "harvest_key", "left")
+    per_run = ends
+    if caps is not None:
+        live = (meta.join(ends, "harvest_key", "left")
+                .where(F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page"))))
+        ranked = rank_in_groups(live.select("harvest_key", "page_no", "records"), "harvest_key", ["page_no"],
+                                sums={"upto": F.col("records")})
+        before = F.col("upto") - F.col("records")
+        edge = (ranked.join(caps.where(F.col("cap").isNotNull()).select("harvest_key", "cap"), "harvest_key")
+                .where((before < F.col("cap")) & (F.col("cap") <= F.col("upto")))
+                .select("harvest_key", F.col("page_no").alias("edge_page"),
+                        (F.col("cap") - before - 1).alias("edge_pos")))
+        per_run = ends.join(edge, "harvest_key", "full")
+    live = (good.join(per_run, "harvest_key", "left")
             .where(F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page"))))
-    rows = (live.select("harvest_key", "page_id", "page_no", "fetched_at",
-                        F.posexplode("j.results").alias("position", "record"))
-            .withColumn("seq", F.col("page_no").cast("long") * F.lit(SHIFT) + F.col("position"))
+    rows = live.select("harvest_key", "page_id", "page_no", "fetched_at", "end_page",
+                       *(["edge_page", "edge_pos"] if caps is not None else []),
+                       F.posexplode("j.results").alias("position", "record"))
+    if caps is not None:
+        rows = rows.where(F.col("edge_page").isNull() | (F.col("page_no") < F.col("edge_page"))
+                          | ((F.col("page_no") == F.col("edge_page")) & (F.col("position") <= F.col("edge_pos"))))
+    rows = (rows.withColumn("seq", F.col("page_no").cast("long") * F.lit(SHIFT) + F.col("position"))
             .withColumn("_v", F.try_parse_json("record"))
             .withColumn("record_id", F.when(
                 F.schema_of_variant(F.try_variant_get("_v", "$.id", "variant"))

@@ -87,3 +87,30 @@ def test_surrogate_escapes_become_raw_characters(spark):
     df = spark.createDataFrame(rows, "r string, want string")
     got = df.select(decode_surrogate_escapes(F.col("r")).alias("d"), "want").collect()
     assert [r.d for r in got] == [r.want for r in got]
+
+
+def test_cap_keeps_first_records_by_seq_like_brute_force(spark):
+    import datetime as dt
+    t0 = dt.datetime(2024, 1, 1)
+    u = "https://b.example/books?page={}&harvest=true"
+    sizes = {"mid": [3, 4, 2], "edge": [3, 4, 2], "over": [3, 4], "free": [2, 2], "ended": [2, 0, 5]}
+    caps = {"mid": 5, "edge": 7, "over": 50, "free": None, "ended": 3}
+    rows, pid = [], 0
+    for run, counts in sizes.items():
+        for page_no, n in enumerate(counts, 1):
+            pid += 1
+            recs = [{"id": pid * 100 + i} for i in range(n)]
+            rows.append((pid, run, u.format(page_no), 200, "application/json", _body(recs), t0))
+    caps_df = spark.createDataFrame([(k, v) for k, v in caps.items()], "harvest_key string, cap long")
+    got, _ = scan_book_pages(_page(spark, rows), caps=caps_df)
+    got = sorted((r.harvest_key, r.seq) for r in got.collect())
+    want = []
+    for run, counts in sizes.items():
+        seqs = []
+        for page_no, n in enumerate(counts, 1):
+            if n == 0:
+                break
+            seqs += [(page_no << 32) + i for i in range(n)]
+        cap = caps[run]
+        want += [(run, s) for s in (seqs if cap is None else seqs[:cap])]
+    assert got == sorted(want)
