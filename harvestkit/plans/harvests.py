@@ -77,16 +77,6 @@ def _finish(valid: DataFrame, rejects: DataFrame) -> HarvestResult:
     return HarvestResult(winners.select(*cols), valid, rejects)
 
 
-def _apply_cap(df: DataFrame, settings: DataFrame, name: str) -> DataFrame:
-    """Keep each run's first ``cap`` rows by ``seq`` (all rows without a cap).
-
-    ``df`` is written once as a table (see :func:`materialize_table`), since
-    the skew-safe cap reads it more than once (:func:`keep_first`).
-    """
-    table = materialize_table(df.withColumn("_row", F.monotonically_increasing_id()), name)
-    return keep_first(table, "harvest_key", ["seq", "rid", "_row"], settings).drop("_row")
-
-
 def _rejects(df: DataFrame, source: str) -> DataFrame:
     return df.select("harvest_key", F.lit(source).alias("source"),
                      F.array_join("broken", "; ").alias("reason"))
