@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from harvestkit.llm.words import hash_ranges, is_space, slices, text_bytes
+from harvestkit.llm.words import hash_ranges, is_space, number_distinct, slices, text_bytes
 from harvestkit.session import ship_package
 
 #: Fragments that a worker remembers before it starts afresh; bounds its memory.
@@ -118,13 +118,8 @@ class FragmentEncoder(dict):
         bounds = np.union1d(white[self.cuts[pairs]], offsets)
         start, end = bounds[:-1], bounds[1:]
         # each different fragment is looked up once
-        keys = hash_ranges(data, start, end)
-        order = np.argsort(keys)
-        new = np.ones(len(keys), bool)
-        new[1:] = keys[order[1:]] != keys[order[:-1]]
-        which = np.empty(len(keys), np.int64)
-        which[order] = np.cumsum(new) - 1
-        first, raw = order[new], data.tobytes()
+        first, which = number_distinct(hash_ranges(data, start, end))
+        raw = data.tobytes()
         found = [self[raw[a:b]] for a, b in zip(start[first].tolist(), end[first].tolist())]
         size = np.fromiter(map(len, found), np.int64, len(found))
         pool = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))

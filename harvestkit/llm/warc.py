@@ -27,7 +27,6 @@ RECORDS = ("page_id long, uri string, record_id string, record_type string, refe
            "payload_digest string, payload_bytes long, payload string")
 
 
-@F.arrow_udf("string")
 def base32(digests: pa.Array) -> pa.Array:
     """Base-32 text of hex digests, as WARC headers write them."""
     return pa.array([base64.b32encode(bytes.fromhex(d)).decode() for d in digests.to_pylist()], pa.string())
@@ -74,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, pages_per_fi
         "WARC-Record-ID": _record_id(F.col("page_id")),
         "WARC-Date": now,
         "WARC-Target-URI": F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.sha1(html))),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.arrow_udf(base32, "string")(F.sha1(html))),
         "WARC-Refers-To": F.when(revisit, _record_id(F.col("refers_to"))),
         "WARC-Profile": F.when(revisit, F.lit(PROFILE)),
         "Page-ID": F.col("page_id").cast("string"),

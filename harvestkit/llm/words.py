@@ -124,6 +124,19 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, start, end, h, np.searchsorted(start, offsets))
 
 
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different key stands first in sorted order, and the number of each key's kind.
+
+    ``keys[first]`` are the sorted distinct keys, and ``keys[first][kind]`` are the keys again.
+    """
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    kind = np.empty(len(keys), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    return order[new], kind
+
+
 def distinct_per_text(keys: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys of each text, one text after the other, and each text's number of them.
 
