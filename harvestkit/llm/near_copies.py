@@ -4,7 +4,8 @@ Exact for all documents, in steps that each leave fewer of them:
 
 1. Equal sets are one class; one document stands for it.
 2. A partner holds at least 75 % of a document's shingles. Documents of which
-   too few shingles occur elsewhere have none.
+   too few shingles occur elsewhere have none. A part of the shingles rules most
+   of them out, all shingles of the others rule out the rest.
 3. Any partner shares one of a document's rarest shingles, so those bring
    candidates together. Each is first compared with a leader of its shingle,
    which already joins large sets of copies.
@@ -27,6 +28,7 @@ from harvestkit.session import materialize_table, ship_package
 
 SHINGLE = 5          # words
 PERCENT = 75         # least intersection, of the union
+LEADERS = 8          # documents that the others of a large set of copies are first compared with
 GROUP = 64           # documents whose shingles are joined to one union
 KEPT_BITS = 40       # of each shingle's hash, in stored sets
 
@@ -67,27 +69,53 @@ def _count(table: pa.Table) -> Counted:
     return [(keys[first], np.bincount(kind, minlength=len(first)))]
 
 
+def _possible(sizes: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Whether each set may have a partner, given which of all shingles no other set holds."""
+    before, ends = np.concatenate([[0], np.cumsum(alone)]), np.cumsum(sizes)
+    return (before[ends] - before[ends - sizes] <= sizes - _needed(sizes)) & (sizes > 0)
+
+
 def _sets(table: pa.Table, answers: pa.Table) -> pa.Table:
-    """Size and hash of each document's set; for possible near copies also the set and its rarest shingles."""
+    """Size and hash of each document's set of shingles, and the set itself if near copies are possible."""
     keys, sizes = shingle_sets(table["text"].combine_chunks()) if len(table) else (np.zeros(0, np.uint64), np.zeros(0, int))
-    ends = np.cumsum(sizes)
-    counted = _counted(keys)
-    _, kind = number_distinct(keys[counted])
-    holders = np.full(len(keys), np.iinfo(np.int64).max)
-    holders[counted] = totals_of(answers, 0)[kind]
-    alone = np.concatenate([[0], np.cumsum(holders == 1)])
-    spare = sizes - _needed(sizes)
-    possible = (alone[ends] - alone[ends - sizes] <= spare) & (sizes > 0)
+    ends, counted = np.cumsum(sizes), _counted(keys)
+    alone = np.zeros(len(keys), bool)
+    alone[counted] = (totals_of(answers, 0) == 1)[number_distinct(keys[counted])[1]]
     whole = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys, np.uint64(1)), dtype=np.uint64)])
-    stored, rare = [None] * len(sizes), [None] * len(sizes)
+    kept = keys >> np.uint64(64 - KEPT_BITS)
+    stored = [kept[end - n:end].tobytes() if possible else None
+              for n, end, possible in zip(sizes.tolist(), ends.tolist(), _possible(sizes, alone).tolist())]
+    return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+                     "set_hash": (whole[ends] - whole[ends - sizes]).view(np.int64), "shingles": pa.array(stored, pa.binary())})
+
+
+def _stored(table: pa.Table) -> np.ndarray:
+    """Stored sets one after the other, as hashes of full width."""
+    return np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64) << np.uint64(64 - KEPT_BITS)
+
+
+def _count_stored(table: pa.Table) -> Counted:
+    keys = _stored(table)
+    first, kind = number_distinct(keys)
+    return [(keys[first], np.bincount(kind, minlength=len(first)))]
+
+
+def _rarest(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sets that still may have partners, each with its rarest shingles that others hold too.
+
+    A partner misses at most ``spare`` shingles, so it has one of the
+    ``spare + 1`` rarest.
+    """
+    keys, sizes = _stored(table), table["n_shingles"].to_numpy()
+    holders = totals_of(answers, 0)[number_distinct(keys)[1]]
+    ends, spare, possible = np.cumsum(sizes), sizes - _needed(sizes), _possible(sizes, holders == 1)
+    rare = []
     for i in np.flatnonzero(possible).tolist():
         own = slice(ends[i] - sizes[i], ends[i])
         order = np.lexsort((keys[own], holders[own]))[:spare[i] + 1]
-        rare[i] = keys[own][order][holders[own][order] > 1].view(np.int64)
-        stored[i] = (keys[own] >> np.uint64(64 - KEPT_BITS)).tobytes()
-    return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                     "set_hash": (whole[ends] - whole[ends - sizes]).view(np.int64),
-                     "shingles": pa.array(stored, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64()))})
+        rare.append(keys[own][order][holders[own][order] > 1].view(np.int64))
+    return table.select(["doc_id", "n_shingles", "shingles"]).filter(pa.array(possible)).append_column(
+        "rare", pa.array(rare, pa.list_(pa.int64())))
 
 
 def _overlaps(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -156,15 +184,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     blocks, n_blocks = in_blocks(docs.select("doc_id", "text"))
     counts = corpus_counts(blocks, n_blocks, _count)
     every = materialize_table(with_counts(
-        blocks, counts, _sets, "doc_id long, n_shingles long, set_hash long, shingles binary, rare array<long>"), "sets")
+        blocks, counts, _sets, "doc_id long, n_shingles long, set_hash long, shingles binary"), "sets")
 
     full = every.where("n_shingles > 0")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("speaker"))
     speakers = classes.select(F.col("speaker").alias("doc_id"))
-    sets = materialize_table(full.where("shingles is not null").join(speakers, "doc_id").dropDuplicates(["doc_id"]), "speakers")
+    likely = full.where("shingles is not null").join(speakers, "doc_id").dropDuplicates(["doc_id"])
+    blocks, n_blocks = in_blocks(materialize_table(likely, "speakers"))
+    counts = corpus_counts(blocks, n_blocks, _count_stored)
+    sets = materialize_table(with_counts(
+        blocks, counts, _rarest, "doc_id long, n_shingles long, shingles binary, rare array<long>"), "speakers")
     rare = sets.select("doc_id", F.explode("rare").alias("shingle"))
 
-    leaders = rare.groupBy("shingle").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.col("shingle") % 2)).alias("b"))
+    leaders = rare.groupBy("shingle").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.pmod(F.xxhash64("shingle"), F.lit(LEADERS)))).alias("b"))
     pairs = rare.join(leaders, "shingle").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = materialize_table(_linked(pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")).select("a", "b"), "near")
     more = materialize_table(_across(sets, rare, components(links)), "near")
