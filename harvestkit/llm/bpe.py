@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +48,18 @@ def byte_letters() -> dict[str, int]:
 #: A word of Latin letters, with a space before it or a comma or full stop after it.
 PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
+#: Bytes of such words in lower case; the last one of a word is written as a byte that none of them uses.
+PLAIN_BYTES = frozenset(b"abcdefghijklmnopqrstuvwxyz,.\xc3" + bytes(range(0x80, 0xC0)))
+LAST = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyz,." + bytes(range(0x80, 0xC0)),
+                       b"ABCDEFGHIJKLMNOPQRSTUVWXYZ[]" + bytes(range(0x40)).replace(b",", b"^").replace(b".", b"_"))
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 class FragmentEncoder(dict):
-    """Ids of text fragments (arrays), encoded when first asked for."""
+    """Ids of text fragments, packed as little-endian 32-bit numbers and encoded when first asked for."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -71,6 +80,9 @@ class FragmentEncoder(dict):
             known = all(c in letters for c in word)
             self.bytes_of[i] = bytes(letters[c] for c in word) if known else word.encode()
         self.cuts = self._certain_cuts()
+        self.words: dict[str, bytes] = {}
+        self.suffixed = bool(suffix)
+        self.merge = self._word_merger(suffix)
         # how the tokenizer itself splits and folds a plain word shows what it does with all of them
         split = {x: self._pieces(x + "Zz,") for x in ("", " ")}
         self.plain = {x: p[0][:-2] for x, p in split.items() if len(p) == 2 and p[1] == ","}
@@ -90,23 +102,49 @@ class FragmentEncoder(dict):
             text = self.tokenizer.normalizer.normalize_str(text)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def __missing__(self, fragment: bytes) -> list[int]:
+    def _word_merger(self, suffix: str) -> Callable[[bytes], list[int]]:
+        """A fast function from a plain word's bytes to ids.
+
+        Ids of pair-merge vocabularies grow in the order of the merges. Where
+        last letters are marked by a suffix, they are written as other bytes,
+        see LAST.
+        """
+        from tiktoken import Encoding
+
+        ranks = {}
+        for token, i in self.tokenizer.get_vocab().items():
+            word = self.bytes_of[i]
+            if token in self.added or (suffix and not PLAIN_BYTES.issuperset(word)):
+                continue
+            if suffix and token.endswith(suffix):
+                if word.endswith(b"\xc3"):  # never the last byte of a character
+                    continue
+                word = word[:-1] + word[-1:].translate(LAST)
+            ranks[word] = i
+        return Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            raw = word.encode()
+            ids = self.words[word] = packed(self.merge(raw[:-1] + raw[-1:].translate(LAST) if self.suffixed else raw))
+        return ids
+
+    def __missing__(self, fragment: bytes) -> bytes:
         text = fragment.decode("utf-8", "replace")
-        tokenize = self.tokenizer.model.tokenize
         plain = PLAIN.fullmatch(text)
         if plain and plain[1] in self.plain:
-            word = plain[2].lower() if self.lower else plain[2]
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(self.letter_of)
-            ids = [t.id for t in tokenize(self.plain[plain[1]] + word)]
+            space = plain[1] if self.plain[plain[1]] else ""
+            ids = self._word(space + (plain[2].lower() if self.lower else plain[2]))
             if plain[3]:
-                ids += [t.id for t in tokenize(plain[3])]
+                ids = ids + self._word(plain[3])
         elif any(a in text for a in self.added):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         else:
-            ids = [t.id for word in self._pieces(text) for t in tokenize(word)]
+            ids = packed([t.id for word in self._pieces(text) for t in self.tokenizer.model.tokenize(word)])
         if len(self) >= REMEMBERED:
             self.clear()
+            self.words.clear()
         self[fragment] = ids
         return ids
 
@@ -121,8 +159,8 @@ class FragmentEncoder(dict):
         first, which = number_distinct(hash_ranges(data, start, end))
         raw = data.tobytes()
         found = [self[raw[a:b]] for a, b in zip(start[first].tolist(), end[first].tolist())]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pool = np.frombuffer(b"".join(found), "<u4")
         begin, sizes = (np.cumsum(size) - size)[which], size[which]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = pool[np.repeat(begin - before[:-1], sizes) + np.arange(before[-1])]
