@@ -21,27 +21,25 @@ LOW = 0xFFFFFFFF
 TWO_BITS = 0x0000000100000001    # a bit from either half of a hash, counted side by side
 
 
-def fingerprint(text: Column) -> Column:
-    """Fingerprint of a text: an array of sums, each below 2**32.
+def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """Fingerprint of each text: the ``keys`` of its row and ``sums``, an array of numbers below 2**32.
 
     First the number of paragraphs, then 8 sums of 32-bit hashes, then 64
     counts of single hash bits. Null and empty texts have all sums 0. Texts
-    with the same paragraphs in another order have the same fingerprint.
+    with the same paragraphs in another order have the same fingerprint, and
+    rows with equal keys count as one text.
     """
-    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
-    zero = F.lit(0).cast("long")
-
-    def total(hashes: Column, part) -> Column:
-        return F.aggregate(hashes, zero, lambda a, h: a + part(h))
-
+    pieces = F.filter(F.split(F.col(text), PARAGRAPH_END), lambda p: p != "")
+    rows = texts.select(*keys, F.explode_outer(pieces).alias("_p"))
+    hashed = rows.select(*keys, "_p", *[F.when(F.col("_p").isNotNull(), F.xxhash64("_p", F.lit(i))).alias(f"_h{i}")
+                                        for i in range(EXACT_HASHES + 1)])
     halves = (lambda h: h.bitwiseAND(LOW), lambda h: F.shiftrightunsigned(h, 32))
-    exact = [total(F.transform(paragraphs, lambda p, i=i: F.xxhash64(p, F.lit(i))), half).bitwiseAND(LOW)
-             for i in range(EXACT_HASHES) for half in halves]
-    bits = F.transform(paragraphs, lambda p: F.xxhash64(p))
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.aggregate(
-        bits, zero, lambda a, h: a + F.call_function("shiftright", h, i).bitwiseAND(TWO_BITS)))
-    counts = F.flatten(F.transform(pairs, lambda s: F.array(s.bitwiseAND(LOW), F.shiftrightunsigned(s, 32))))
-    return F.concat(F.array(F.size(paragraphs).cast("long"), *exact), counts)
+    exact = [F.sum(half(F.col(f"_h{i}"))) for i in range(EXACT_HASHES) for half in halves]
+    pairs = [F.sum(F.shiftright(f"_h{EXACT_HASHES}", i).bitwiseAND(TWO_BITS)) for i in range(32)]
+    summed = hashed.groupBy(*keys).agg(F.count("_p").alias("_n"), *[x.alias(f"_s{i}") for i, x in enumerate(exact + pairs)])
+    sums = [F.coalesce(f"_s{i}", F.lit(0)) for i in range(len(exact) + 32)]
+    counts = [half(x) for x in sums[len(exact):] for half in halves]
+    return summed.select(*keys, F.array("_n", *[x.bitwiseAND(LOW) for x in sums[:len(exact)]], *counts).alias("sums"))
 
 
 def combined(a: Column, b: Column, remove: bool = False) -> Column:
@@ -75,11 +73,16 @@ def compare_edits(rows: DataFrame) -> DataFrame:
 
     ``rows`` has doc_id, text, edited and next_text; null texts count as empty.
     """
-    text, edited = F.coalesce("text", F.lit("")), F.coalesce("edited", F.lit(""))
-    made = rows.select("doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                       fingerprint(text).alias("own"), fingerprint(edited).alias("changed"),
-                       fingerprint(F.col("next_text")).alias("next"))
+    edited = F.coalesce("edited", F.lit(""))
+    versions = F.array(*[F.struct(F.lit(i).alias("version"), digest.alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
+                         for i, (text, digest) in enumerate([("text", F.length("text").cast("string")),
+                                                             ("edited", F.sha2(edited, 256)), ("next_text", F.lit(None))])])
+    made = fingerprints(rows.select("doc_id", F.inline(versions)), ["doc_id", "version", "digest"])
+    pick = lambda i, column: F.max_by(column, F.when(F.col("version") == i, 1))
+    together = made.groupBy("doc_id").agg(
+        pick(0, "digest").alias("n_chars"), pick(1, "digest").alias("edited_sha256"),
+        pick(0, "sums").alias("own"), pick(1, "sums").alias("changed"), pick(2, "sums").alias("next"))
     own, changed = F.col("own"), F.col("changed")
-    return made.select("doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"),
-                       as_text(changed).alias("edited_fingerprint"), likeness(own, changed).alias("near_edited"),
-                       likeness(own, F.col("next")).alias("near_next"))
+    return together.select("doc_id", F.coalesce(F.col("n_chars").cast("long"), F.lit(0)).alias("n_chars"), "edited_sha256",
+                           as_text(own).alias("fingerprint"), as_text(changed).alias("edited_fingerprint"),
+                           likeness(own, changed).alias("near_edited"), likeness(own, F.col("next")).alias("near_next"))
