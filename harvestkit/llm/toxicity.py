@@ -20,7 +20,7 @@ from harvestkit.session import ship_package
 
 BITS = 20                        # words and their beginnings are hashed to 2**BITS weights
 BEGINNINGS = (4, 5, 6, 7)        # lengths in bytes, so that inflected and compound words share weights
-SAMPLE = 20_000                  # labelled documents that the weights are learnt from, at most
+SAMPLE = 12_000                  # labelled documents that the weights are learnt from, at most
 LEAST, LIFT = 4, 3               # a feature counts if so many toxic documents hold it, and so many times their share
 PUNCTUATION = b".,;:!?\"')("
 
@@ -76,31 +76,34 @@ def learn(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, step: float = 0
     Only features that toxic documents hold far more often than others get a
     weight. Without toxic documents no feature does, and scores stay low.
     """
-    parts = [sentences_of(p["text"]) for p in slices(pa.record_batch([texts], ["text"]))]
     weights = np.zeros((1 << BITS) + 1)
     weights[-1] = -6.0
-    if not parts:
-        return weights
-    texts_before, sentences_before, feature, sentence, text = 0, 0, [], [], []
-    sizes = [len(p) for p in slices(pa.record_batch([texts], ["text"]))]
-    for s, size in zip(parts, sizes):
-        feature.append(s.feature)
-        sentence.append(s.sentence + sentences_before)
-        text.append(s.text + texts_before)
-        texts_before, sentences_before = texts_before + size, sentences_before + len(s.text)
-    feature, sentence, text = map(np.concatenate, (feature, sentence, text))
-    pairs = np.unique((text[sentence] << BITS) | feature)
-    held = pairs & ((1 << BITS) - 1)
-    bad = np.bincount(held, toxic[pairs >> BITS] > 0, 1 << BITS)
-    telling = (bad >= LEAST) & (bad * len(toxic) >= LIFT * np.bincount(held, minlength=1 << BITS) * (toxic > 0).sum())
-    feature, sentence = feature[telling[feature]], sentence[telling[feature]]
+    parts = list(slices(pa.record_batch([texts], ["text"])))
+    starts = np.cumsum([0, *map(len, parts)])
+    held, bad = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for part, at in zip(parts, starts):  # texts are split twice, so that few of their features are in memory at once
+        s = sentences_of(part["text"])
+        pairs = np.unique((s.text[s.sentence] << BITS) | s.feature)
+        feature = pairs & ((1 << BITS) - 1)
+        held += np.bincount(feature, minlength=1 << BITS)
+        bad += np.bincount(feature, toxic[at + (pairs >> BITS)] > 0, 1 << BITS)
+    telling = (bad >= LEAST) & (bad * len(toxic) >= LIFT * held * (toxic > 0).sum())
+    features, sentences, owners, before = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)], 0
+    for part, at in zip(parts, starts):
+        s = sentences_of(part["text"])
+        chosen = telling[s.feature]
+        features.append(s.feature[chosen])
+        sentences.append(s.sentence[chosen] + before)
+        owners.append(s.text + at)
+        before += len(s.text)
+    feature, sentence, text = map(np.concatenate, (features, sentences, owners))
     squares = np.full(len(weights), 1e-6)
     for _ in range(rounds):
         z = weights[-1] + np.bincount(sentence, weights[feature], len(text))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         whole = np.clip(noisy_or(p, text, len(toxic)), 1e-9, 1 - 1e-9)
         pull = np.where(toxic > 0, -(1 - whole) / whole, 1.0)[text] * p
-        slope = np.append(np.bincount(feature, pull[sentence], 1 << BITS), pull.sum()) / len(toxic)
+        slope = np.append(np.bincount(feature, pull[sentence], 1 << BITS), pull.sum()) / max(1, len(toxic))
         slope[:-1] += decay * weights[:-1]
         squares += slope ** 2
         weights -= step * slope / np.sqrt(squares)
