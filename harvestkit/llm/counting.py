@@ -20,7 +20,7 @@ from harvestkit.llm.words import number_distinct
 from harvestkit.session import materialize_table, ship_package
 
 #: Documents in a block; bounds a task's memory.
-BLOCK = 2000
+BLOCK = 800
 
 Counted = list[tuple[np.ndarray, np.ndarray]]  # for each kind of key: sorted distinct keys and their counts
 

@@ -21,7 +21,7 @@ from harvestkit.llm.words import mix, number_distinct, words_of
 
 END = np.uint64(0x656E64)   # the end token, which also stands before a text's first word
 #: Blocks of documents whose deleted counts the mixture weights are learnt from, at most.
-WEIGHT_BLOCKS = 12
+WEIGHT_BLOCKS = 16
 STEPS = 4                   # probabilities are told apart by so many steps an octave while weights are learnt
 NEVER = 250                 # marks a probability of 0 there
 
