@@ -80,6 +80,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) ->
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("anchor"))
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    # hashing the seeds spares Spark from sorting the texts
+    seeds = seeds.hint("shuffle_hash")
 
     def extend(part: pa.RecordBatch) -> list[pa.Array]:
         words = words_of(part["text"])
@@ -107,7 +109,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) ->
     Adds ``kept_text`` (the words that stay, joined by one space; null where
     nothing was removed), ``n_words`` and ``n_removed``. A null text has no words.
     """
-    marked = docs.join(find_repeats(docs, length, anchor).withColumnRenamed("doc_id", "_id"),
+    marked = docs.join(find_repeats(docs, length, anchor).withColumnRenamed("doc_id", "_id").hint("shuffle_hash"),
                        F.col("doc_id") == F.col("_id"), "left").drop("_id")
     ship_package(docs.sparkSession)
 
