@@ -28,10 +28,10 @@ def dedupe_attempts(attempts: DataFrame) -> DataFrame:
     """One row per ``attempt_id``: exact repeats dropped, earliest ``logged_at`` kept.
 
     Keyed by ``attempt_id`` (near-unique), so the shuffle is evenly spread.
-    Rows equal in ``logged_at`` are ordered by their other columns, so the
-    choice does not depend on input order.
+    Rows equal in ``logged_at`` are ordered by their other columns but the
+    payloads, so that jobs which don't return payloads need not read them.
     """
-    others = [c for c in attempts.columns if c not in ("attempt_id", "logged_at")]
+    others = [c for c in attempts.columns if c not in ("attempt_id", "logged_at", "request_body", "response_body")]
     w = Window.partitionBy("attempt_id").orderBy(
         F.col("logged_at").asc(), *[F.col(c).asc_nulls_first() for c in others])
     return attempts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

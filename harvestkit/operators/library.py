@@ -94,7 +94,7 @@ def _item(label: str) -> dict:
 
 
 def _upper_first(c: Column) -> Column:
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, F.lit(2), F.length(c)))
 
 
 def _collection(label: str, access_label: str) -> dict:

@@ -63,10 +63,9 @@ def refetched_uris(responses: DataFrame) -> DataFrame:
     """Detail URIs fetched more than once, per source table, and whether the payload changed.
 
     ``responses`` has ``source_table, uri, harvest_key, status, body,
-    fetched_at``. Payloads are compared exactly (smallest against largest
-    status-200 body).
+    fetched_at``. Status-200 payloads are compared by their SHA-256 digests.
     """
-    ok_body = F.when((F.col("status") == 200) & F.col("body").isNotNull(), F.col("body"))
+    ok_body = F.when((F.col("status") == 200) & F.col("body").isNotNull(), F.sha2("body", 256))
     agg = responses.groupBy("source_table", "uri").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.countDistinct("harvest_key").alias("runs"),

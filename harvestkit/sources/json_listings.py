@@ -37,12 +37,12 @@ def parse_book_pages(pages: DataFrame) -> DataFrame:
     """One row per book page with its page number, parse result and reject reason."""
     j = F.from_json("body", _PAGE_SCHEMA)
     return (pages
-            .withColumn("page_no", query_param(F.col("uri"), "page").cast("int"))
+            .withColumn("page_no", query_param(F.col("uri"), "page").try_cast("int"))
             .withColumn("j", j)
-            .withColumn("reason", _reason(
+            .withColumn("reason", F.coalesce(_reason(
                 F.col("status"),
                 F.col("j").isNotNull() & F.col("j._corrupt_record").isNull(),
-                F.col("j.results").isNotNull())))
+                F.col("j.results").isNotNull()), F.when(F.col("page_no").isNull(), "no page number"))))
 
 
 def scan_book_pages(pages: DataFrame, caps: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -113,12 +113,12 @@ def scan_library_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     seq, uri, page_id, fetched_at``. A URI listed twice gives two rows.
     """
     parsed = (pages.select("page_id", "harvest_key", "uri", "status", "body", "fetched_at")
-              .withColumn("offset", query_param(F.col("uri"), "start").cast("int"))
+              .withColumn("offset", query_param(F.col("uri"), "start").try_cast("int"))
               .withColumn("j", F.from_json("body", _LISTING_SCHEMA))
-              .withColumn("reason", _reason(
+              .withColumn("reason", F.coalesce(_reason(
                   F.col("status"),
                   F.col("j").isNotNull() & F.col("j._corrupt_record").isNull(),
-                  F.col("j.results").isNotNull())))
+                  F.col("j.results").isNotNull()), F.when(F.col("offset").isNull(), "no offset"))))
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         "harvest_key", "page_id", "uri", "reason")
     good = newest_per(parsed.where(F.col("reason").isNull()),

@@ -101,14 +101,16 @@ def _usable(row) -> bool:
 
 def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     """Follow one run's token chain over its page metadata."""
-    pdf = pdf.sort_values(["fetched_at", "page_id"], ascending=[False, False])
+    usable = (pdf["status"] == 200) & pdf["ok"].fillna(False).astype(bool)
+    pdf = (pdf.assign(_usable=usable).sort_values(["_usable", "fetched_at", "page_id"], ascending=False)
+           .drop(columns="_usable"))
     by_token = {}
     starts = []
     for row in pdf.itertuples(index=False):
         if row.token_in is None or (isinstance(row.token_in, float) and pd.isna(row.token_in)):
             starts.append(row)
         else:
-            by_token.setdefault(row.token_in, row)   # newest copy of a token wins
+            by_token.setdefault(row.token_in, row)   # a usable copy wins over a failed one, then the newest
     chain = []
     complete = False
     broken_at = None
@@ -175,7 +177,7 @@ def token_chains(meta: DataFrame, small_chain_pages: int = SMALL_CHAIN_PAGES) ->
 
 
 def _resolve(meta: DataFrame) -> DataFrame:
-    """The page each (run, verb, token) leads to: its newest copy (ties: larger page id).
+    """The page each (run, verb, token) leads to: its newest usable copy, or else its newest (ties: larger page id).
 
     The newest page without a token starts the chain. One aggregation with
     partial aggregation, so a token fetched many times stays cheap.
@@ -184,7 +186,7 @@ def _resolve(meta: DataFrame) -> DataFrame:
     return (meta.groupBy("harvest_key", "verb", "token_in")
             .agg(F.max_by(F.struct("page_id", usable.alias("usable"), "token_out",
                                    F.coalesce(F.col("n_items"), F.lit(0)).cast("long").alias("n_items")),
-                          F.struct("fetched_at", "page_id")).alias("r"))
+                          F.struct(usable.alias("usable"), "fetched_at", "page_id")).alias("r"))
             .select("harvest_key", "verb", "token_in", "r.*"))
 
 

@@ -34,9 +34,9 @@ def page(records, token=None, size=None):
     return f'<?xml version="1.0"?><OAI-PMH {NS}><ListRecords>{"".join(records)}{tok}</ListRecords></OAI-PMH>'
 
 
-R1 = record("oai:x:10/3", "2020-02-14T03:06:36Z", [
-    ('mdschema="dc" element="creator"', "Doe, Sam"),
-    ('schema="dc" element="identifier" qualifier="uri"', "http://handle.example/10/3"),
+R1 = record("oai:x:77/812", "2023-09-05T11:42:07Z", [
+    ('mdschema="dc" element="creator"', "Quill, Ada"),
+    ('schema="dc" element="identifier" qualifier="uri"', "http://handle.example/77/812"),
     ('mdschema="dc" element="format" qualifier="mimetype"', "application/pdf"),
     ('mdschema="dc" element="date" qualifier="accessioned"', "2020"),
     ('mdschema="dc" element="description"', "a <b>bold</b>\n line"),
@@ -85,8 +85,8 @@ def test_chain_positions_and_breaks(spark):
     s = chains[("s", "ListRecords")]
     assert (s.pages, s.complete, s.broken_at) == (1, False, 1)
     recs = sorted((r.harvest_key, r.position, r.identifier, r.deleted) for r in oai_records(scanned).collect())
-    assert recs == [("r", 0, "oai:x:10/3", False), ("r", 1, "oai:x:10/5", True),
-                    ("r", 2, "oai:x:10/4", False), ("s", 0, "oai:x:10/3", False)]
+    assert recs == [("r", 0, "oai:x:77/812", False), ("r", 1, "oai:x:10/5", True),
+                    ("r", 2, "oai:x:10/4", False), ("s", 0, "oai:x:77/812", False)]
 
 
 def test_rules_and_papers(spark):
@@ -94,13 +94,13 @@ def test_rules_and_papers(spark):
     recs = oai_records(scan_oai(_pages(spark, rows))).where(~F.col("deleted"))
     q = recs.withColumn("elements", transform_elements(F.col("nodes"), qualified_rule))
     got = {r.identifier: [(e.name, e.value) for e in r.elements] for r in q.collect()}
-    assert ("dc:date:accessioned", "2020") in got["oai:x:10/3"]
-    assert ("dc:creator", "Doe, Sam") in got["oai:x:10/3"]
-    assert not any(n == "dc:subject" for n, _ in got["oai:x:10/3"])
+    assert ("dc:date:accessioned", "2020") in got["oai:x:77/812"]
+    assert ("dc:creator", "Quill, Ada") in got["oai:x:77/812"]
+    assert not any(n == "dc:subject" for n, _ in got["oai:x:77/812"])
     papers = {r.identifier: r for r in normalize_papers(q, "repo").collect()}
-    p = papers["oai:x:10/3"]
+    p = papers["oai:x:77/812"]
     assert p.sink_id == "repo-http___handle_example_10_3" and p.media_type == "application/pdf"
-    assert p.source_uri == "http://handle.example/10/3" and p.valid
+    assert p.source_uri == "http://handle.example/77/812" and p.valid
     assert ("service", "Scholarship") in [(e.name, e.value) for e in p.elements]
     assert not papers["oai:x:10/4"].valid
     t = recs.withColumn("elements", transform_elements(F.col("nodes"), tag_rule)).collect()
@@ -242,3 +242,11 @@ def test_chain_walk_matches_brute_force_on_tables(spark, data_root):
                 .select("harvest_key", "verb", "page_id", "token_in", "token_out", "fetched_at", "status",
                         "ok", "n_items"))
         _chains_agree(spark, meta)
+
+
+def test_white_space_around_element_text_is_trimmed(spark):
+    from harvestkit.operators.repository import lower_element_rule, transform_elements
+    nodes = spark.sql("select array(named_struct('name', 'dim:field', 'attrs', map('element', 'Title'), "
+                      "'text', '\\n\\t A title \\r\\n')) as nodes")
+    row = nodes.select(transform_elements(nodes["nodes"], lower_element_rule).alias("e")).first()
+    assert [(e["name"], e["value"]) for e in row["e"]] == [("title", "A title")]
