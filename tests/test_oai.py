@@ -34,7 +34,7 @@ def page(records, token=None, size=None):
     return f'<?xml version="1.0"?><OAI-PMH {NS}><ListRecords>{"".join(records)}{tok}</ListRecords></OAI-PMH>'
 
 
-R1 = record("oai:x:77/812", "2023-09-05T11:42:07Z", [
+R1 = record("oai:x:77/812", "2020-01-27T11:42:07Z", [
     ('mdschema="dc" element="creator"', "Quill, Ada"),
     ('schema="dc" element="identifier" qualifier="uri"', "http://handle.example/77/812"),
     ('mdschema="dc" element="format" qualifier="mimetype"', "application/pdf"),
@@ -99,7 +99,7 @@ def test_rules_and_papers(spark):
     assert not any(n == "dc:subject" for n, _ in got["oai:x:77/812"])
     papers = {r.identifier: r for r in normalize_papers(q, "repo").collect()}
     p = papers["oai:x:77/812"]
-    assert p.sink_id == "repo-http___handle_example_10_3" and p.media_type == "application/pdf"
+    assert p.sink_id == "repo-http___handle_example_77_812" and p.media_type == "application/pdf"
     assert p.source_uri == "http://handle.example/77/812" and p.valid
     assert ("service", "Scholarship") in [(e.name, e.value) for e in p.elements]
     assert not papers["oai:x:10/4"].valid
