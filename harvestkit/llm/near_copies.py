@@ -159,14 +159,17 @@ def _across(sets: DataFrame, rare: DataFrame, joined: DataFrame) -> DataFrame:
 
     def unite(table: pa.Table) -> pa.Table:
         union = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64))
-        return pa.table({"other": table["component"][:1], "other_part": table["part"][:1], "union": pa.array([union.tobytes()], pa.binary())})
-    unions = members.groupBy("component", "part").applyInArrow(unite, "other long, other_part long, union binary")
+        return pa.table({"other": table["component"][:1], "other_part": table["part"][:1], "union": pa.array([union.tobytes()], pa.binary()),
+                         "least": pa.array([min(table["n_shingles"].to_pylist())], pa.int64())})
+    unions = members.groupBy("component", "part").applyInArrow(unite, "other long, other_part long, union binary, least long")
 
     @F.arrow_udf("long")
     def common(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array(_overlaps(a, b))
+    # no member has more in common with the document than their union, or fewer shingles than the smallest member
     opened = (asked.join(_side(sets, "a"), F.col("doc_id") == F.col("a")).join(unions, ["other", "other_part"])
-              .where(100 * common("a_set", "union") >= PERCENT * F.col("a_size")).select("a", "other", "other_part"))
+              .where((100 + PERCENT) * common("a_set", "union") >= PERCENT * (F.col("a_size") + F.col("least")))
+              .select("a", "other", "other_part"))
     pairs = (opened.join(placed, (F.col("other") == F.col("component")) & (F.col("other_part") == F.col("part")))
              .select("a", F.col("doc_id").alias("b"))
              .join(_side(sets, "a"), "a").join(_side(sets, "b"), "b"))
