@@ -24,24 +24,25 @@ def string_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def flattened_strings(v: Column, path: str, depth: int = 4) -> Column:
+def flattened_strings(v: Column, path: str) -> Column:
     """Values at ``path`` as ``array<string>``.
 
     A scalar gives one entry, an array one entry per item with nested arrays
-    flattened up to ``depth`` levels (anything nested deeper, and objects, as
-    JSON text), JSON null a null entry, absence an empty array.
+    flattened at any depth (objects as JSON text), JSON null a null entry,
+    absence an empty array.
     """
-    arr = F.try_variant_get(v, path, "array<variant>")
-    flat = arr
-    for _ in range(depth):
-        flat = F.flatten(F.transform(
-            flat,
-            lambda e: F.coalesce(F.try_variant_get(e, "$", "array<variant>"), F.array(e))))
-    # an entry still nested deeper than ``depth`` (or an object) is kept as its JSON text
-    as_text = F.transform(flat, lambda e: F.when(
-        F.schema_of_variant(e).startswith("ARRAY") | F.schema_of_variant(e).startswith("OBJECT"),
-        F.to_json(e)).otherwise(F.try_variant_get(e, "$", "string")))
-    present = F.try_variant_get(v, path, "variant").isNotNull()
+    arr, whole = F.try_variant_get(v, path, "array<variant>"), F.try_variant_get(v, path, "variant")
+
+    def flatten_once(items: Column) -> Column:
+        return F.flatten(F.transform(
+            items, lambda e: F.coalesce(F.try_variant_get(e, "$", "array<variant>"), F.array(e))))
+
+    # arrays are nested no deeper than there are brackets in their text
+    nested = F.exists(arr, lambda e: F.schema_of_variant(e).startswith("ARRAY"))
+    steps = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(whole), F.lit(r"\[")) - 1)
+    flat = F.when(nested, F.aggregate(steps, arr, lambda items, _: flatten_once(items))).otherwise(arr)
+    as_text = F.transform(flat, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.to_json(e))
+                          .otherwise(F.try_variant_get(e, "$", "string")))
     return (F.when(arr.isNotNull(), as_text)
-            .when(present, F.array(string_at(v, path)))
+            .when(whole.isNotNull(), F.array(string_at(v, path)))
             .otherwise(F.array().cast("array<string>")))

@@ -151,6 +151,34 @@ def parse_oai_page(body: str) -> dict:
     return out
 
 
+def manifest_links(body: str | None) -> list[str] | None:
+    """Text of every ``link`` element of a manifest, or None if it isn't well-formed."""
+    links: list[str] = []
+    inside = False
+
+    def start(name, attrs):
+        nonlocal inside
+        if local(name) == "link":
+            inside = True
+            links.append("")
+
+    def end(name):
+        nonlocal inside
+        inside = inside and local(name) != "link"
+
+    def chars(data):
+        if inside:
+            links[-1] += data
+
+    p = _parser()
+    p.StartElementHandler, p.EndElementHandler, p.CharacterDataHandler = start, end, chars
+    try:
+        p.Parse(body or "", True)
+    except (expat.ExpatError, _Refused, ValueError):
+        return None
+    return links
+
+
 # Paths read from a newspaper page document: output key -> (parent, element).
 # A parent of None matches the element anywhere.
 PAGE_PATHS = {

@@ -225,6 +225,16 @@ def failures_by_service(attempts: DataFrame, settings: DataFrame) -> DataFrame:
         (F.col("failures") / F.col("attempts")).alias("rate"))
 
 
+def run_error_kinds(attempts: DataFrame) -> DataFrame:
+    """Failures per run and error kind (null is a kind of its own), with one of their messages."""
+    failed = dedupe_attempts(attempts).where(F.col("outcome").isin(*FAILED_OUTCOMES))
+    return failed.groupBy("harvest_key", "err_kind").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_if(F.col("outcome") == "source_error").alias("source_failures"),
+        F.count_if(F.col("outcome") == "sink_error").alias("sink_failures"),
+        F.min("err_message").alias("sample_message"))
+
+
 def error_reports(attempts: DataFrame) -> DataFrame:
     """One text report per failed attempt, with the HTTP exchange when there is one."""
     att = dedupe_attempts(attempts).where(F.col("outcome").isin(*FAILED_OUTCOMES))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestkit.operators.sinks import CATALOG_COLUMNS
+
 
 def element_value_profile(catalog: DataFrame) -> DataFrame:
     """Per (service_key, element name): entities carrying it, distinct values, occurrences."""
@@ -52,6 +54,24 @@ def catalog_changes(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select("sink_id", change.alias("change"))
 
 
+def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entities added, replaced, untouched and removed per service between two catalogue snapshots.
+
+    Entities are the same if all their columns are, elements and images as
+    sets. Only digests of them are shuffled.
+    """
+    def digests(table: DataFrame, key: str, content: str) -> DataFrame:
+        plain = [c for c in CATALOG_COLUMNS if c not in ("elements", "images", "updated_at")]
+        row = F.struct(*plain, F.unix_micros("updated_at").alias("updated_at"),
+                       _as_set(F.col("elements")).alias("elements"), _as_set(F.col("images")).alias("images"))
+        return table.select("sink_id", F.col("service_key").alias(key), F.sha2(F.to_json(row), 256).alias(content))
+
+    both = digests(after, "key", "now").join(digests(before, "old_key", "was"), "sink_id", "full")
+    return both.groupBy(F.coalesce("key", "old_key").alias("service_key")).agg(
+        F.count_if(F.col("was").isNull()).alias("added"), F.count_if(F.col("now") != F.col("was")).alias("replaced"),
+        F.count_if(F.col("now") == F.col("was")).alias("untouched"), F.count_if(F.col("now").isNull()).alias("removed"))
+
+
 def stale_catalog_entries(catalog: DataFrame, seen: DataFrame, service: str) -> DataFrame:
     """Catalogue entities of ``service`` whose sink_id is not in ``seen``. Nothing is deleted."""
     return (catalog.where(F.col("service_key") == service)

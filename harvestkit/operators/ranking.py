@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Upper bound on the value ranges of one group.
-MAX_BUCKETS = 1 << 20
-
-
 def _bucketed(df: DataFrame, group: str, lead: str, rows_per_bucket: int) -> DataFrame:
     span = df.groupBy(group).agg(F.min(lead).alias("_lo"), F.max(lead).alias("_hi"),
                                  F.count(F.lit(1)).alias("_cnt"))
     lo = F.col("_lo").cast("double")
     width = F.col("_hi").cast("double") - lo + F.lit(1.0)
-    nb = F.least(F.greatest(F.ceil(F.col("_cnt") / F.lit(float(rows_per_bucket))), F.lit(1)),
-                 F.lit(MAX_BUCKETS))
+    nb = F.greatest(F.ceil(F.col("_cnt") / F.lit(float(rows_per_bucket))), F.lit(1))
     b = F.floor((F.col(lead).cast("double") - lo) / width * nb)
     return (df.join(span, group, "left")
-            .withColumn("_b", F.least(F.greatest(b, F.lit(0)), nb - 1).cast("int"))
+            .withColumn("_b", F.least(F.greatest(b, F.lit(0)), nb - 1).cast("long"))
             .drop("_lo", "_hi", "_cnt"))
 
 

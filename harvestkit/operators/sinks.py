@@ -180,10 +180,5 @@ def deliver_entities(documents: DataFrame, endpoint: str, parallelism: int,
         "closes_run", F.coalesce(F.col("http_status").isin(*CLOSING_STATUSES), F.lit(False)))
 
 
-def sink_documents_as_json_lines(documents: DataFrame, path: str) -> None:
-    """Write documents as text, one JSON document per line."""
-    documents.select("json").write.mode("errorifexists").text(path)
-
-
 __all__ = ["upsert_entities", "latest_per_sink_id", "sink_documents", "write_snapshot",
            "append_ledger", "status_documents", "deliver_entities"]

@@ -33,6 +33,11 @@ def element_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiles.element_value_profile(_catalog(spark, root))
 
 
+def catalog_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed per service from the older catalogue snapshot to the current one."""
+    return profiles.snapshot_diff(read_table(spark, root, "catalog_before"), _catalog(spark, root))
+
+
 def export_sink_documents(spark: SparkSession, root: str) -> DataFrame:
     """The sink's JSON document of every catalogue entity."""
     return sink_documents(_catalog(spark, root))

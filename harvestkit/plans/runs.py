@@ -67,6 +67,11 @@ def recent_messages(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return acc.recent_messages(_t(spark, root, "attempts"), _t(spark, root, "run_log"), k)
 
 
+def run_error_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of each run by error kind, with a sample message."""
+    return acc.run_error_kinds(_t(spark, root, "attempts"))
+
+
 def export_error_report(spark: SparkSession, root: str) -> DataFrame:
     """One text report per failed attempt."""
     return acc.error_reports(_t(spark, root, "attempts"))

@@ -26,7 +26,7 @@ from harvestkit.sources.fetch import fetch_details as _fetch
 from harvestkit.sources.json_listings import is_dataset_index, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
 from harvestkit.sources.manifests import scan_link_manifest as _scan_manifest
-from harvestkit.sources.oai import chain_report, oai_records, oai_sets, scan_oai
+from harvestkit.sources.oai import chain_pages, chain_report, oai_records, oai_sets, scan_oai
 
 ENTITY_COLS = ["sink_id", "source_id", "source_uri", "parent_sink_id", "container_sink_id",
                "container_name", "variant", "media_type", "full_text", "elements", "images"]
@@ -219,6 +219,11 @@ def oai_token_chain(spark: SparkSession, root: str) -> DataFrame:
     return chain_report(_scanned(spark, root))
 
 
+def oai_chain_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of each run's token chains with their position and item offset."""
+    return chain_pages(_scanned(spark, root))
+
+
 def elements_from_xml(spark: SparkSession, root: str) -> DataFrame:
     """Set description nodes as elements named by their tag."""
     s = oai_sets(_scanned(spark, root))

@@ -1,24 +1,29 @@
 """Newspaper link manifests: ``<xml><info/><link>URL</link>...<info/></xml>``.
 
-Links are pulled out with a regular expression on the JVM side. A manifest
-that does not end with ``</xml>`` was cut short; its run fails as a whole and
-contributes no links, because a partial listing cannot be counted.
+A manifest that does not end with ``</xml>`` was cut short, and one that is not
+well-formed can't be read; its run fails as a whole and contributes no links,
+because a partial listing cannot be counted.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A <link> element (attributes allowed) and its text.
-LINK_PATTERN = r"(?s)<link(?:\s[^>]*)?>(.*?)</link>"
+from harvestkit.functions.xml import manifest_links
+from harvestkit.session import ship_package
 
 
-def xml_unescape(c: Column) -> Column:
-    """Decode the five predefined XML entities (``&amp;`` last)."""
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+def with_links(manifests: DataFrame) -> DataFrame:
+    """Add ``links``, the texts of a manifest's links; null if it failed, was cut short or is malformed."""
+    ship_package(manifests.sparkSession)
+
+    @F.arrow_udf("array<string>")
+    def read(bodies: pa.Array) -> pa.Array:
+        return pa.array([manifest_links(b) if b else None for b in bodies.to_pylist()], pa.list_(pa.string()))
+    usable = (F.col("status") == 200) & is_finished(F.col("body"))
+    return manifests.withColumn("links", read(F.when(usable, F.col("body"))))
 
 
 def is_finished(body: Column) -> Column:
@@ -26,27 +31,20 @@ def is_finished(body: Column) -> Column:
 
 
 def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links of finished manifests and the runs with an unfinished one.
+    """Links of finished manifests and the runs with an unusable one.
 
     Returns ``(links, fatal)``: ``links`` has one row per ``<link>`` of every
     finished manifest (``harvest_key, manifest_id, link, seq, fetched_at``,
     ``seq`` a 64-bit hash of the link); ``fatal`` has one ``harvest_key,
-    reason`` row per run with an unfinished (or failed) manifest. A harvest
-    drops the links of fatal runs (:func:`links_of_sound_runs`).
+    reason`` row per run with an unfinished, malformed or failed manifest. A
+    harvest drops the links of fatal runs (:func:`links_of_sound_runs`).
     """
-    m = manifests.select("manifest_id", "harvest_key", "status", "body", "fetched_at")
-    usable = (F.col("status") == 200) & is_finished(F.col("body"))
-    fatal = (m.where(~usable)
-             .select("harvest_key", F.when(F.col("status") != 200,
-                                           F.concat(F.lit("http "), F.col("status").cast("string")))
-                     .otherwise(F.lit("unfinished manifest")).alias("reason"))
-             .dropDuplicates(["harvest_key"]))
-    links = (m.where(usable)
-             .select("harvest_key", "manifest_id", "fetched_at",
-                     F.explode(F.regexp_extract_all("body", F.lit(LINK_PATTERN), 1)).alias("raw"))
-             .withColumn("link", xml_unescape(F.col("raw")))
-             .withColumn("seq", F.xxhash64("link"))
-             .select("harvest_key", "manifest_id", "link", "seq", "fetched_at"))
+    m = with_links(manifests.select("manifest_id", "harvest_key", "status", "body", "fetched_at"))
+    reason = (F.when(F.col("status") != 200, F.concat(F.lit("http "), F.col("status").cast("string")))
+              .when(is_finished(F.col("body")), F.lit("malformed manifest")).otherwise(F.lit("unfinished manifest")))
+    fatal = m.where(F.col("links").isNull()).select("harvest_key", reason.alias("reason")).dropDuplicates(["harvest_key"])
+    links = (m.select("harvest_key", "manifest_id", "fetched_at", F.explode("links").alias("link"))
+             .select("harvest_key", "manifest_id", "link", F.xxhash64("link").alias("seq"), "fetched_at"))
     return links, fatal
 
 

@@ -2,15 +2,13 @@
 
 Each page is parsed once, in Arrow batches (``mapInArrow``), into a page row
 holding its token, counts and items. The token chain of each run is rebuilt
-from page metadata alone (a few small columns per page, no bodies): a chain of
-bounded length is followed in one grouped task, a longer one by pointer
+from page metadata alone (a few small columns per page, no bodies) by pointer
 doubling over joins. The parsed items are then joined to their chain position
 and exploded in parallel.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,87 +93,6 @@ CHAIN = T.StructType([
 ])
 
 
-def _usable(row) -> bool:
-    return row.status == 200 and bool(row.ok)
-
-
-def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow one run's token chain over its page metadata."""
-    usable = (pdf["status"] == 200) & pdf["ok"].fillna(False).astype(bool)
-    pdf = (pdf.assign(_usable=usable).sort_values(["_usable", "fetched_at", "page_id"], ascending=False)
-           .drop(columns="_usable"))
-    by_token = {}
-    starts = []
-    for row in pdf.itertuples(index=False):
-        if row.token_in is None or (isinstance(row.token_in, float) and pd.isna(row.token_in)):
-            starts.append(row)
-        else:
-            by_token.setdefault(row.token_in, row)   # a usable copy wins over a failed one, then the newest
-    chain = []
-    complete = False
-    broken_at = None
-    seen = set()
-    cur = starts[0] if starts else None
-    if cur is None:
-        broken_at = 0
-    elif not _usable(cur):
-        broken_at = 0
-        cur = None
-    offset = 0
-    while cur is not None:
-        seen.add(cur.page_id)
-        chain.append((cur.page_id, len(chain) + 1, offset))
-        offset += int(cur.n_items or 0)
-        tok = cur.token_out
-        if tok is None or (isinstance(tok, float) and pd.isna(tok)) or tok == "":
-            complete = True
-            break
-        nxt = by_token.get(tok)
-        if nxt is None or nxt.page_id in seen or not _usable(nxt):
-            broken_at = len(chain)
-            break
-        cur = nxt
-    key, verb = pdf["harvest_key"].iloc[0], pdf["verb"].iloc[0]
-    in_chain = {pid: (pos, off) for pid, pos, off in chain}
-    rows = []
-    for pid in pdf["page_id"]:
-        pos, off = in_chain.get(pid, (None, None))
-        rows.append((key, verb, pid, pos, off))
-    out = pd.DataFrame(rows, columns=["harvest_key", "verb", "page_id", "chain_pos", "item_offset"])
-    out["pages"] = len(chain)
-    out["complete"] = complete
-    out["broken_at"] = broken_at
-    out["unreached"] = len(pdf) - len(chain)
-    return out.astype({"chain_pos": "Int64", "item_offset": "Int64", "broken_at": "Int64"})
-
-
-
-# A (run, verb) with at most this many pages is walked in one task (its page
-# metadata is a few MB at most); longer chains are walked by pointer doubling.
-SMALL_CHAIN_PAGES = 50_000
-
-
-def token_chains(meta: DataFrame, small_chain_pages: int = SMALL_CHAIN_PAGES) -> DataFrame:
-    """Chain position and item offset of every page of each (run, verb); see :data:`CHAIN`.
-
-    ``meta`` has ``harvest_key, verb, page_id, token_in, token_out,
-    fetched_at, status, ok, n_items``. Chains of at most ``small_chain_pages``
-    pages are followed page by page inside one grouped task each (bounded
-    memory); longer ones by :func:`_doubling_chains`, which never holds a
-    run in one task. Both give the same result.
-    """
-    ship_package(meta.sparkSession)
-    sizes = meta.groupBy("harvest_key", "verb").agg(F.count(F.lit(1)).alias("_pages"))
-    largest = sizes.agg(F.max("_pages")).first()[0] or 0
-    if largest <= small_chain_pages:
-        return meta.groupBy("harvest_key", "verb").applyInPandas(_walk, CHAIN)
-    tagged = meta.join(sizes, ["harvest_key", "verb"])
-    small = tagged.where(F.col("_pages") <= small_chain_pages).drop("_pages")
-    large = tagged.where(F.col("_pages") > small_chain_pages).drop("_pages")
-    return (small.groupBy("harvest_key", "verb").applyInPandas(_walk, CHAIN)
-            .unionByName(_doubling_chains(large)))
-
-
 def _resolve(meta: DataFrame) -> DataFrame:
     """The page each (run, verb, token) leads to: its newest usable copy, or else its newest (ties: larger page id).
 
@@ -210,9 +127,12 @@ def _links(resolved: DataFrame) -> DataFrame:
                     F.when(step == "next", F.col("q_page")).alias("to"))
 
 
-def _doubling_chains(meta: DataFrame) -> DataFrame:
+def token_chains(meta: DataFrame) -> DataFrame:
     """Chain position and item offset of every page of each (run, verb); see :data:`CHAIN`.
 
+    ``meta`` has ``harvest_key, verb, page_id, token_in, token_out,
+    fetched_at, status, ok, n_items``.
+
     A chain is a linked list (page -> page named by its token), so it is
     walked by pointer doubling rather than page by page in one task. Level k
     holds, for every usable page, an edge to itself and an edge to the page
@@ -344,3 +264,10 @@ def chain_report(scanned: DataFrame) -> DataFrame:
     """One row per (run, verb): chain length, completeness, break point, unreached pages."""
     return scanned.select("harvest_key", "verb", "pages", "complete", "broken_at",
                           "unreached").dropDuplicates(["harvest_key", "verb"])
+
+
+def chain_pages(scanned: DataFrame) -> DataFrame:
+    """Each page of the chains with its position (from 1), its items and the items before it."""
+    return scanned.where(F.col("chain_pos").isNotNull()).select(
+        "harvest_key", "verb", F.col("chain_pos").alias("position"), "page_id",
+        F.col("n_items").cast("long").alias("items"), "item_offset")

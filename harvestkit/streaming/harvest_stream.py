@@ -8,6 +8,7 @@ rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def _read_stream(spark: SparkSession, schema, path: str, files_per_batch: int |
     return reader.parquet(path)
 
 
+def _default_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A folder for this application's run of ``job`` over ``root``; name one yourself to resume later."""
+    return os.path.join(checkpoint_dir(spark), job, hashlib.sha256(os.path.normpath(root).encode()).hexdigest()[:16])
+
+
 def _batch_dir(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch={batch_id:012d}")
 
@@ -102,8 +108,7 @@ def stream_harvest(spark: SparkSession, root: str, out_dir: str | None = None,
     Returns the resulting catalogue (one row per sink_id).
     """
     from harvestkit.sources.landed import read_table, table_path
-    out = out_dir or os.path.join(checkpoint_dir(spark), "stream-harvest",
-                                  os.path.basename(os.path.normpath(root)))
+    out = out_dir or _default_dir(spark, "stream-harvest", root)
     q = start_stream_harvest(spark, table_path(root, "library_docs"), out,
                              files_per_batch=files_per_batch)
     q.awaitTermination()
@@ -167,8 +172,7 @@ def latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_harvest_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the live status stream to the end of the landed tables and return the final status."""
     from harvestkit.sources.landed import table_path
-    out = out_dir or os.path.join(checkpoint_dir(spark), "stream-status",
-                                  os.path.basename(os.path.normpath(root)))
+    out = out_dir or _default_dir(spark, "stream-status", root)
     q = start_status_stream(spark, table_path(root, "attempts"), table_path(root, "run_log"), out)
     q.awaitTermination()
     return latest_status(spark, out).select("harvest_key", "num_succeeded", "num_failed", "lifecycle")

@@ -58,6 +58,16 @@ def test_normalize_cleans_values_and_appends_volume(spark):
     assert row.images == []
 
 
+def test_arrays_nested_ten_deep_are_flattened(spark):
+    deep = "deep"
+    for _ in range(10):
+        deep = [deep, "["]
+    recs = spark.createDataFrame([(1, "r1", json.dumps({"id": 1, "author": deep}), 1)],
+                                 "seq long, harvest_key string, record string, record_id long")
+    row = normalize_books(recs).collect()[0]
+    assert {e.value for e in row.elements if e.name == "author"} == {"deep", "["}
+
+
 def test_title_without_volume_key_and_null_title(spark):
     recs = spark.createDataFrame([
         (1, "r", json.dumps({"id": 1, "title": "T"}), 1),

@@ -35,6 +35,13 @@ def test_manifest_links_and_unfinished_runs(spark):
     assert [r.harvest_key for r in fatal.collect()] == ["r2"]
 
 
+def test_manifest_links_are_read_as_xml():
+    from harvestkit.functions.xml import manifest_links
+    body = ("<xml><!-- <link>no</link> --><link>a&#38;b</link><link><![CDATA[c&d]]></link><link /><link>z</link></xml>")
+    assert manifest_links(body) == ["a&b", "c&d", "", "z"]
+    assert manifest_links("<xml><link>a</xml>") is None
+
+
 def _page(pid, title="Page 4", html="<p>x</p>", extra=""):
     return ('<?xml version="1.0"?><PageResponse><PublicationMetadata><PublicationTitle>Chicago Packer'
             '</PublicationTitle></PublicationMetadata><DocumentMetadata><DocumentDate>9 January 1937'

@@ -10,7 +10,7 @@ from harvestkit.functions.xml import parse_oai_page
 from harvestkit.operators.repository import (
     filter_datestamp_range, normalize_oai_sets, normalize_papers, qualified_rule, tag_rule,
     transform_elements, union_sets_and_records)
-from harvestkit.sources.oai import chain_report, oai_records, oai_sets, scan_oai
+from harvestkit.sources.oai import chain_pages, chain_report, oai_records, oai_sets, scan_oai
 
 NS = 'xmlns="http://www.openarchives.org/OAI/2.0/"'
 DIM = 'xmlns:dim="http://www.dspace.org/xmlns/dspace/dim"'
@@ -84,6 +84,8 @@ def test_chain_positions_and_breaks(spark):
             chains[("r", "ListRecords")].unreached) == (2, True, 1)
     s = chains[("s", "ListRecords")]
     assert (s.pages, s.complete, s.broken_at) == (1, False, 1)
+    assert sorted(map(tuple, chain_pages(scanned).collect())) == [
+        ("r", "ListRecords", 1, 1, 2, 0), ("r", "ListRecords", 2, 2, 1, 2), ("s", "ListRecords", 1, 4, 1, 0)]
     recs = sorted((r.harvest_key, r.position, r.identifier, r.deleted) for r in oai_records(scanned).collect())
     assert recs == [("r", 0, "oai:x:77/812", False), ("r", 1, "oai:x:10/5", True),
                     ("r", 2, "oai:x:10/4", False), ("s", 0, "oai:x:77/812", False)]
@@ -181,18 +183,16 @@ def _walk_brute_force(rows):
 def _chains_agree(spark, df):
     from harvestkit.sources.oai import token_chains
     want = _walk_brute_force([r.asDict() for r in df.collect()])
-    for small_chain_pages in (0, 10**9):      # all by pointer doubling, all walked per group
-        got = {r.page_id: tuple(r) for r in token_chains(df, small_chain_pages).collect()}
-        assert got == want
+    assert {r.page_id: tuple(r) for r in token_chains(df).collect()} == want
 
 
-def test_chain_walk_mixes_both_ways(spark):
+def test_chain_walk_over_long_and_short_chains(spark):
     from harvestkit.sources.oai import token_chains
     rows = [("big", "ListRecords", i, None if i == 0 else f"t{i}", f"t{i + 1}" if i < 5 else "",
              T0, 200, True, 2) for i in range(6)]
     rows += [("small", "ListSets", 100, None, "", T0, 200, True, 3)]
     df = spark.createDataFrame(rows, META)
-    got = {r.page_id: (r.chain_pos, r.item_offset, r.pages, r.complete) for r in token_chains(df, 3).collect()}
+    got = {r.page_id: (r.chain_pos, r.item_offset, r.pages, r.complete) for r in token_chains(df).collect()}
     assert got[5] == (6, 10, 6, True) and got[100] == (1, 0, 1, True)
 
 
