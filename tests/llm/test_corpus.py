@@ -56,6 +56,29 @@ def test_near_copies(docs):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_near_copies_close_to_the_limit(spark):
+    import random
+    rng, texts = random.Random(5), []
+    for i in range(300):  # made up: copies of three texts with some words changed, so that only some of them link
+        words = [f"t{i % 3}w{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.randint(2, 7)):
+            words[k] = f"new{rng.randint(0, 50)}"
+        texts.append(words[:rng.randint(110, 150)])
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in texts]
+    near = {i: [j for j in range(300) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])] for i in range(300)}
+    label = {}
+    for i in range(300):
+        todo = [] if i in label else [i]
+        while todo:
+            at = todo.pop()
+            if at not in label:
+                label[at] = i
+                todo += near[at]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert len(set(label.values())) > 3
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(rows).collect()} == label
+
+
 def test_repeated_passages_are_cut(docs):
     words, first = [WORD.findall(t or "") for t in ODD], {}
     for i, w in enumerate(words):
