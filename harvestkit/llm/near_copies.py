@@ -7,11 +7,12 @@ Exact for all documents, in steps that each leave fewer of them:
    too few shingles occur elsewhere have none. A part of the shingles rules most
    of them out, all shingles of the others rule out the rest.
 3. Any partner shares one of a document's rarest shingles, so those bring
-   candidates together. Each is first compared with a leader of its shingle,
-   which already joins large sets of copies.
+   candidates together. Each is first compared with leaders of its shingle,
+   which already joins large sets of copies. One leader is the most typical
+   document: the one with the fewest words of its own is closest to all others.
 4. What has joined is cut into groups, and each group keeps the union of its
    members' shingles. A document is compared with the members of another group
-   only if its overlap with that union allows a link.
+   only if their sizes and its overlap with that union allow a link.
 """
 
 from __future__ import annotations
@@ -104,7 +105,9 @@ def _rarest(table: pa.Table, answers: pa.Table) -> pa.Table:
     """Sets that still may have partners, each with its rarest shingles that others hold too.
 
     A partner misses at most ``spare`` shingles, so it has one of the
-    ``spare + 1`` rarest.
+    ``spare + 1`` rarest. ``largest`` is the size up to which a set can be a
+    partner, as only the shingles that others hold can be common ones;
+    ``typical`` is how many sets hold a shingle of this one on average.
     """
     keys, sizes = _stored(table), table["n_shingles"].to_numpy()
     holders = totals_of(answers, 0)[number_distinct(keys)[1]]
@@ -114,8 +117,11 @@ def _rarest(table: pa.Table, answers: pa.Table) -> pa.Table:
         own = slice(ends[i] - sizes[i], ends[i])
         order = np.lexsort((keys[own], holders[own]))[:spare[i] + 1]
         rare.append(keys[own][order][holders[own][order] > 1].view(np.int64))
-    return table.select(["doc_id", "n_shingles", "shingles"]).filter(pa.array(possible)).append_column(
-        "rare", pa.array(rare, pa.list_(pa.int64())))
+    shared, held = (np.diff(np.append(0, np.cumsum(x)[ends - 1])) if len(x) else ends for x in (holders > 1, holders))
+    table = (table.select(["doc_id", "n_shingles", "shingles"])
+             .append_column("largest", pa.array((100 + PERCENT) * shared // PERCENT - sizes, pa.int64()))
+             .append_column("typical", pa.array(held / np.maximum(sizes, 1), pa.float64())))
+    return table.filter(pa.array(possible)).append_column("rare", pa.array(rare, pa.list_(pa.int64())))
 
 
 def _overlaps(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -139,19 +145,23 @@ def _side(sets: DataFrame, name: str) -> DataFrame:
 
 def _across(sets: DataFrame, rare: DataFrame, joined: DataFrame) -> DataFrame:
     """Links between documents that ``joined`` (node, component) doesn't hold together yet."""
-    placed = sets.select("doc_id", "n_shingles").join(joined, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    placed = sets.select("doc_id", "n_shingles", "largest").join(joined, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", "largest", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     placed = materialize_table(placed.join(sizes, "component").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("groups"))).drop("groups"), "placed")
 
-    # rare shingles that documents of different components hold
-    held = rare.join(placed, "doc_id")
-    mixed = (held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    held = materialize_table(held.join(mixed, "shingle").select("shingle", "doc_id", "component", "part"), "held")
-    groups = held.select("shingle", F.col("component").alias("other"), F.col("part").alias("other_part")).distinct()
-    asked = (held.join(groups, "shingle").where("component > other").select("doc_id", "other", "other_part").distinct())
+    # rare shingles that documents of different components hold, and those of their holders whose sizes fit any other's
+    held = rare.select("doc_id", "shingle").join(placed, "doc_id")
+    mixed = held.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("n_shingles").alias("smallest"), F.max("largest").alias("widest")).where("low < high")
+    held = materialize_table(held.join(mixed, "shingle").where("smallest <= largest and n_shingles <= widest").select(
+        "shingle", "doc_id", "component", "part", "n_shingles", "largest"), "held")
+    groups = held.groupBy("shingle", F.col("component").alias("other"), F.col("part").alias("other_part")).agg(
+        F.min("n_shingles").alias("from_size"), F.max("largest").alias("to_size"))
+    asked = (held.join(groups, "shingle").where("component > other and from_size <= largest and n_shingles <= to_size")
+             .select("doc_id", "other", "other_part").distinct())
     asked = materialize_table(asked, "asked")
 
     members = placed.join(asked.select(F.col("other").alias("component"), F.col("other_part").alias("part")).distinct(),
@@ -196,11 +206,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     blocks, n_blocks = in_blocks(materialize_table(likely, "speakers"))
     counts = corpus_counts(blocks, n_blocks, _count_stored)
     sets = materialize_table(with_counts(
-        blocks, counts, _rarest, "doc_id long, n_shingles long, shingles binary, rare array<long>"), "speakers")
-    rare = sets.select("doc_id", F.explode("rare").alias("shingle"))
-
-    leaders = rare.groupBy("shingle").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.pmod(F.xxhash64("shingle"), F.lit(LEADERS)))).alias("b"))
-    pairs = rare.join(leaders, "shingle").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+        blocks, counts, _rarest, "doc_id long, n_shingles long, shingles binary, largest long, typical double, rare array<long>"), "speakers")
+    rare = sets.select("doc_id", "typical", F.explode("rare").alias("shingle"))
+
+    leaders = rare.groupBy("shingle").agg(F.array(
+        F.max_by("doc_id", F.struct("typical", "doc_id")),
+        F.min_by("doc_id", F.xxhash64("doc_id", F.pmod(F.xxhash64("shingle"), F.lit(LEADERS))))).alias("leaders"))
+    pairs = (rare.join(leaders, "shingle").select(F.col("doc_id").alias("a"), F.explode("leaders").alias("b"))
+             .where("a <> b").distinct())
     links = materialize_table(_linked(pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")).select("a", "b"), "near")
     more = materialize_table(_across(sets, rare, components(links)), "near")
     joined = components(links.union(more))
