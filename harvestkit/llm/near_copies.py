@@ -147,8 +147,8 @@ def _across(sets: DataFrame, rare: DataFrame, joined: DataFrame) -> DataFrame:
     """Links between documents that ``joined`` (node, component) doesn't hold together yet."""
     placed = sets.select("doc_id", "n_shingles", "largest").join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", "largest", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-    placed = materialize_table(placed.join(sizes, "component").withColumn(
+    many = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
+    placed = materialize_table(placed.join(many, "component").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("groups"))).drop("groups"), "placed")
 
     # rare shingles that documents of different components hold, and those of their holders whose sizes fit any other's
@@ -157,11 +157,16 @@ def _across(sets: DataFrame, rare: DataFrame, joined: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.min("n_shingles").alias("smallest"), F.max("largest").alias("widest")).where("low < high")
     held = materialize_table(held.join(mixed, "shingle").where("smallest <= largest and n_shingles <= widest").select(
-        "shingle", "doc_id", "component", "part", "n_shingles", "largest"), "held")
-    groups = held.groupBy("shingle", F.col("component").alias("other"), F.col("part").alias("other_part")).agg(
-        F.min("n_shingles").alias("from_size"), F.max("largest").alias("to_size"))
-    asked = (held.join(groups, "shingle").where("component > other and from_size <= largest and n_shingles <= to_size")
-             .select("doc_id", "other", "other_part").distinct())
+        "shingle", "doc_id", "component", "n_shingles", "largest"), "held")
+
+    def sizes(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumnRenamed("component", "other").withColumnRenamed("part", "other_part").groupBy(*keys).agg(
+            F.min("n_shingles").alias("from_size"), F.max("largest").alias("to_size"))
+    fits = "from_size <= largest and n_shingles <= to_size"
+    # whole components first, and only then their groups
+    asked = (held.join(sizes(held, "shingle", "other"), "shingle").where(f"component > other and {fits}")
+             .select("doc_id", "n_shingles", "largest", "other").distinct())
+    asked = asked.join(sizes(placed, "other", "other_part"), "other").where(fits).select("doc_id", "other", "other_part")
     asked = materialize_table(asked, "asked")
 
     members = placed.join(asked.select(F.col("other").alias("component"), F.col("other_part").alias("part")).distinct(),
