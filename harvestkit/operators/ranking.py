@@ -1,12 +1,11 @@
 """Ranking and running totals within groups that may be very large.
 
 One run can hold a large share of all attempts, so a window partitioned by
-run alone would put that run in a single task. Instead rows are spread over
-value ranges of the leading order column (deterministic, from the group's
-min and max; a group gets one range per ``rows_per_bucket`` rows, so a
-bigger group is cut finer), counted per (group, bucket), and each row's rank
-is its bucket's offset plus its rank inside the bucket. Only the small
-per-bucket table is windowed by group.
+run alone would put that run in a single task. Instead rows are range
+partitioned by group and order, which Spark balances by row count whatever the
+values are. Rows are counted per (group, range), and each row's rank is its
+range's offset plus its rank inside the range. Only the small table of counts
+is windowed by group.
 """
 
 from __future__ import annotations
@@ -14,32 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestkit.session import materialize_table
 
-def _bucketed(df: DataFrame, group: str, lead: str, rows_per_bucket: int) -> DataFrame:
-    span = df.groupBy(group).agg(F.min(lead).alias("_lo"), F.max(lead).alias("_hi"),
-                                 F.count(F.lit(1)).alias("_cnt"))
-    lo = F.col("_lo").cast("double")
-    width = F.col("_hi").cast("double") - lo + F.lit(1.0)
-    nb = F.greatest(F.ceil(F.col("_cnt") / F.lit(float(rows_per_bucket))), F.lit(1))
-    b = F.floor((F.col(lead).cast("double") - lo) / width * nb)
-    return (df.join(span, group, "left")
-            .withColumn("_b", F.least(F.greatest(b, F.lit(0)), nb - 1).cast("long"))
-            .drop("_lo", "_hi", "_cnt"))
+
+def _ranged(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """``df`` with ``_b``, the number of each row's range of ``keys``.
+
+    Written once, so that every later read sees the same ranges.
+    """
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return materialize_table(ranged.withColumn("_b", F.spark_partition_id()), "ranged")
 
 
 def rank_in_groups(df: DataFrame, group: str, order: list[str], sums: dict[str, F.Column] | None = None,
-                   out: str = "n", rows_per_bucket: int = 250_000) -> DataFrame:
+                   out: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based rank of each row in ``group`` by ``order`` (ascending).
 
-    ``order[0]`` must be numeric and rows equal in it stay in one bucket.
+    ``partitions`` is the number of ranges, by default Spark's number of shuffle partitions.
     ``sums`` maps new column names to 0/1 (or numeric) expressions whose
     running total up to and including the row is added as well.
     """
     sums = sums or {}
-    lead = order[0]
-    tagged = _bucketed(df, group, lead, rows_per_bucket)
-    for name, expr in sums.items():
-        tagged = tagged.withColumn(f"_v_{name}", expr.cast("long"))
+    tagged = _ranged(df.select("*", *[e.cast("long").alias(f"_v_{name}") for name, e in sums.items()]),
+                     [group, *order], partitions)
     per_bucket = tagged.groupBy(group, "_b").agg(
         F.count(F.lit(1)).alias("_cnt"),
         *[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in sums])

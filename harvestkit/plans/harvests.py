@@ -137,8 +137,8 @@ def harvest_library(spark: SparkSession, root: str, key: str = "library") -> Har
     return _finish(ents.where("valid"), rejects)
 
 
-def harvest_datasets(spark: SparkSession, root: str, key: str = "datasets") -> HarvestResult:
-    """Index -> newest 200 detail per URL -> skip test records -> normalise -> newest per sink_id."""
+def listed_datasets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed detail of every dataset that an index lists, test records included, and the unusable indexes."""
     docs = read_table(spark, root, "dataset_docs")
     listed, bad_index = scan_dataset_index(docs)
     details = docs.where(~F.col("uri").rlike(r"^[^?#]*/datasets([?#].*)?$"))
@@ -147,6 +147,12 @@ def harvest_datasets(spark: SparkSession, root: str, key: str = "datasets") -> H
     parsed = parse_dataset_docs(
         fetched.withColumn("status", F.coalesce(F.col("status"), F.lit(404)))
         .withColumn("fetched_at", F.col("response_fetched_at")).withColumn("rid", F.col("response_id")))
+    return parsed, bad_index
+
+
+def harvest_datasets(spark: SparkSession, root: str, key: str = "datasets") -> HarvestResult:
+    """Index -> newest 200 detail per URL -> skip test records -> normalise -> newest per sink_id."""
+    parsed, bad_index = listed_datasets(spark, root)
     ents = normalize_datasets(parsed, key)
     ents = ents.withColumn("broken", F.when(F.col("error") == "missing", F.array(F.lit("missing")))
                            .otherwise(F.col("broken")))
@@ -155,14 +161,19 @@ def harvest_datasets(spark: SparkSession, root: str, key: str = "datasets") -> H
     return _finish(ents.where("valid"), rejects)
 
 
-def repository_feed(spark: SparkSession, root: str, key: str = "repository"):
-    """Scanned OAI pages, normalised sets and (date-filtered) records of every run."""
+def repository_feed(spark: SparkSession, root: str, key: str = "repository", incremental: bool = True):
+    """Scanned OAI pages, normalised sets and records of every run.
+
+    If ``incremental``, records from before a run's start date are left out.
+    """
     scanned = scan_oai(read_table(spark, root, "oai_pages"))
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
     sets = normalize_oai_sets(
         oai_sets(scanned).withColumn("elements", transform_elements(F.col("nodes"), tag_rule)), key)
-    recs = oai_records(scanned).join(settings.select("harvest_key", "since"), "harvest_key", "left")
-    recs = filter_datestamp_range(recs, lo=F.col("since")).drop("since")
+    recs = oai_records(scanned)
+    if incremental:
+        recs = recs.join(settings.select("harvest_key", "since"), "harvest_key", "left")
+        recs = filter_datestamp_range(recs, lo=F.col("since")).drop("since")
     papers = normalize_papers(recs.withColumn(
         "elements", transform_elements(F.col("nodes"), qualified_rule)), key)
     return scanned, sets, papers

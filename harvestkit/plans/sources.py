@@ -199,19 +199,21 @@ def normalize_datasets(spark: SparkSession, root: str, key: str = "datasets") ->
 
 # ---- repository ----------------------------------------------------------
 
-def _scanned(spark, root):
-    return scan_oai(_t(spark, root, "oai_pages"))
+def _scanned(spark, root, verb=None):
+    """Scanned pages; with ``verb``, pages of other requests aren't parsed."""
+    pages = _t(spark, root, "oai_pages")
+    return scan_oai(pages.where(F.col("verb") == verb) if verb else pages)
 
 
 def scan_oai_records(spark: SparkSession, root: str) -> DataFrame:
     """Record headers and metadata nodes of each run's ListRecords chain."""
-    return oai_records(_scanned(spark, root)).where(F.col("identifier").isNotNull()).select(
+    return oai_records(_scanned(spark, root, "ListRecords")).where(F.col("identifier").isNotNull()).select(
         "harvest_key", "position", "identifier", "datestamp", "set_spec", "deleted", "nodes")
 
 
 def scan_oai_sets(spark: SparkSession, root: str) -> DataFrame:
     """Sets with their description nodes of each run's ListSets chain."""
-    return oai_sets(_scanned(spark, root)).select("harvest_key", "position", "spec", "name", "nodes")
+    return oai_sets(_scanned(spark, root, "ListSets")).select("harvest_key", "position", "spec", "name", "nodes")
 
 
 def oai_token_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -226,33 +228,33 @@ def oai_chain_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def elements_from_xml(spark: SparkSession, root: str) -> DataFrame:
     """Set description nodes as elements named by their tag."""
-    s = oai_sets(_scanned(spark, root))
+    s = oai_sets(_scanned(spark, root, "ListSets"))
     return s.select("harvest_key", "position", "spec",
                     _transform(F.col("nodes"), tag_rule).alias("elements"))
 
 
 def elements_from_qualified_xml(spark: SparkSession, root: str) -> DataFrame:
     """Record metadata fields as elements named schema:element:qualifier."""
-    r = oai_records(_scanned(spark, root)).where(F.col("identifier").isNotNull() & ~F.col("deleted"))
+    r = oai_records(_scanned(spark, root, "ListRecords")).where(F.col("identifier").isNotNull() & ~F.col("deleted"))
     return r.select("harvest_key", "position", "identifier",
                     _transform(F.col("nodes"), qualified_rule).alias("elements"))
 
 
 def transform_elements(spark: SparkSession, root: str) -> DataFrame:
     """Record nodes through a user rule: lower-cased element attribute, trimmed text."""
-    r = oai_records(_scanned(spark, root)).where(F.col("identifier").isNotNull())
+    r = oai_records(_scanned(spark, root, "ListRecords")).where(F.col("identifier").isNotNull())
     return r.select("harvest_key", "position",
                     _transform(F.col("nodes"), lower_element_rule).alias("elements"))
 
 
 def _papers(spark, root, key="repository", scanned=None):
-    scanned = scanned if scanned is not None else _scanned(spark, root)
+    scanned = scanned if scanned is not None else _scanned(spark, root, "ListRecords")
     r = oai_records(scanned).where(F.col("identifier").isNotNull() & ~F.col("deleted"))
     return _norm_papers(r.withColumn("elements", _transform(F.col("nodes"), qualified_rule)), key)
 
 
 def _sets(spark, root, key="repository", scanned=None):
-    scanned = scanned if scanned is not None else _scanned(spark, root)
+    scanned = scanned if scanned is not None else _scanned(spark, root, "ListSets")
     s = oai_sets(scanned)
     return _norm_sets(s.withColumn("elements", _transform(F.col("nodes"), tag_rule)), key)
 
@@ -278,7 +280,7 @@ def union_sets_and_records(spark: SparkSession, root: str) -> DataFrame:
 def filter_datestamp_range(spark: SparkSession, root: str, lo: str | None = None,
                            hi: str | None = None) -> DataFrame:
     """Repository records within optional from/until datestamps (ISO instants)."""
-    r = oai_records(_scanned(spark, root)).where(F.col("identifier").isNotNull())
+    r = oai_records(_scanned(spark, root, "ListRecords")).where(F.col("identifier").isNotNull())
     lo_c = F.lit(lo).cast("timestamp") if lo else None
     hi_c = F.lit(hi).cast("timestamp") if hi else None
     return _datestamp(r, lo_c, hi_c).select("harvest_key", "position", "identifier", "datestamp")

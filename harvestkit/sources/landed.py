@@ -12,35 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestkit.schemas import TABLES
 
+#: Spark setting: number of partitions over which tables with response bodies are spread after reading.
+#: Worth a shuffle only where they were landed in few, large row groups, each of which one task would parse.
+PARTITIONS = "spark.harvestkit.read.partitions"
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster's cores over all of them.
-
-    Response tables carry raw payloads whose parsing dominates the cost; a
-    table landed as one large row group would otherwise be parsed by one
-    task. On a cluster reading many files the scan already has enough
-    splits and this is a no-op, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema.
 
-    Tables holding response bodies are spread over the cluster's cores when
-    their scan is too coarse (see :func:`spread`).
+    Tables holding response bodies are spread over as many partitions as
+    :data:`PARTITIONS` asks for; without the setting they stay as scanned.
     """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     df = reader.parquet(table_path(root, name))
-    if "body" in df.columns:
-        df = spread(df)
-    return df
+    partitions = spark.conf.get(PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and "body" in df.columns else df

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestkit.operators import accounting as acc
-from harvestkit.operators.ranking import rank_in_groups, top_k_per_group
+from harvestkit.operators.ranking import _ranged, rank_in_groups, top_k_per_group
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -111,14 +111,14 @@ def test_recent_messages_keeps_newest_k_oldest_first(spark):
     assert got["b"] == []
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 30, 10**6])
-def test_rank_in_groups_matches_row_number(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [1, 7, 100])
+def test_rank_in_groups_matches_row_number(spark, partitions):
     import random
     rnd = random.Random(7)
     rows = [(rnd.choice("abc") if i % 3 else "hot", rnd.randint(-5, 5) * (1 << 40), i) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, seq long, id long")
     got = {(r.g, r.id): (r.n, r.s) for r in rank_in_groups(
-        df, "g", ["seq", "id"], sums={"s": F.col("id") % 2}, rows_per_bucket=rows_per_bucket).collect()}
+        df, "g", ["seq", "id"], sums={"s": F.col("id") % 2}, partitions=partitions).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
@@ -129,6 +129,12 @@ def test_rank_in_groups_matches_row_number(spark, rows_per_bucket):
     assert got == want
 
 
+def test_a_far_off_value_leaves_a_large_group_in_many_ranges(spark):
+    rows = spark.range(20_000).selectExpr("'hot' as g", "if(id = 0, 1L << 60, id) as seq")
+    ranges = _ranged(rows, ["g", "seq"], 8).groupBy("_b").count().collect()
+    assert len(ranges) == 8 and max(r["count"] for r in ranges) < 5_000
+
+
 def test_top_k_per_group(spark):
     rows = [("g", i % 50, i) for i in range(300)] + [("h", 1, 1)]
     df = spark.createDataFrame(rows, "g string, v long, id long")

@@ -2,7 +2,7 @@
 
 from harvestkit.operators.profiles import snapshot_diff
 from harvestkit.operators.sinks import deliver_entities
-from harvestkit.sources.fetch import fetch_live
+from harvestkit.sources.fetch import authenticated_get, fetch_live
 
 
 def test_delivery_outcomes(spark):
@@ -36,6 +36,23 @@ def test_live_fetch_keeps_failures_as_rows(spark):
     assert got == {"good": (200, "GOOD", None), "bad": (None, None, "TimeoutError: slow")}
 
 
+def test_basic_authentication(monkeypatch):
+    import io
+    import urllib.request
+    sent = []
+
+    class Response(io.BytesIO):
+        status, headers = 200, {"Content-Type": "application/json"}
+
+    def answer(request, timeout):
+        sent.append((request.full_url, request.get_header("Authorization"), timeout))
+        return Response(b"{}")
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    # made up: the example user and password of the HTTP standard
+    assert authenticated_get("Aladdin", "open sesame")("https://source.example/1", 5) == (200, "application/json", "{}")
+    assert sent == [("https://source.example/1", "Basic QWxhZGRpbjpvcGVuIHNlc2FtZQ==", 5)]
+
+
 def test_snapshot_diff(spark, small):
     after = spark.read.parquet(f"{small}/catalog.parquet").limit(20).cache()
     ids = sorted(r.sink_id for r in after.select("sink_id").collect())
