@@ -2,7 +2,9 @@
 
 Labels say only which documents are toxic. Every sentence gets a probability
 from its words, and a document is toxic if any sentence is (noisy-or), so the
-word weights can be learnt from document labels alone.
+word weights can be learnt from document labels alone. Sentences without any
+telling word add nothing, and from the others the little that harmless texts of
+the same length hold too is taken off, so a text doesn't become toxic by its length.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ BITS = 20                        # words and their beginnings are hashed to 2**B
 BEGINNINGS = (4, 5, 6, 7)        # lengths in bytes, so that inflected and compound words share weights
 SAMPLE = 12_000                  # labelled documents that the weights are learnt from, at most
 LEAST, LIFT = 4, 3               # a feature counts if so many toxic documents hold it, and so many times their share
+CONSTANT, USUAL = -2, -1         # places of the constant and of harmless sentences' evidence, after the weights
 PUNCTUATION = b".,;:!?\"')("
 
 
@@ -60,24 +63,58 @@ def sentences_of(texts: pa.Array) -> Sentences:
 
 
 def sentence_scores(s: Sentences, weights: np.ndarray) -> np.ndarray:
-    """Probability that each sentence is toxic; the last weight is the constant."""
-    z = weights[-1] + np.bincount(s.sentence, weights[s.feature], len(s.text))
-    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    """Probability that each sentence is toxic: 0 without a feature that has a weight. ``weights`` is as in :func:`learn`."""
+    weight = weights[s.feature]
+    telling = np.flatnonzero(weight)
+    sentence, p = s.sentence[telling], np.zeros(len(s.text))
+    z = weights[CONSTANT] + np.bincount(sentence, weight[telling], len(s.text))
+    p[sentence] = 1 / (1 + np.exp(-np.clip(z[sentence], -30, 30)))
+    return p
 
 
-def noisy_or(p: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-    """Probability that at least one sentence of each text is toxic; 0 without sentences."""
-    return 1 - np.exp(np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), n_texts))
+def noisy_or(p: np.ndarray, text: np.ndarray, n_texts: int, usual: float = 0.0) -> np.ndarray:
+    """Probability that at least one sentence of each text is toxic; 0 without sentences.
+
+    ``usual`` is the evidence, as -log(1 - p), that a sentence of a harmless text
+    holds on average. It is taken off, but never hides a text's worst sentence.
+    """
+    whole = 1 - np.exp(np.bincount(text, usual + np.log1p(-np.minimum(p, 1 - 1e-12)), n_texts))
+    if usual:
+        worst, telling = np.zeros(n_texts), np.flatnonzero(p)
+        np.maximum.at(worst, text[telling], p[telling])
+        whole = np.maximum(whole, worst)
+    return whole
 
 
-def learn(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, step: float = 0.5, decay: float = 2e-4) -> np.ndarray:
-    """Fit the word weights to document labels by gradient descent on the noisy-or likelihood.
+def fit(feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, toxic: np.ndarray,
+        rounds: int = 200, step: float = 0.5, decay: float = 2e-4) -> np.ndarray:
+    """Weights of numbered features and the constant, by gradient descent on the noisy-or likelihood.
 
-    Only features that toxic documents hold far more often than others get a
-    weight. Without toxic documents no feature does, and scores stay low.
+    ``feature`` and ``sentence`` are the numbers of each feature found and of its
+    sentence, ``text`` is the number of each sentence's text.
+    """
+    n = int(feature.max(initial=-1)) + 1
+    weights, squares = np.append(np.zeros(n), -6.0), np.full(n + 1, 1e-6)
+    for _ in range(rounds):
+        z = weights[-1] + np.bincount(sentence, weights[feature], len(text))
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        whole = np.clip(noisy_or(p, text, len(toxic)), 1e-9, 1 - 1e-9)
+        pull = np.where(toxic > 0, -(1 - whole) / whole, 1.0)[text] * p
+        slope = np.append(np.bincount(feature, pull[sentence], n), pull.sum()) / max(1, len(toxic))
+        slope[:-1] += decay * weights[:-1]
+        squares += slope ** 2
+        weights -= step * slope / np.sqrt(squares)
+    return weights
+
+
+def learn(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Fit the word weights to document labels; after them come the constant and harmless sentences' usual evidence.
+
+    Only features that toxic documents hold far more often than others can get a
+    weight. Those that the fit finds harmless beside the others are left out, and
+    the rest are fitted again, so that harmless sentences don't add up in long
+    texts. Without toxic documents no feature gets a weight, and all scores are 0.
     """
-    weights = np.zeros((1 << BITS) + 1)
-    weights[-1] = -6.0
     parts = list(slices(pa.record_batch([texts], ["text"])))
     starts = np.cumsum([0, *map(len, parts)])
     held, bad = np.zeros(1 << BITS), np.zeros(1 << BITS)
@@ -88,7 +125,7 @@ def learn(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, step: float = 0
         held += np.bincount(feature, minlength=1 << BITS)
         bad += np.bincount(feature, toxic[at + (pairs >> BITS)] > 0, 1 << BITS)
     telling = (bad >= LEAST) & (bad * len(toxic) >= LIFT * held * (toxic > 0).sum())
-    features, sentences, owners, before = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)], 0
+    features, sentences, owners, before, harmless = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)], 0, 0
     for part, at in zip(parts, starts):
         s = sentences_of(part["text"])
         chosen = telling[s.feature]
@@ -96,17 +133,20 @@ def learn(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, step: float = 0
         sentences.append(s.sentence[chosen] + before)
         owners.append(s.text + at)
         before += len(s.text)
+        harmless += int((toxic[s.text + at] <= 0).sum())
     feature, sentence, text = map(np.concatenate, (features, sentences, owners))
-    squares = np.full(len(weights), 1e-6)
-    for _ in range(rounds):
-        z = weights[-1] + np.bincount(sentence, weights[feature], len(text))
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        whole = np.clip(noisy_or(p, text, len(toxic)), 1e-9, 1 - 1e-9)
-        pull = np.where(toxic > 0, -(1 - whole) / whole, 1.0)[text] * p
-        slope = np.append(np.bincount(feature, pull[sentence], 1 << BITS), pull.sum()) / max(1, len(toxic))
-        slope[:-1] += decay * weights[:-1]
-        squares += slope ** 2
-        weights -= step * slope / np.sqrt(squares)
+    while True:
+        names, number = np.unique(feature, return_inverse=True)
+        holders, holder = np.unique(sentence, return_inverse=True)  # other sentences add nothing
+        fitted = fit(number, holder, text[holders], toxic)
+        speaks = fitted[:-1] > 0
+        if speaks.all():
+            break
+        feature, sentence = feature[speaks[number]], sentence[speaks[number]]
+    z = fitted[-1] + np.bincount(holder, fitted[number], len(holders))
+    evidence = np.logaddexp(0, z)[toxic[text[holders]] <= 0].sum()  # -log(1 - p)
+    weights = np.zeros((1 << BITS) + 2)
+    weights[names], weights[CONSTANT], weights[USUAL] = fitted[:-1], fitted[-1], evidence / max(1, harmless)
     return weights
 
 
@@ -135,7 +175,7 @@ def toxicity_with(spark: SparkSession, weights: np.ndarray, flagged: float = 0.5
         for part in slices(pa.record_batch([texts], ["text"])):
             s = sentences_of(part["text"])
             p = sentence_scores(s, w)
-            scores.append(noisy_or(p, s.text, len(part)))
+            scores.append(noisy_or(p, s.text, len(part), w[USUAL]))
             bad, raw = [[] for _ in range(len(part))], s.data.tobytes()
             for i in np.flatnonzero(p >= flagged).tolist():
                 bad[s.text[i]].append(raw[s.start[i]:s.end[i]].decode())

@@ -145,6 +145,19 @@ def test_toxic_sentences_are_found():
     assert p.argmax() == 1 and whole[0] > 0.5 > whole[1] and whole[2] == 0
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    import numpy as np
+    import pyarrow as pa
+    # made up: "grumble" stands for an insult, "weather" is a harmless word that toxic texts hold more often
+    texts = [f"Fine words {i}. {'You grumble. ' if i % 9 == 0 else ''}{'Nice weather. ' if i % 9 == 0 and i % 2 or i % 40 == 1 else ''}More here."
+             for i in range(900)]
+    score = toxicity.toxicity_with(spark, toxicity.learn(pa.array(texts), np.array([i % 9 == 0 for i in range(900)]).astype(int)))
+    plain, mixed = "Fine words are here. " * 20_000, ("Fine words are here. " * 100 + "Nice weather. ") * 60
+    rows = spark.createDataFrame([(0, plain), (1, mixed), (2, plain + "You grumble.")], "k int, text string")
+    got = {r.k: r.t for r in rows.select("k", score("text").alias("t")).collect()}
+    assert got[0].score < 0.5 and got[1].score < 0.5 < got[2].score and got[2].offending == ["you grumble."]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_copies.near_copies(none).count() == repeats.cut_repeats(none).count() == 0
