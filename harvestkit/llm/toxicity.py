@@ -23,7 +23,8 @@ from harvestkit.session import ship_package
 BITS = 20                        # words and their beginnings are hashed to 2**BITS weights
 BEGINNINGS = (4, 5, 6, 7)        # lengths in bytes, so that inflected and compound words share weights
 SAMPLE = 12_000                  # labelled documents that the weights are learnt from, at most
-LEAST, LIFT = 4, 3               # a feature counts if so many toxic documents hold it, and so many times their share
+LEAST, RATIO = 4, 4              # a feature counts if so many toxic documents hold it, and so many times the share of others,
+CHANCE = 1e-3                    # and if as many documents drawn at random would all be toxic this seldom
 CONSTANT, USUAL = -2, -1         # places of the constant and of harmless sentences' evidence, after the weights
 PUNCTUATION = b".,;:!?\"')("
 
@@ -124,7 +125,9 @@ def learn(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
         feature = pairs & ((1 << BITS) - 1)
         held += np.bincount(feature, minlength=1 << BITS)
         bad += np.bincount(feature, toxic[at + (pairs >> BITS)] > 0, 1 << BITS)
-    telling = (bad >= LEAST) & (bad * len(toxic) >= LIFT * held * (toxic > 0).sum())
+    n_bad = (toxic > 0).sum()
+    telling = (bad >= LEAST) & (bad * (len(toxic) - n_bad) >= RATIO * (held - bad) * n_bad)
+    telling &= (n_bad / max(1, len(toxic))) ** bad <= CHANCE
     features, sentences, owners, before, harmless = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)], 0, 0
     for part, at in zip(parts, starts):
         s = sentences_of(part["text"])

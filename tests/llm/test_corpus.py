@@ -158,6 +158,18 @@ def test_long_clean_texts_are_not_toxic(spark):
     assert got[0].score < 0.5 and got[1].score < 0.5 < got[2].score and got[2].offending == ["you grumble."]
 
 
+@pytest.mark.parametrize("percent", [5, 50, 80])
+def test_toxic_words_are_learnt_at_any_share(percent):
+    import numpy as np
+    import pyarrow as pa
+    # made up: "grumble" stands for an insult
+    toxic = np.array([i * 37 % 100 < percent for i in range(400)]).astype(int)
+    weights = toxicity.learn(pa.array([f"Fine words {i}. {'You grumble. ' if t else ''}More here." for i, t in enumerate(toxic)]), toxic)
+    s = toxicity.sentences_of(pa.array(["All is well. You grumble.", "Fine words. More here. " * 3000]))
+    scores = toxicity.noisy_or(toxicity.sentence_scores(s, weights), s.text, 2)
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_copies.near_copies(none).count() == repeats.cut_repeats(none).count() == 0
