@@ -1,8 +1,8 @@
 """Line-first quality rules for documents.
 
 Each line is judged on its own: is it punctuated like prose, does it look like a
-navigation bar, is it a common boilerplate phrase or a repeat of an earlier
-line? Failing lines are taken out, and a document that loses too much of its
+navigation bar, is it mostly common boilerplate or a repeat of an earlier line?
+Failing lines are taken out, and a document that loses too much of its
 text that way is rejected. Documents that are too short or repeat themselves
 too much are rejected whatever their lines look like.
 """
@@ -37,6 +37,7 @@ class QualityRules:
     max_repeat_percent: int = 30       # share of words in repeated 8-word windows
     navigation_percent: int = 30       # separators per 100 words of a line
     symbol_percent: int = 30           # symbols per 100 words of a line
+    boilerplate_percent: int = 20      # share of a line's words in boilerplate phrases; one mention in an article is less
     max_lost_percent: int = 50         # share of a document's word characters in failing lines
 
 
@@ -105,13 +106,14 @@ def judge(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
     fails = (_sums(stops, first, last) == 0) | later
     fails |= 100 * _sums(separators, start, end) > rules.navigation_percent * n
     fails |= 100 * _sums(symbols, start, end) > rules.symbol_percent * n
-    lowered = data.tobytes().lower()
+    lowered, common = data.tobytes().lower(), np.zeros(len(words.start), bool)
     for phrase in BOILERPLATE:
         at = lowered.find(phrase)
         while at >= 0:
-            line = np.searchsorted(start, at, "right") - 1
-            fails[line] |= at < end[line]
+            if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, at + len(phrase) - 1, "right"):  # in one text
+                common[np.searchsorted(words.end, at, "right"):np.searchsorted(words.start, at + len(phrase))] = True
             at = lowered.find(phrase, at + 1)
+    fails |= 100 * _sums(_running(common), first, last) > rules.boilerplate_percent * n
     lost = np.bincount(text, _sums(letters, start, end) * fails, n_texts).astype(np.int64)
 
     n_words, chars = words.counts, _sums(letters, offsets[:-1], offsets[1:])

@@ -100,6 +100,14 @@ def test_quality_counts(spark, docs):
         assert r.q.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w))
 
 
+def test_boilerplate_fails_lines_that_are_mostly_that():
+    import pyarrow as pa
+    footer = "Example Press, 2020. All rights reserved. Terms of use, privacy policy."
+    texts = [PROSE + " They changed the privacy policy. " + PROSE.replace("word", "term"), PROSE + "\n" + footer, PROSE + " Click", "here " + PROSE]
+    got = quality.judge(pa.array(texts), quality.QualityRules())
+    assert got["kept"].all() and got["lost_chars"].tolist() == [0, len(footer.replace(" ", "")), 0, 0]
+
+
 def test_pieces_fill_sequences(docs):
     pieces = packing.pack_documents(docs.sparkSession, docs, "").collect()
     by_doc, by_sequence = Counter(), {}
