@@ -20,8 +20,6 @@ from harvestkit.llm.counting import Counted, corpus_counts, in_blocks, totals_of
 from harvestkit.llm.words import mix, number_distinct, words_of
 
 END = np.uint64(0x656E64)   # the end token, which also stands before a text's first word
-#: Blocks of documents whose deleted counts the mixture weights are learnt from, at most.
-WEIGHT_BLOCKS = 16
 STEPS = 4                   # probabilities are told apart by so many steps an octave while weights are learnt
 NEVER = 250                 # marks a probability of 0 there
 
@@ -111,8 +109,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         cell, n = np.unique(codes, return_counts=True)
         return pa.table({"cell": cell, "tokens": n})
 
-    chosen = F.col("_block") < WEIGHT_BLOCKS
-    cells = with_counts(blocks.where(chosen), counts.where(F.col("block") < WEIGHT_BLOCKS), deleted, "cell long, tokens long")
+    cells = with_counts(blocks, counts, deleted, "cell long, tokens long")
     found = np.array(cells.groupBy("cell").agg(F.sum("tokens")).collect(), np.int64).reshape(-1, 2)  # a few thousand cells
     weights = learn_weights(np.stack([found[:, 0] >> 16, found[:, 0] >> 8 & 255, found[:, 0] & 255, found[:, 1]], 1), floor)
 

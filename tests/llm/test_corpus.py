@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from harvestkit.llm import bpe, chat, fingerprints, language_model, near_copies, packing, quality, repeats, toxicity, warc
+from harvestkit.llm import bpe, chat, counting, fingerprints, language_model, near_copies, packing, quality, repeats, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = " ".join(f"word{i} goes{i % 7} on{i % 11}." for i in range(60))
@@ -134,6 +134,15 @@ def test_language_model_prefers_known_texts(docs):
     assert scored[6].n_known == scored[6].n_tokens and scored[6].score > scored[6].base_score
 
 
+def test_mixture_weights_are_learnt_from_all_texts(docs, monkeypatch):
+    seen, learn = [], language_model.learn_weights
+    monkeypatch.setattr(language_model, "in_blocks", lambda d: counting.in_blocks(d, 1))
+    monkeypatch.setattr(language_model, "learn_weights", lambda cells, floor: seen.append(cells[:, 3].sum()) or learn(cells, floor))
+    many = docs.union(docs.selectExpr("doc_id + 100", "text", "kept")).selectExpr("doc_id", "text", "false as held_out")
+    scored = language_model.score_texts(many).collect()
+    assert len(scored) == 2 * len(ODD) and seen == [sum(r.n_tokens for r in scored)]
+
+
 def test_fingerprints_ignore_order_and_add_up(spark):
     rows = [("ab", "One. Two.\nThree.\n"), ("ba", "Three.\nOne. Two.\n"), ("a", "One. "), ("b", "Two.\nThree.\n"), ("none", None)]
     made = {r.k: r.sums for r in fingerprints.fingerprints(spark.createDataFrame(rows, "k string, text string"), ["k"]).collect()}
