@@ -22,8 +22,8 @@ from harvestkit.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
 SEPARATORS = b"|>/"
-#: Last bytes of words before a pause or an end in prose. A line without any is a heading, a menu or a list.
-PROSE_ENDS = b".!?:;,\"')]" + "…”’»。！？".encode()
+#: Last characters of words before a pause or an end in prose. A line without any is a heading, a menu or a list.
+PROSE_ENDS = ".!?:;,\"')]…”’»。！？"
 BOILERPLATE = (b"all rights reserved", b"terms of use", b"terms of service", b"privacy policy", b"cookie policy",
                b"uses cookies", b"enable javascript", b"sign up for our newsletter", b"lorem ipsum",
                b"click here", b"back to top", b"skip to content")
@@ -41,10 +41,16 @@ class QualityRules:
     max_lost_percent: int = 50         # share of a document's word characters in failing lines
 
 
-def _flags(values: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(values)] = True
-    return table
+def _ends_prose(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the last whole character before each ``end`` is one of ``PROSE_ENDS``."""
+    last = data[end - 1]
+    found, wide = np.isin(last, [ord(c) for c in PROSE_ENDS if c.isascii()]), np.flatnonzero(last >= 0x80)
+    for mark in (c.encode() for c in PROSE_ENDS if not c.isascii()):
+        at = wide[last[wide] == mark[-1]]
+        for back, byte in enumerate(mark[-2::-1], 2):
+            at = at[data[end[at] - back] == byte]
+        found[at] = True
+    return found
 
 
 def _sums(before: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -102,7 +108,7 @@ def judge(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
     _, later = _repeated(mix(hash_ranges(data, start, end), text.astype(np.uint64)))
 
     n = last - first
-    stops = _running(_flags(PROSE_ENDS)[data[words.end - 1]])
+    stops = _running(_ends_prose(data, words.end))
     fails = (_sums(stops, first, last) == 0) | later
     fails |= 100 * _sums(separators, start, end) > rules.navigation_percent * n
     fails |= 100 * _sums(symbols, start, end) > rules.symbol_percent * n

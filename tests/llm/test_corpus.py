@@ -108,6 +108,14 @@ def test_boilerplate_fails_lines_that_are_mostly_that():
     assert got["kept"].all() and got["lost_chars"].tolist() == [0, len(footer.replace(" ", "")), 0, 0]
 
 
+def test_only_whole_marks_end_prose():
+    import pyarrow as pa
+    menus = ["с", "Адрес Ответ Поиск", "Новост с т", "æ ù"]
+    prose = [f"Слово{mark} ещё" for mark in quality.PROSE_ENDS]
+    got = quality.judge(pa.array(menus + prose), quality.QualityRules())
+    assert (got["lost_chars"] > 0).tolist() == [True] * len(menus) + [False] * len(prose)
+
+
 def test_pieces_fill_sequences(docs):
     pieces = packing.pack_documents(docs.sparkSession, docs, "").collect()
     by_doc, by_sequence = Counter(), {}
