@@ -263,6 +263,46 @@ def error_reports(attempts: DataFrame) -> DataFrame:
                       F.concat_ws("\n", *lines).alias("report"))
 
 
+def open_failures(attempts: DataFrame) -> DataFrame:
+    """Records whose newest attempt failed, with the failures in a row since their last success.
+
+    Attempts are ordered by ``ts``, then ``attempt_id``, over all runs;
+    skipped ones and those without a ``sink_id`` don't count.
+    """
+    tried = dedupe_attempts(attempts).where(
+        F.col("sink_id").isNotNull() & F.col("outcome").isin("succeeded", *FAILED_OUTCOMES)).select(
+        "sink_id", "harvest_key", "source_uri", "err_stage", "err_message", "outcome", F.struct("ts", "attempt_id").alias("at"))
+    tried = materialize_table(tried, "attempts-tried")
+    stored = tried.where("outcome = 'succeeded'").groupBy("sink_id").agg(F.max("at").alias("success"))
+    streak = (tried.where("outcome <> 'succeeded'").join(stored, "sink_id", "left")
+              .where("success is null or at > success"))
+    last = F.max_by(F.struct("harvest_key", "source_uri", "err_stage", "err_message"), "at")
+    return streak.groupBy("sink_id").agg(
+        F.count("*").alias("failures"), F.countDistinct("harvest_key").alias("runs"), F.min("at.ts").alias("failing_since"),
+        F.max("success.ts").alias("last_success"), last.alias("last")).select(
+        "sink_id", "failures", "runs", "failing_since", "last_success", "last.*")
+
+
+def uncovered_periods(settings: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Periods of each service whose changes no finished run without a cap picked up.
+
+    A run covers its service from ``since`` (from the beginning without it) to
+    ``requested_at``. Datasets know no ``since``, newspapers only whole days.
+    The row without ``uncovered_to`` tells where the next run must start.
+    """
+    day = F.timestamp_micros(F.expr("unix_micros(since) - pmod(unix_micros(since), 86400000000)"))
+    start = F.when(F.col("service_key") == "newspapers", day).when(F.col("service_key") != "datasets", F.col("since"))
+    runs = (settings.where("cap is null").join(lifecycle.where("lifecycle = 'SUCCEEDED'"), "harvest_key", "left_semi")
+            .select("service_key", start.alias("start"), F.col("requested_at").alias("end")).where("start is null or start < end"))
+    before = Window.partitionBy("service_key").orderBy(F.col("start").asc_nulls_first(), "end")
+    covered = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = runs.withColumn("covered", covered).where("start > covered or (covered is null and start is not null)").select(
+        "service_key", F.col("covered").alias("uncovered_from"), F.col("start").alias("uncovered_to"))
+    ends = runs.groupBy("service_key").agg(F.max("end").alias("uncovered_from"))
+    return settings.select("service_key").distinct().join(ends, "service_key", "left").select(
+        "service_key", "uncovered_from", F.lit(None).cast("timestamp").alias("uncovered_to")).unionByName(gaps)
+
+
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what the accounting jobs return; tests compare with them.
 _DEDUPED = """(SELECT * FROM (
@@ -375,3 +415,32 @@ SELECT attempt_id, harvest_key, CASE WHEN outcome = 'source_error' THEN 'source'
     CASE WHEN http_method IS NOT NULL THEN 'Request body: ' || request_body END,
     CASE WHEN http_method IS NOT NULL THEN 'Response body: ' || response_body END) AS report
 FROM {_DEDUPED} d WHERE outcome IN ('source_error', 'sink_error')"""
+
+OPEN_FAILURES_SQL = f"""
+WITH d AS (SELECT * FROM {_DEDUPED} d
+           WHERE sink_id IS NOT NULL AND outcome IN ('succeeded', 'source_error', 'sink_error')),
+r AS (SELECT *, sum((outcome = 'succeeded')::INT) OVER (PARTITION BY sink_id ORDER BY ts DESC, attempt_id DESC) AS later,
+             row_number() OVER (PARTITION BY sink_id ORDER BY ts DESC, attempt_id DESC) AS n FROM d),
+s AS (SELECT sink_id, max(ts) AS last_success FROM d WHERE outcome = 'succeeded' GROUP BY sink_id),
+f AS (SELECT sink_id, count(*) AS failures, count(DISTINCT harvest_key) AS runs, min(ts) AS failing_since
+      FROM r WHERE later = 0 GROUP BY sink_id)
+SELECT sink_id, failures, runs, failing_since, last_success, r.harvest_key, r.source_uri, r.err_stage, r.err_message
+FROM f JOIN r USING (sink_id) LEFT JOIN s USING (sink_id) WHERE r.n = 1"""
+
+# A period is uncovered if it lies between two neighbouring bounds that no run spans.
+UNCOVERED_PERIODS_SQL = f"""
+WITH r AS (SELECT service_key, requested_at AS b,
+                  CASE service_key WHEN 'datasets' THEN NULL
+                       WHEN 'newspapers' THEN date_trunc('day', since AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' ELSE since END AS a
+           FROM {_LATEST} l JOIN ({DERIVE_LIFECYCLE_SQL}) c USING (harvest_key)
+           WHERE c.lifecycle = 'SUCCEEDED' AND max_entities < 1),
+runs AS (SELECT * FROM r WHERE a IS NULL OR a < b),
+ends AS (SELECT DISTINCT service_key, b AS t FROM runs q
+         WHERE NOT EXISTS (SELECT 1 FROM runs x WHERE x.service_key = q.service_key AND x.b > q.b AND (x.a IS NULL OR x.a <= q.b))),
+starts AS (SELECT DISTINCT service_key, a AS t FROM runs q WHERE a IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM runs x WHERE x.service_key = q.service_key AND x.b >= q.a AND (x.a IS NULL OR x.a < q.a)))
+SELECT service_key, (SELECT max(t) FROM ends e WHERE e.service_key = s.service_key AND e.t < s.t) AS uncovered_from,
+       s.t AS uncovered_to FROM starts s
+UNION ALL
+SELECT service_key, (SELECT max(t) FROM ends e WHERE e.service_key = k.service_key), NULL
+FROM (SELECT DISTINCT service_key FROM {_LATEST} l) k"""

@@ -9,7 +9,7 @@ import uuid
 from typing import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,8 @@ def latest_per_sink_id(entities: DataFrame, order: list[str]) -> DataFrame:
     return entities.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def sink_documents(entities: DataFrame) -> DataFrame:
-    """The sink's JSON document of each entity: ``id, json``; null fields are left out."""
+def document_json() -> Column:
+    """The sink's JSON document of an entity row; null fields are left out."""
     names = F.create_map(*[F.lit(x) for kv in SINK_VARIANTS.items() for x in kv])
     mapped = F.coalesce(F.try_element_at(names, F.col("variant")), F.lit("Item"))
     images = F.transform(F.coalesce("images", F.array()), lambda i: F.struct(
@@ -69,7 +69,12 @@ def sink_documents(entities: DataFrame) -> DataFrame:
         F.transform(F.coalesce("elements", F.array()), lambda e: F.struct(
             e["name"].alias("name"), e["value"].alias("value"))).alias("elements"),
         images.alias("images"))
-    return entities.select(F.col("sink_id").alias("id"), F.to_json(doc).alias("json"))
+    return F.to_json(doc)
+
+
+def sink_documents(entities: DataFrame) -> DataFrame:
+    """The sink's JSON document of each entity: ``id, json``."""
+    return entities.select(F.col("sink_id").alias("id"), document_json().alias("json"))
 
 
 def write_snapshot(df: DataFrame, base_dir: str, name: str = "catalog",

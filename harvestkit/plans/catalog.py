@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestkit.operators import entities as ent
 from harvestkit.operators import profiles
+from harvestkit.operators.delivery import settle_deliveries
 from harvestkit.operators.sinks import sink_documents
 from harvestkit.plans import harvests as hv
 from harvestkit.sources.landed import read_table
@@ -43,6 +44,11 @@ def export_sink_documents(spark: SparkSession, root: str) -> DataFrame:
     return sink_documents(_catalog(spark, root))
 
 
+def deliver_entities(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every catalogue document that was sent to the sink, from the sink's recorded answers."""
+    return settle_deliveries(_catalog(spark, root), read_table(spark, root, "sink_responses"))
+
+
 def entities_from_table(spark: SparkSession, root: str, service_key: str = "catalog") -> DataFrame:
     """Generic entities built from the catalogue table by a column mapping (valid ones)."""
     mapping = {"source_id": "source_id", "source_uri": "source_uri", "variant": "variant",

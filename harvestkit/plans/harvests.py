@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestkit.functions.text import iso_instant
+from harvestkit.functions.text import iso_instant, parse_instant
 from harvestkit.operators import accounting as acc
 from harvestkit.operators.books import normalize_books
 from harvestkit.operators.datasets import normalize_datasets, parse_dataset_docs
@@ -109,7 +109,8 @@ def library_entities(spark: SparkSession, root: str, key: str = "library",
     ``cap`` rows by ``seq`` (ties by offset and position), failures
     included, so later rows are never looked up. Columns: the entity
     columns plus ``harvest_key, seq, rid, position, fetched_at, route,
-    reason, broken, valid, response_id``.
+    reason, broken, valid, response_id``, and ``modified``, when an item or
+    a collection last changed.
     """
     docs = read_table(spark, root, "library_docs")
     listed, _ = scan_library_listing(read_table(spark, root, "library_pages"))
@@ -119,13 +120,15 @@ def library_entities(spark: SparkSession, root: str, key: str = "library",
         # the listing is small next to the details; it is written once since the cap reads it twice
         listed = keep_first(materialize_table(listed, "library-listing"), "harvest_key",
                             ["seq", "offset", "position"], settings)
-    fetched = fetch_details(listed.select("harvest_key", "seq", "position", "uri"), docs)
+    fetched = fetch_details(listed.select("harvest_key", "seq", "offset", "position", "uri"), docs)
     routed = parse_library_docs(
         fetched.withColumn("status", F.coalesce(F.col("status"), F.lit(404)))
         .withColumn("fetched_at", F.col("response_fetched_at"))
         .withColumn("rid", F.col("response_id")))
     routed = routed.withColumn("reason", F.when(F.col("error") == "missing", F.lit("missing"))
                                .otherwise(F.col("reason")))
+    routed = routed.withColumn("modified", F.when(F.col("route").isin("item", "collection"), parse_instant(
+        F.try_variant_get("_v", "$.updated_at", "string"))))
     return normalize_library(routed, key)
 
 
@@ -194,7 +197,7 @@ def newspaper_entities(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     links, fatal = scan_link_manifest(read_table(spark, root, "newspaper_manifests"))
     links = links_of_sound_runs(links, fatal)
     docs = read_table(spark, root, "newspaper_docs")
-    fetched = fetch_details(links.select("harvest_key", "seq", F.col("manifest_id").alias("position"),
+    fetched = fetch_details(links.select("harvest_key", "seq", F.col("manifest_id").alias("position"), "place",
                                          F.col("link").alias("uri")), docs)
     parsed = parse_newspaper_docs(
         fetched.withColumn("status", F.coalesce(F.col("status"), F.lit(404)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from harvestkit.operators import accounting as acc
 from harvestkit.operators import reporting as rep
 from harvestkit.operators.sinks import status_documents
-from harvestkit.sources.json_listings import scan_book_pages, scan_dataset_index, scan_library_listing
+from harvestkit.sources.json_listings import (
+    missing_pages, parse_book_pages, parse_library_pages, scan_book_pages, scan_dataset_index, scan_library_listing)
 from harvestkit.sources.landed import read_table
 from harvestkit.sources.manifests import scan_link_manifest
 from harvestkit.sources.oai import oai_records, oai_sets, scan_oai
@@ -44,6 +45,24 @@ def run_throughput(spark: SparkSession, root: str) -> DataFrame:
     return acc.run_throughput(_t(spark, root, "attempts"))
 
 
+def open_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Records that must be harvested again: their newest attempt failed."""
+    return acc.open_failures(_t(spark, root, "attempts"))
+
+
+def uncovered_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods whose changes no finished run picked up, and where each service's next run must start."""
+    runs = _t(spark, root, "harvest_runs")
+    return acc.uncovered_periods(acc.latest_run_settings(runs), acc.derive_lifecycle(runs, _t(spark, root, "run_log")))
+
+
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages of books and of the library that each run still lacks, as ranges to request again."""
+    books = missing_pages(parse_book_pages(_t(spark, root, "book_pages")), "page_no", by_offset=False)
+    library = missing_pages(parse_library_pages(_t(spark, root, "library_pages")), "offset", by_offset=True)
+    return books.select(F.lit("books").alias("listing"), "*").unionByName(library.select(F.lit("library").alias("listing"), "*"))
+
+
 def late_attempts(spark: SparkSession, root: str, lag_seconds: int = 3600) -> DataFrame:
     """Runs with attempts logged more than ``lag_seconds`` after they happened."""
     return acc.late_attempts(_t(spark, root, "attempts"), lag_seconds)
@@ -77,17 +96,15 @@ def export_error_report(spark: SparkSession, root: str) -> DataFrame:
     return acc.error_reports(_t(spark, root, "attempts"))
 
 
-def reported_counts(spark: SparkSession, root: str, scanned_oai: DataFrame | None = None) -> DataFrame:
+def reported_counts(spark: SparkSession, root: str) -> DataFrame:
     """Advertised count of every registered run, from each service's listings."""
     settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
-    repository = (rep.reported_repository_pages(_t(spark, root, "oai_pages")) if scanned_oai is None
-                  else rep.reported_repository(scanned_oai))
     return rep.count_reported(settings, {
         "books": rep.reported_books(_t(spark, root, "book_pages")),
         "library": rep.reported_library(_t(spark, root, "library_pages")),
         "datasets": rep.reported_datasets(_t(spark, root, "dataset_docs")),
         "newspapers": rep.reported_newspapers(_t(spark, root, "newspaper_manifests")),
-        "repository": repository,
+        "repository": rep.reported_repository_pages(_t(spark, root, "oai_pages")),
     })
 
 
@@ -111,7 +128,7 @@ def listing_shortfall(spark: SparkSession, root: str) -> DataFrame:
                   "harvest_key", F.concat(F.lit("record:"), "identifier").alias("item")))
               .unionByName(oai_sets(scanned).select(
                   "harvest_key", F.concat(F.lit("set:"), "spec").alias("item"))))
-    return rep.listing_shortfall(reported_counts(spark, root, scanned), listed)
+    return rep.listing_shortfall(reported_counts(spark, root), listed)
 
 
 def harvest_progress(spark: SparkSession, root: str, every: int = 25) -> DataFrame:

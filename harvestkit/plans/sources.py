@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import parse_instant
 from harvestkit.operators import accounting as acc
-from harvestkit.operators import profiles
+from harvestkit.operators import hierarchy, history, profiles
+from harvestkit.operators.books import normalize_books
 from harvestkit.operators.datasets import normalize_datasets as _normalize_datasets
 from harvestkit.operators.datasets import parse_dataset_docs
 from harvestkit.operators.entities import sink_id_for
@@ -23,7 +26,7 @@ from harvestkit.operators.repository import (
 from harvestkit.functions.elements import master_image
 from harvestkit.plans import harvests as hv
 from harvestkit.sources.fetch import fetch_details as _fetch
-from harvestkit.sources.json_listings import is_dataset_index, scan_dataset_index, scan_library_listing
+from harvestkit.sources.json_listings import is_dataset_index, newest_per, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
 from harvestkit.sources.manifests import scan_link_manifest as _scan_manifest
 from harvestkit.sources.oai import chain_pages, chain_report, oai_records, oai_sets, scan_oai
@@ -122,8 +125,8 @@ def derive_access_images(spark: SparkSession, root: str) -> DataFrame:
     settings = acc.latest_run_settings(_t(spark, root, "harvest_runs"))
     pages = (parse_newspaper_docs(_t(spark, root, "newspaper_docs")).where(F.col("ok"))
              .join(settings.select("harvest_key", "endpoint"), "harvest_key", "left")
-             .select("response_id", F.array(master_image(F.format_string(
-                 "%s/?a=is&oid=%s&type=rawimage", F.col("endpoint"), F.col("page_id")))).alias("images")))
+             .select("response_id", F.array(master_image(F.concat(
+                 "endpoint", F.lit("/?a=is&oid="), "page_id", F.lit("&type=rawimage")))).alias("images")))
     return lib.unionByName(pages)
 
 
@@ -149,6 +152,29 @@ def _batch(spark, root):
     return hv.harvest_library(spark, root).entities
 
 
+def collection_subtrees(spark: SparkSession, root: str) -> DataFrame:
+    """Subcollections and items beneath each library collection at any depth."""
+    entities = _library(spark, root).where("valid and route in ('item', 'collection')").withColumn("rid", F.col("response_id"))
+    one = {route: hv.latest_per_sink_id(entities.where(F.col("route") == route), ["fetched_at", "rid"])
+           for route in ("item", "collection")}
+    return hierarchy.collection_subtrees(one["collection"], one["item"])
+
+
+def entity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every harvested entity, with the time for which it held."""
+    books, _ = hv.scan_book_pages(_t(spark, root, "book_pages"))
+    books = hv.validate_entities(normalize_books(
+        books.select("harvest_key", "page_id", "position", "fetched_at", "record", "record_id")).withColumn("service_key", F.lit("books")))
+    scanned = _scanned(spark, root)
+    seen = [history.sightings(books, "page_id", "position"),
+            history.sightings(_library(spark, root), "response_id"),
+            history.sightings(_normalize_datasets(_dataset_details(spark, root), "datasets"), "response_id"),
+            history.sightings(_sets(spark, root, scanned=scanned), "page_id", "position"),
+            history.sightings(_papers(spark, root, scanned=scanned), "page_id", "position"),
+            history.sightings(_pages(spark, root), "response_id")]
+    return history.entity_versions(reduce(DataFrame.unionByName, seen))
+
+
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """New, changed or unchanged class of each harvested library entity against the catalogue."""
     return profiles.catalog_changes(_t(spark, root, "catalog"), _batch(spark, root))
@@ -315,7 +341,8 @@ def normalize_newspaper_pages(spark: SparkSession, root: str) -> DataFrame:
 def newspaper_issue_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour pages named by harvested pages but never harvested."""
     pages = _pages(spark, root).where("valid")
-    one = hv.latest_per_sink_id(pages.withColumn("rid", F.col("response_id")), ["fetched_at", "rid"])
+    # page ids that share a sink_id are different pages all the same
+    one = newest_per(pages, ["source_id"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
     return profiles.newspaper_issue_gaps(one)
 
 

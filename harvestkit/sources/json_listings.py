@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import decode_surrogate_escapes, query_param
+from harvestkit.session import materialize_table
 
 _PAGE_SCHEMA = ("struct<numResults:string, windowSize:string, start:string, "
                 "results:array<string>, _corrupt_record:string>")
@@ -70,7 +71,6 @@ def scan_book_pages(pages: DataFrame, caps: DataFrame | None = None) -> tuple[Da
     meta = good.select("harvest_key", "page_no", F.size("j.results").alias("records"))
     if caps is not None:
         from harvestkit.operators.ranking import rank_in_groups
-        from harvestkit.session import materialize_table
         meta = materialize_table(meta, "book-pages")
     ends = (meta.where(F.col("records") == 0)
             .groupBy("harvest_key").agg(F.min("page_no").alias("end_page")))
@@ -106,19 +106,24 @@ def scan_book_pages(pages: DataFrame, caps: DataFrame | None = None) -> tuple[Da
                        "fetched_at"), rejects
 
 
+def parse_library_pages(pages: DataFrame) -> DataFrame:
+    """One row per library listing page with its offset, parse result and reject reason."""
+    return (pages.select("page_id", "harvest_key", "uri", "status", "body", "fetched_at")
+            .withColumn("offset", query_param(F.col("uri"), "start").try_cast("int"))
+            .withColumn("j", F.from_json("body", _LISTING_SCHEMA))
+            .withColumn("reason", F.coalesce(_reason(
+                F.col("status"),
+                F.col("j").isNotNull() & F.col("j._corrupt_record").isNull(),
+                F.col("j.results").isNotNull()), F.when(F.col("offset").isNull(), "no offset"))))
+
+
 def scan_library_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """List detail URIs of library listing pages (``/harvest?start=K``).
 
     Returns ``(uris, rejects)``; ``uris`` has ``harvest_key, offset, position,
     seq, uri, page_id, fetched_at``. A URI listed twice gives two rows.
     """
-    parsed = (pages.select("page_id", "harvest_key", "uri", "status", "body", "fetched_at")
-              .withColumn("offset", query_param(F.col("uri"), "start").try_cast("int"))
-              .withColumn("j", F.from_json("body", _LISTING_SCHEMA))
-              .withColumn("reason", F.coalesce(_reason(
-                  F.col("status"),
-                  F.col("j").isNotNull() & F.col("j._corrupt_record").isNull(),
-                  F.col("j.results").isNotNull()), F.when(F.col("offset").isNull(), "no offset"))))
+    parsed = parse_library_pages(pages)
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         "harvest_key", "page_id", "uri", "reason")
     good = newest_per(parsed.where(F.col("reason").isNull()),
@@ -136,6 +141,44 @@ def scan_library_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def missing_pages(parsed: DataFrame, number: str, by_offset: bool) -> DataFrame:
+    """Per run, the listing pages that a full listing still lacks, as ranges of page numbers.
+
+    ``parsed`` is as :func:`parse_book_pages` or :func:`parse_library_pages`
+    give it, and ``number`` its column of page numbers: 1, 2, ... or, if
+    ``by_offset``, the offsets 0, window, 2 * window, ... Total and window are
+    those of the run's lowest usable page. A later failed fetch of a page takes
+    nothing back. Gaps are found between neighbouring pages that exist, so no
+    row is made for a missing page. Without a total and a window the other
+    columns are null. ``last_full`` tells whether the highest page with results
+    is full, in which case there may be more than advertised.
+    """
+    whole = lambda c: F.trim(c).try_cast("long")
+    good = newest_per(parsed.where("reason is null"), ["harvest_key", number], [F.col("fetched_at").desc(), F.col("page_id").desc()]).select(
+        "harvest_key", F.col(number).cast("long").alias("no"), whole(F.col("j.numResults")).alias("total"),
+        whole(F.col("j.windowSize")).alias("window"), F.size("j.results").alias("results"))
+    good = materialize_table(good, "listing-pages")
+    runs = good.groupBy("harvest_key").agg(
+        F.min_by(F.struct("total", "window"), "no").alias("first"),
+        F.max_by("results", F.when(F.col("results") > 0, F.col("no"))).alias("last_results")).select("harvest_key", "first.*", "last_results")
+    runs = runs.where("total >= 0 and window > 0")
+    step = F.col("window") if by_offset else F.lit(1)
+    start = F.lit(0 if by_offset else 1)
+    end = start + F.expr("(total + window - 1) div window") * step  # the number after the last expected one
+    bounded = runs.select("harvest_key", step.alias("step"), start.cast("long").alias("start"), end.alias("end"))
+    there = good.select("harvest_key", "no").join(bounded, "harvest_key").where("no >= start and no < end and (no - start) % step = 0")
+    # a gap lies between a page (or the start) and the next one (or the end)
+    marks = there.select("harvest_key", "step", "no").unionByName(bounded.select("harvest_key", "step", (F.col("start") - F.col("step")).alias("no"))).unionByName(
+        bounded.select("harvest_key", "step", F.col("end").alias("no")))
+    after = F.lead("no").over(Window.partitionBy("harvest_key").orderBy("no"))
+    gaps = marks.withColumn("next", after).where("next - no > step").groupBy("harvest_key").agg(F.array_sort(F.collect_list(
+        F.struct((F.col("no") + F.col("step")).alias("first"), (F.col("next") - F.col("step")).alias("last")))).alias("missing"))
+    told = runs.join(gaps, "harvest_key", "left").select(
+        "harvest_key", "total", F.coalesce("missing", F.array().cast("array<struct<first:bigint,last:bigint>>")).alias("missing"),
+        (F.col("last_results") >= F.col("window")).alias("last_full"))
+    return parsed.select("harvest_key").distinct().join(told, "harvest_key", "left")
+
+
 def is_dataset_index(uri: F.Column) -> F.Column:
     """The dataset index is the response whose URI path ends in ``/datasets``."""
     return uri.rlike(r"^[^?#]*/datasets([?#].*)?$")

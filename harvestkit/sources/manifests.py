@@ -34,8 +34,8 @@ def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links of finished manifests and the runs with an unusable one.
 
     Returns ``(links, fatal)``: ``links`` has one row per ``<link>`` of every
-    finished manifest (``harvest_key, manifest_id, link, seq, fetched_at``,
-    ``seq`` a 64-bit hash of the link); ``fatal`` has one ``harvest_key,
+    finished manifest (``harvest_key, manifest_id, link, seq, place, fetched_at``,
+    ``seq`` a 64-bit hash of the link, ``place`` its place in the manifest); ``fatal`` has one ``harvest_key,
     reason`` row per run with an unfinished, malformed or failed manifest. A
     harvest drops the links of fatal runs (:func:`links_of_sound_runs`).
     """
@@ -43,8 +43,8 @@ def scan_link_manifest(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http "), F.col("status").cast("string")))
               .when(is_finished(F.col("body")), F.lit("malformed manifest")).otherwise(F.lit("unfinished manifest")))
     fatal = m.where(F.col("links").isNull()).select("harvest_key", reason.alias("reason")).dropDuplicates(["harvest_key"])
-    links = (m.select("harvest_key", "manifest_id", "fetched_at", F.explode("links").alias("link"))
-             .select("harvest_key", "manifest_id", "link", F.xxhash64("link").alias("seq"), "fetched_at"))
+    links = (m.select("harvest_key", "manifest_id", "fetched_at", F.posexplode("links").alias("place", "link"))
+             .select("harvest_key", "manifest_id", "link", F.xxhash64("link").alias("seq"), "place", "fetched_at"))
     return links, fatal
 
 
