@@ -19,16 +19,23 @@ from pyspark.sql import functions as F
 from harvestkit.llm.words import number_distinct
 from harvestkit.session import materialize_table, ship_package
 
-#: Documents in a block; bounds a task's memory.
-BLOCK = 800
+#: Bytes of text (or of stored keys) in a block, about; bounds a task's memory. A longer text is a block's only large one.
+BLOCK = 4 << 20
+#: What a document weighs besides its text, so that very many short ones don't share a block.
+LEAST = 256
 
 Counted = list[tuple[np.ndarray, np.ndarray]]  # for each kind of key: sorted distinct keys and their counts
 
 
-def in_blocks(docs: DataFrame, size: int = BLOCK) -> tuple[DataFrame, int]:
-    """Deal documents (doc_id and others) into blocks of about ``size``; returns them with ``_block``, and the number of blocks."""
-    blocks = max(1, -(-docs.count() // size))
-    return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), blocks
+def in_blocks(docs: DataFrame, column: str = "text", size: int = BLOCK) -> tuple[DataFrame, int]:
+    """Deal documents (doc_id, ``column`` and others) into blocks of about ``size`` bytes.
+
+    Returns them with ``_block``, and the number of blocks. Documents without
+    a doc_id, or with the same one, are spread like all others.
+    """
+    weight = docs.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + LEAST)).first()[0] or 0
+    blocks = max(1, -(-weight // size))
+    return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", column), F.lit(blocks)).cast("int")), blocks
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -50,7 +57,7 @@ def corpus_counts(docs: DataFrame, blocks: int, count: Callable[[pa.Table], Coun
     up over all rows to the number of different keys counted and their total.
     """
     ship_package(docs.sparkSession)
-    bits = (blocks // 2).bit_length()  # ranges grow in number with the blocks, so each stays as large
+    bits = (blocks // 4).bit_length()  # ranges grow in number with the blocks, so each stays as large
     borders = (np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, np.uint64)
 
     def send(table: pa.Table) -> pa.Table:

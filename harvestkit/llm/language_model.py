@@ -9,6 +9,7 @@ the counts that predict it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestkit.llm.counting import Counted, corpus_counts, in_blocks, totals_of, with_counts
-from harvestkit.llm.words import mix, number_distinct, words_of
+from harvestkit.llm.words import mix, number_distinct, slices, words_of
+from harvestkit.session import materialize_table
 
 END = np.uint64(0x656E64)   # the end token, which also stands before a text's first word
 STEPS = 4                   # probabilities are told apart by so many steps an octave while weights are learnt
 NEVER = 250                 # marks a probability of 0 there
+WIDTH = 6                   # bytes of a stored count
 
 
 @dataclass
@@ -63,6 +66,17 @@ def _octave(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1]
 
 
+def _stored(counts: np.ndarray) -> bytes:
+    """Counts by bytes, all lowest ones first: the high ones are mostly 0 and take no room once compressed."""
+    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH].T).tobytes()
+
+
+def _read(stored: bytes) -> np.ndarray:
+    whole = np.zeros((len(stored) // WIDTH, 8), np.uint8)
+    whole[:, :WIDTH] = np.frombuffer(stored, np.uint8).reshape(WIDTH, -1).T
+    return whole.view("<i8").ravel()
+
+
 def learn_weights(cells: np.ndarray, floor: float, rounds: int = 60) -> np.ndarray:
     """Mixture weights (pair, word, floor) of each bucket, by expectation-maximisation.
 
@@ -99,38 +113,46 @@ def score_texts(docs: DataFrame) -> DataFrame:
         with np.errstate(divide="ignore"):
             return np.where(p > 0, np.minimum(np.round(-np.log2(p) * STEPS), NEVER - 1), NEVER).astype(np.int64)
 
-    def deleted(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return pa.table({"cell": pa.array([], pa.int64()), "tokens": pa.array([], pa.int64())})
-        t = tokens_of(table)
-        word, pair = totals_of(answers, 0), totals_of(answers, 1)[t.pair][t.learnt]
-        context, own = word[t.before][t.learnt], word[t.word][t.learnt]
-        codes = _octave(context - 1) << 16 | steps((pair - 1) / np.maximum(context - 1, 1)) << 8 | steps((own - 1) / max(total - 1, 1))
-        cell, n = np.unique(codes, return_counts=True)
-        return pa.table({"cell": cell, "tokens": n})
-
-    cells = with_counts(blocks, counts, deleted, "cell long, tokens long")
-    found = np.array(cells.groupBy("cell").agg(F.sum("tokens")).collect(), np.int64).reshape(-1, 2)  # a few thousand cells
+    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """The counts behind each document's tokens; the first row also has the block's learning tokens by cell."""
+        types = [table.schema.field("doc_id").type, pa.bool_(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        columns = [[]] * 6
+        if len(table):
+            t = tokens_of(table)
+            word, pairs = totals_of(answers, 0), totals_of(answers, 1)[t.pair]
+            pair, context, own = pairs[t.learnt], word[t.before][t.learnt], word[t.word][t.learnt]
+            codes = (_octave(context - 1) << 16 | steps((pair - 1) / np.maximum(context - 1, 1)) << 8
+                     | steps((own - 1) / max(total - 1, 1)))
+            cell, n = np.unique(codes, return_counts=True)
+            at, rest = t.first_of.tolist(), [None] * (len(table) - 1)
+            cut = lambda counts: [_stored(counts[a:b]) for a, b in zip(at[:-1], at[1:])]
+            columns = [table["doc_id"].combine_chunks(), table["held_out"].combine_chunks(), cut(word[t.word]), cut(pairs), [cell, *rest], [n, *rest]]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, types)], ["doc_id", "held_out", "own", "pair", "cell", "tokens"])
+
+    # the texts are not needed any more: all that follows comes from these counts
+    looked = materialize_table(with_counts(
+        blocks, counts, look_up, "doc_id long, held_out boolean, own binary, pair binary, cell array<long>, tokens array<long>"), "tokens")
+    cells = looked.where("cell is not null").select(F.explode(F.arrays_zip("cell", "tokens")).alias("c"))
+    found = np.array(cells.groupBy("c.cell").agg(F.sum("c.tokens")).collect(), np.int64).reshape(-1, 2)  # a few thousand cells
     weights = learn_weights(np.stack([found[:, 0] >> 16, found[:, 0] >> 8 & 255, found[:, 0] & 255, found[:, 1]], 1), floor)
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            table = table.slice(0, 0)
-            return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], **{
-                c: pa.array([], k) for c, k in (("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
-                                                ("base_score", pa.float64()), ("score", pa.float64()))}})
-        t = tokens_of(table)
-        word, pair = totals_of(answers, 0), totals_of(answers, 1)[t.pair]
-        context, own = word[t.before], word[t.word]
-        w = weights[:, _octave(context)]
-        p = w[0] * pair / np.maximum(context, 1) + w[1] * own / max(total, 1) + w[2] * floor
-        base = np.log10((own + 0.1) / (total + 0.1 * (distinct + 1)))
-        per_text = lambda x: np.add.reduceat(x, t.first_of[:-1])
-        return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": np.diff(t.first_of),
-                         "n_known": per_text((own > 0).astype(np.int64)), "train_tokens": np.full(len(table), total, np.int64),
-                         "base_score": per_text(base), "score": per_text(np.log10(p))})
-    return with_counts(blocks, counts, score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                              "train_tokens long, base_score double, score double")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, "own")):
+            each = [_read(own) for own in part["own"].to_pylist()]
+            n = np.array([len(x) for x in each])
+            own, pair = np.concatenate(each), np.concatenate([_read(p) for p in part["pair"].to_pylist()])
+            first = np.cumsum(n) - n
+            context = np.append(0, own[:-1])
+            context[first] = own[first + n - 1]  # a text's last token is the end, which also stands before its first
+            w = weights[:, _octave(context)]
+            p = w[0] * pair / np.maximum(context, 1) + w[1] * own / max(total, 1) + w[2] * floor
+            base = np.log10((own + 0.1) / (total + 0.1 * (distinct + 1)))
+            per_text = lambda x: pa.array(np.add.reduceat(x, first))
+            yield pa.record_batch([part["doc_id"], part["held_out"], pa.array(n), per_text((own > 0).astype(np.int64)),
+                                   pa.array(np.full(len(part), total, np.int64)), per_text(base), per_text(np.log10(p))],
+                                  ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    return looked.select("doc_id", "held_out", "own", "pair").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
