@@ -2,8 +2,8 @@
 
 Each line is judged on its own: is it punctuated like prose, does it look like a
 navigation bar, is it mostly common boilerplate or a repeat of an earlier line?
-Failing lines are taken out, and a document that loses too much of its
-text that way is rejected. Documents that are too short or repeat themselves
+Failing lines are removed, and a document that loses too much of its text
+that way is rejected. Documents that are too short or repeat themselves
 too much are rejected whatever their lines look like.
 """
 
@@ -81,8 +81,20 @@ def _repeat_words(words: Words, k: int) -> np.ndarray:
     return np.diff(_running(np.cumsum(edge[:-1]) > 0)[words.first])
 
 
+def _without(raw: bytes, offsets: list[int], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes | None]:
+    """Each text without its lines from ``start`` to ``end`` (and their newlines); None for texts that lose nothing."""
+    cleaned = [None] * (len(offsets) - 1)
+    for i in np.unique(text).tolist():
+        at, kept = offsets[i], []
+        for a, b in zip(start[text == i].tolist(), end[text == i].tolist()):
+            kept.append(raw[at:a])
+            at = min(b + 1, offsets[i + 1])
+        cleaned[i] = b"".join(kept) + raw[at:offsets[i + 1]]
+    return cleaned
+
+
 def judge(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
-    """Counts and verdicts of each text."""
+    """Counts and verdicts of each text, and its ``cleaned`` text if it has failing lines."""
     words = words_of(texts)
     data, offsets, n_texts = words.data, words.offsets, len(words.counts)
     inside = np.zeros(len(data) + 1, np.int8)
@@ -122,40 +134,49 @@ def judge(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
     fails |= 100 * _sums(_running(common), first, last) > rules.boilerplate_percent * n
     lost = np.bincount(text, _sums(letters, start, end) * fails, n_texts).astype(np.int64)
 
+    cleaned = np.array(_without(data.tobytes(), offsets.tolist(), text[fails], start[fails], end[fails]) + [None], object)[:-1]
+
     n_words, chars = words.counts, _sums(letters, offsets[:-1], offsets[1:])
     repeats = _repeat_words(words, 8)
     failed = (n_words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * n_words)
     return {"n_words": n_words, "word_chars": chars, "n_symbols": _sums(symbols, offsets[:-1], offsets[1:]),
             "n_dup_lines": np.bincount(text, later, n_texts).astype(np.int64), "n_repeat_words": repeats,
             "lost_chars": lost, "base_failed": failed,
-            "kept": ~failed & (100 * lost <= rules.max_lost_percent * chars)}
+            "kept": ~failed & (100 * lost <= rules.max_lost_percent * chars), "cleaned": cleaned}
 
 
 def quality_with(spark: SparkSession, rules: QualityRules = QualityRules()) -> Callable[[Column], Column]:
-    """A column function from text to a struct of counts and the verdict ``kept``.
+    """A column function from text to a struct of counts, the verdict ``kept`` and the text without its failing lines.
 
-    A null text counts as empty, which is too short to keep. Words are counted
+    ``cleaned`` is null where no line fails. The counts are those of the whole
+    text. A null text counts as empty, which is too short to keep. Words are counted
     over the whole text, whatever its length.
     """
     ship_package(spark)
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lost_chars long"
 
-    @F.arrow_udf(f"struct<{counts.replace(' long', ': long')}, base_failed: boolean, kept: boolean>")
+    @F.arrow_udf(f"struct<{counts.replace(' long', ': long')}, base_failed: boolean, kept: boolean, cleaned: string>")
     def quality(texts: pa.Array) -> pa.Array:
         parts = [judge(p["text"], rules) for p in slices(pa.record_batch([texts], ["text"]))]
         parts = parts or [judge(texts, rules)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([p[k] for p in parts])) for k in parts[0]], list(parts[0]))
-    return quality
+        columns = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+        return pa.StructArray.from_arrays([pa.array(c, pa.binary()).cast(pa.string()) if k == "cleaned" else pa.array(c)
+                                           for k, c in columns.items()], list(columns))
+    return quality.asNondeterministic()  # or Spark judges texts once for a filter and again for what it lets through
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and verdict of every document."""
+    """Counts and verdict of every document, with a digest of what its failing lines leave."""
     quality = quality_with(spark)
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return docs.select("doc_id", quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+    left = F.sha2(F.coalesce("q.cleaned", "text", F.lit("")), 256).alias("cleaned_sha256")
+    return docs.select("doc_id", "text", quality(F.col("text")).alias("q")).select("doc_id", "q.*", left).drop("cleaned")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that pass the quality rules, with their columns unchanged."""
+    """The documents that pass the quality rules, without the lines that fail them; other columns stay, n_chars follows the text."""
     verdict = quality_with(spark)(F.col("text"))
-    return docs.select("*", verdict.alias("_quality")).where("_quality.kept").select(*docs.columns)
+    kept = docs.select("*", verdict.alias("_quality")).where("_quality.kept").withColumn("text", F.coalesce("_quality.cleaned", "text"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(*docs.columns)
