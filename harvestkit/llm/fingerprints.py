@@ -31,7 +31,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     """
     pieces = F.filter(F.split(F.col(text), PARAGRAPH_END), lambda p: p != "")
     rows = texts.select(*keys, F.explode_outer(pieces).alias("_p"))
-    hashed = rows.select(*keys, "_p", *[F.when(F.col("_p").isNotNull(), F.xxhash64("_p", F.lit(i))).alias(f"_h{i}")
+    # the number comes first, so that each hash reads the paragraph from a start of its own
+    hashed = rows.select(*keys, "_p", *[F.when(F.col("_p").isNotNull(), F.xxhash64(F.lit(i), "_p")).alias(f"_h{i}")
                                         for i in range(EXACT_HASHES + 1)])
     halves = (lambda h: h.bitwiseAND(LOW), lambda h: F.shiftrightunsigned(h, 32))
     exact = [F.sum(half(F.col(f"_h{i}"))) for i in range(EXACT_HASHES) for half in halves]

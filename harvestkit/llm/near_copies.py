@@ -208,7 +208,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("speaker"))
     speakers = classes.select(F.col("speaker").alias("doc_id"))
     likely = full.where("shingles is not null").join(speakers, "doc_id").dropDuplicates(["doc_id"])
-    blocks, n_blocks = in_blocks(materialize_table(likely, "speakers"))
+    blocks, n_blocks = in_blocks(materialize_table(likely, "speakers"), "shingles")
     counts = corpus_counts(blocks, n_blocks, _count_stored)
     sets = materialize_table(with_counts(
         blocks, counts, _rarest, "doc_id long, n_shingles long, shingles binary, largest long, typical double, rare array<long>"), "speakers")
@@ -235,6 +235,11 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-copy class, that with the smallest doc_id, with its columns unchanged."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-copy class, that with the smallest doc_id, with its columns unchanged.
+
+    Rows with the same doc_id are one document and stay or go together. Rows
+    without a doc_id can't be told apart, so they all stay.
+    """
+    named = docs.where("doc_id is not null")
+    first = near_copies(named).where("doc_id = component_id").select("doc_id").distinct()
+    return named.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))

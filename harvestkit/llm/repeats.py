@@ -63,9 +63,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) ->
 
     ``docs`` has doc_id and text. Gives doc_id and ``windows``: the first word
     (from 0) of every repeated window of ``length`` words. Rows with the same
-    doc_id count as one document's texts and don't repeat each other.
+    doc_id count as one document's texts and don't repeat each other. Rows
+    without a doc_id have no place in the order, so they neither repeat others
+    nor are repeated.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
 
     def choose(part: pa.RecordBatch) -> list[pa.Array]:
         words = words_of(part["text"])
@@ -109,7 +111,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) ->
     Adds ``kept_text`` (the words that stay, joined by one space; null where
     nothing was removed), ``n_words`` and ``n_removed``. A null text has no words.
     """
-    marked = docs.join(find_repeats(docs, length, anchor).withColumnRenamed("doc_id", "_id").hint("shuffle_hash"),
+    marked = docs.join(find_repeats(docs, length, anchor).toDF("_id", "_windows").hint("shuffle_hash"),
                        F.col("doc_id") == F.col("_id"), "left").drop("_id")
     ship_package(docs.sparkSession)
 
@@ -135,7 +137,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) ->
                 kept.append(b" ".join(raw[a:b] for a, b in zip(words.start[stay].tolist(), words.end[stay].tolist())).decode())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
-    return marked.withColumn("_cut", cut("text", "windows")).select(*docs.columns, "_cut.*")
+    cut = cut.asNondeterministic()  # or Spark cuts texts once for a filter and again for what it lets through
+    return marked.withColumn("_cut", cut("text", "_windows")).select(*docs.columns, "_cut.*")
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -149,9 +152,11 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without their repeated passages; those with nothing left are dropped.
 
-    Texts without repeats stay as they are.
+    Texts without repeats stay as they are; n_chars follows the text, all other columns stay.
     """
-    cut = cut_repeats(docs.drop("n_words", "n_removed", "kept_text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    cut = cut_repeats(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_row")))
     text = F.coalesce("kept_text", "text")
-    return (cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.where("n_removed = 0 or n_removed < n_words").select(
+        *[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])

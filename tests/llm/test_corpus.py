@@ -144,7 +144,7 @@ def test_language_model_prefers_known_texts(docs):
 
 def test_mixture_weights_are_learnt_from_all_texts(docs, monkeypatch):
     seen, learn = [], language_model.learn_weights
-    monkeypatch.setattr(language_model, "in_blocks", lambda d: counting.in_blocks(d, 1))
+    monkeypatch.setattr(language_model, "in_blocks", lambda d: counting.in_blocks(d, size=500))
     monkeypatch.setattr(language_model, "learn_weights", lambda cells, floor: seen.append(cells[:, 3].sum()) or learn(cells, floor))
     many = docs.union(docs.selectExpr("doc_id + 100", "text", "kept")).selectExpr("doc_id", "text", "false as held_out")
     scored = language_model.score_texts(many).collect()
@@ -200,3 +200,42 @@ def test_empty_tables(spark, docs):
     assert near_copies.near_copies(none).count() == repeats.cut_repeats(none).count() == 0
     assert packing.pack_documents(spark, none, "").count() == 0
     assert language_model.score_texts(none.selectExpr("doc_id", "text", "false as held_out")).count() == 0
+
+
+def test_scores_equal_those_of_plain_counts(spark, docs, monkeypatch):
+    """Known tokens and base scores by the definition, and a model score that is a mixture of plain shares."""
+    import math
+    monkeypatch.setattr(language_model, "in_blocks", lambda d: counting.in_blocks(d, size=900))
+    weights, learn = [], language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda cells, floor: weights.append(learn(cells, floor)) or weights[0])
+    tokens = {i: [*(w.lower() for w in WORD.findall(t or "")), None] for i, t in enumerate(ODD)}
+    learnt = [t for i, t in tokens.items() if i % 4]
+    word = Counter(w for t in learnt for w in t)
+    pair = Counter(p for t in learnt for p in zip([None, *t], t))
+    total, known = sum(word.values()), len(word)
+    scored = {r.doc_id: r for r in language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 4 = 0 as held_out")).collect()}
+    for i, t in tokens.items():
+        r, mixed = scored[i], 0.0
+        for before, w in zip([None, *t], t):
+            a, b, c = weights[0][:, word[before].bit_length()]
+            mixed += math.log10(a * pair[before, w] / max(word[before], 1) + b * word[w] / total + c / (known + 1))
+        base = sum(math.log10((word[w] + .1) / (total + .1 * (known + 1))) for w in t)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i % 4 == 0, len(t), sum(word[w] > 0 for w in t), total)
+        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(mixed)
+
+
+def test_failing_lines_are_removed(spark):
+    menu, article = "Home / About us / Search", PROSE + "\n\n" + PROSE.replace("word", "term") + "\n"
+    rows = [(1, f"{menu}\n{article}", 9), (2, article, 9), (3, f"{article}{menu}", 9), (4, menu, 9), (5, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in quality.keep_good(spark, docs, "").collect()} == {1: article, 2: article, 3: article}
+    assert quality.keep_good(spark, docs.limit(0), "").count() == 0
+
+
+def test_rows_without_a_doc_id(spark):
+    long = " ".join(f"w{i}" for i in range(70))
+    rows = [(None, long, "a", 1), (None, long, "b", 2), (3, long, "c", 3), (4, long, "d", 4), (4, long, "e", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, windows string, n_words int")
+    assert sorted(r.windows for r in near_copies.keep_one_of_each(spark, docs, "").collect()) == ["a", "b", "c"]
+    left = {r.windows: (r.text, r.n_words) for r in repeats.drop_repeats(spark, docs, "").collect()}
+    assert left == {w: (long, n) for _, _, w, n in rows[:3]}
