@@ -97,6 +97,24 @@ def append_ledger(df: DataFrame, path: str) -> None:
     df.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
+def as_rejects(df: DataFrame, source: str, record: str | None = None) -> DataFrame:
+    """Rows that a job sets aside, in one form for all jobs: ``harvest_key, source, uri, record, reason``.
+
+    ``record`` names the column that identifies the record. The reason is
+    ``reason``, or else the ``broken`` rules.
+    """
+    text = lambda c: (F.col(c) if c in df.columns else F.lit(None)).cast("string")
+    reason = F.array_join("broken", "; ") if "broken" in df.columns else F.col("reason")
+    return df.select("harvest_key", F.lit(source).alias("source"), text("uri").alias("uri"),
+                     text(record or "").alias("record"), reason.alias("reason"))
+
+
+def quarantine(rejects: DataFrame, out_dir: str | None) -> None:
+    """Append :func:`as_rejects` rows to the ``rejects`` table under ``out_dir``, if there is one."""
+    if out_dir is not None:
+        rejects.write.mode("append").parquet(os.path.join(out_dir, "rejects"))
+
+
 def status_documents(status: DataFrame) -> DataFrame:
     """Status document of each run from its harvest status row.
 
@@ -186,4 +204,4 @@ def deliver_entities(documents: DataFrame, endpoint: str, parallelism: int,
 
 
 __all__ = ["upsert_entities", "latest_per_sink_id", "sink_documents", "write_snapshot",
-           "append_ledger", "status_documents", "deliver_entities"]
+           "append_ledger", "as_rejects", "quarantine", "status_documents", "deliver_entities"]

@@ -25,7 +25,7 @@ from harvestkit.operators.ranking import keep_first
 from harvestkit.operators.repository import (
     filter_datestamp_range, normalize_oai_sets, normalize_papers, qualified_rule, tag_rule,
     transform_elements, union_sets_and_records)
-from harvestkit.operators.sinks import latest_per_sink_id, upsert_entities, write_snapshot
+from harvestkit.operators.sinks import as_rejects, latest_per_sink_id, upsert_entities, write_snapshot
 from harvestkit.session import materialize_table
 from harvestkit.sources.fetch import fetch_details
 from harvestkit.sources.json_listings import scan_book_pages, scan_dataset_index, scan_library_listing
@@ -47,7 +47,8 @@ class HarvestResult:
 
     entities: DataFrame      # one row per sink_id, ENTITY_OUT + service_key, fetched_at
     candidates: DataFrame    # every valid entity before the per-sink_id choice
-    rejects: DataFrame       # harvest_key, source, reason
+    rejects: DataFrame       # harvest_key, source, uri, record, reason
+    events: DataFrame | None = None  # fatal events of runs that can't go on
 
     def write(self, out_dir: str, catalog: DataFrame | None = None,
               status: DataFrame | None = None, errors: DataFrame | None = None) -> dict:
@@ -62,6 +63,9 @@ class HarvestResult:
         paths["catalog"] = write_snapshot(merged, out_dir, "catalog")
         paths["rejects"] = os.path.join(out_dir, "rejects")
         self.rejects.write.mode("append").parquet(paths["rejects"])
+        if self.events is not None:
+            paths["events"] = os.path.join(out_dir, "events")
+            self.events.write.mode("append").parquet(paths["events"])
         if status is not None:
             paths["status"] = os.path.join(out_dir, "status")
             status.write.mode("append").parquet(paths["status"])
@@ -71,15 +75,10 @@ class HarvestResult:
         return paths
 
 
-def _finish(valid: DataFrame, rejects: DataFrame) -> HarvestResult:
+def _finish(valid: DataFrame, rejects: DataFrame, events: DataFrame | None = None) -> HarvestResult:
     winners = latest_per_sink_id(valid, WIN_ORDER)
     cols = ENTITY_OUT + ["container_name", "service_key", "fetched_at"]
-    return HarvestResult(winners.select(*cols), valid, rejects)
-
-
-def _rejects(df: DataFrame, source: str) -> DataFrame:
-    return df.select("harvest_key", F.lit(source).alias("source"),
-                     F.array_join("broken", "; ").alias("reason"))
+    return HarvestResult(winners.select(*cols), valid, rejects, events)
 
 
 def harvest_books(spark: SparkSession, root: str, key: str = "books") -> HarvestResult:
@@ -92,10 +91,9 @@ def harvest_books(spark: SparkSession, root: str, key: str = "books") -> Harvest
         normalize_books(capped.select("harvest_key", "seq", "rid", "position", "fetched_at",
                                       "record", "record_id"), key)
         .withColumn("service_key", F.lit(key)))
-    no_id = capped.where(F.col("record_id").isNull()).select(
-        "harvest_key", F.lit("book").alias("source"), F.lit("record without integer id").alias("reason"))
-    rejects = (_rejects(ents.where(~F.col("valid")), "book").unionByName(no_id)
-               .unionByName(bad_pages.select("harvest_key", F.lit("book page").alias("source"), "reason")))
+    no_id = capped.where(F.col("record_id").isNull()).withColumn("reason", F.lit("record without integer id"))
+    rejects = (as_rejects(ents.where(~F.col("valid")), "book", "source_id").unionByName(as_rejects(no_id, "book", "seq"))
+               .unionByName(as_rejects(bad_pages, "book page", "page_id")))
     return _finish(ents.where("valid"), rejects)
 
 
@@ -136,7 +134,7 @@ def harvest_library(spark: SparkSession, root: str, key: str = "library") -> Har
     """Listing -> cap per run -> detail lookup -> route by class -> normalise -> newest per sink_id."""
     settings = acc.latest_run_settings(read_table(spark, root, "harvest_runs"))
     ents = library_entities(spark, root, key, settings=settings)
-    rejects = _rejects(ents.where(~F.col("valid")), "library")
+    rejects = as_rejects(ents.where(~F.col("valid")), "library", "source_id")
     return _finish(ents.where("valid"), rejects)
 
 
@@ -159,8 +157,8 @@ def harvest_datasets(spark: SparkSession, root: str, key: str = "datasets") -> H
     ents = normalize_datasets(parsed, key)
     ents = ents.withColumn("broken", F.when(F.col("error") == "missing", F.array(F.lit("missing")))
                            .otherwise(F.col("broken")))
-    rejects = (_rejects(ents.where(~F.col("valid")), "dataset")
-               .unionByName(bad_index.select("harvest_key", F.lit("dataset index").alias("source"), "reason")))
+    rejects = (as_rejects(ents.where(~F.col("valid")), "dataset", "source_id")
+               .unionByName(as_rejects(bad_index, "dataset index")))
     return _finish(ents.where("valid"), rejects)
 
 
@@ -186,9 +184,8 @@ def harvest_repository(spark: SparkSession, root: str, key: str = "repository")
     """Sets and records of each run's OAI chain -> COLLECTION and PAPER entities -> newest per sink_id."""
     scanned, sets, papers = repository_feed(spark, root, key)
     feed = union_sets_and_records(sets, papers).withColumn("rid", F.col("page_id"))
-    rejects = (_rejects(feed.where(~F.col("valid")), "repository")
-               .unionByName(page_errors(scanned).select(
-                   "harvest_key", F.lit("oai page").alias("source"), "reason")))
+    rejects = (as_rejects(feed.where(~F.col("valid")), "repository", "identifier")
+               .unionByName(as_rejects(page_errors(scanned), "oai page", "page_id")))
     return _finish(feed.where("valid"), rejects)
 
 
@@ -214,10 +211,9 @@ def newspaper_entities(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def harvest_newspapers(spark: SparkSession, root: str) -> HarvestResult:
     """Finished manifests -> newest page response per link -> parse -> newest per sink_id."""
     ents, fatal = newspaper_entities(spark, root)
-    rejects = (_rejects(ents.where(~F.col("valid")), "newspaper")
-               .unionByName(fatal.select("harvest_key", F.lit("newspaper manifest").alias("source"),
-                                         "reason")))
-    return _finish(ents.where("valid"), rejects)
+    rejects = (as_rejects(ents.where(~F.col("valid")), "newspaper", "source_id")
+               .unionByName(as_rejects(fatal, "newspaper manifest")))
+    return _finish(ents.where("valid"), rejects, fatal_events(fatal))
 
 
 def harvest_all_sources(spark: SparkSession, root: str) -> DataFrame:

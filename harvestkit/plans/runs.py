@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from harvestkit.operators import accounting as acc
 from harvestkit.operators import reporting as rep
-from harvestkit.operators.sinks import status_documents
+from harvestkit.operators.sinks import append_ledger, status_documents
+from harvestkit.session import materialize_table
 from harvestkit.sources.json_listings import (
     missing_pages, parse_book_pages, parse_library_pages, scan_book_pages, scan_dataset_index, scan_library_listing)
 from harvestkit.sources.landed import read_table
@@ -160,6 +161,10 @@ def harvest_status(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("messages", F.array().cast("array<string>")).alias("messages")))
 
 
-def export_harvest_status(spark: SparkSession, root: str) -> DataFrame:
-    """Status document of every run for the sink."""
-    return status_documents(harvest_status(spark, root))
+def export_harvest_status(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Status document of every run for the sink; also appended to the Parquet folder ``ledger``, if given."""
+    documents = status_documents(harvest_status(spark, root))
+    if ledger is not None:
+        documents = materialize_table(documents, "status")
+        append_ledger(documents, ledger)
+    return documents

@@ -23,13 +23,16 @@ from harvestkit.operators.repository import (
     filter_datestamp_range as _datestamp, lower_element_rule, normalize_oai_sets as _norm_sets,
     normalize_papers as _norm_papers, qualified_rule, tag_rule, transform_elements as _transform,
     union_sets_and_records as _union)
+from harvestkit.operators.sinks import as_rejects, quarantine, write_snapshot
+from harvestkit.operators.sinks import upsert_entities as _upsert
 from harvestkit.functions.elements import master_image
 from harvestkit.plans import harvests as hv
+from harvestkit.session import materialize_table
 from harvestkit.sources.fetch import fetch_details as _fetch
 from harvestkit.sources.json_listings import is_dataset_index, newest_per, scan_dataset_index, scan_library_listing
 from harvestkit.sources.landed import read_table
 from harvestkit.sources.manifests import scan_link_manifest as _scan_manifest
-from harvestkit.sources.oai import chain_pages, chain_report, oai_records, oai_sets, scan_oai
+from harvestkit.sources.oai import chain_pages, chain_report, oai_records, oai_sets, page_errors, scan_oai
 
 ENTITY_COLS = ["sink_id", "source_id", "source_uri", "parent_sink_id", "container_sink_id",
                "container_name", "variant", "media_type", "full_text", "elements", "images"]
@@ -41,9 +44,13 @@ def _t(spark, root, name):
 
 # ---- library -------------------------------------------------------------
 
-def scan_offset_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Detail URIs advertised by the library listing pages, one row per URI per run."""
-    rows, _ = scan_library_listing(_t(spark, root, "library_pages"))
+def scan_offset_listing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Detail URIs advertised by the library listing pages, one row per URI per run.
+
+    Each unusable page is one failure: a row in the rejects under ``out_dir``, if given. So it is with the other scans.
+    """
+    rows, bad_pages = scan_library_listing(_t(spark, root, "library_pages"))
+    quarantine(as_rejects(bad_pages, "library page", "page_id"), out_dir)
     return rows.select("harvest_key", "offset", "position", "seq", "uri")
 
 
@@ -95,9 +102,13 @@ def validate_entities(spark: SparkSession, root: str) -> DataFrame:
     return lib.select("response_id", (F.size(rules) == 0).alias("valid"), rules.alias("broken"))
 
 
-def split_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Good and rejected library responses per run."""
+def split_failures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Good and rejected library responses per run; both are written as tables under ``out_dir``, if given."""
     lib = _library(spark, root)
+    if out_dir is not None:
+        lib = materialize_table(lib, "library")
+        quarantine(as_rejects(lib.where("not valid"), "library", "response_id"), out_dir)
+        lib.where("valid").select("response_id", "harvest_key", *ENTITY_COLS).write.mode("append").parquet(f"{out_dir}/good")
     return lib.groupBy("harvest_key").agg(
         F.count_if(F.col("valid")).alias("good"), F.count_if(~F.col("valid")).alias("rejects"))
 
@@ -180,10 +191,11 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return profiles.catalog_changes(_t(spark, root, "catalog"), _batch(spark, root))
 
 
-def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue after upserting the library harvest."""
-    from harvestkit.operators.sinks import upsert_entities as _upsert
+def upsert_entities(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue after upserting the library harvest; written as a new snapshot under ``out_dir``, if given."""
     out = _upsert(_t(spark, root, "catalog"), _batch(spark, root))
+    if out_dir is not None:
+        out = spark.read.parquet(write_snapshot(out, out_dir, "catalog"))
     return out.select("sink_id", "harvest_key", "variant", "source_uri", "elements", "images", "updated_at")
 
 
@@ -217,9 +229,11 @@ def drop_test_records(spark: SparkSession, root: str) -> DataFrame:
     return d.select("response_id", "harvest_key", "disposition")
 
 
-def normalize_datasets(spark: SparkSession, root: str, key: str = "datasets") -> DataFrame:
-    """DATA_SET entities of dataset details."""
-    return (_normalize_datasets(_dataset_details(spark, root), key).where("valid")
+def normalize_datasets(spark: SparkSession, root: str, key: str = "datasets", out_dir: str | None = None) -> DataFrame:
+    """DATA_SET entities of dataset details; broken details go to the rejects under ``out_dir``, if given."""
+    entities = _normalize_datasets(_dataset_details(spark, root), key)
+    quarantine(as_rejects(entities.where("not valid"), "dataset", "response_id"), out_dir)
+    return (entities.where("valid")
             .select("response_id", "harvest_key", *ENTITY_COLS))
 
 
@@ -231,9 +245,16 @@ def _scanned(spark, root, verb=None):
     return scan_oai(pages.where(F.col("verb") == verb) if verb else pages)
 
 
-def scan_oai_records(spark: SparkSession, root: str) -> DataFrame:
-    """Record headers and metadata nodes of each run's ListRecords chain."""
-    return oai_records(_scanned(spark, root, "ListRecords")).where(F.col("identifier").isNotNull()).select(
+def scan_oai_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Record headers and metadata nodes of each run's ListRecords chain.
+
+    Failed pages and records without an identifier go to the rejects under ``out_dir``, if given.
+    """
+    scanned = _scanned(spark, root, "ListRecords")
+    records = oai_records(scanned)
+    unnamed = records.where("identifier is null").withColumn("reason", F.lit("record without identifier"))
+    quarantine(as_rejects(page_errors(scanned), "oai page", "page_id").unionByName(as_rejects(unnamed, "repository", "position")), out_dir)
+    return records.where(F.col("identifier").isNotNull()).select(
         "harvest_key", "position", "identifier", "datestamp", "set_spec", "deleted", "nodes")
 
 
@@ -314,9 +335,11 @@ def filter_datestamp_range(spark: SparkSession, root: str, lo: str | None = None
 
 # ---- newspapers ----------------------------------------------------------
 
-def scan_link_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Page links of each run's finished newspaper manifests."""
-    links, _ = _scan_manifest(_t(spark, root, "newspaper_manifests"))
+def scan_link_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Page links of each run's finished newspaper manifests; the others' runs get a fatal event under ``out_dir``, if given."""
+    links, fatal = _scan_manifest(_t(spark, root, "newspaper_manifests"))
+    if out_dir is not None:
+        hv.fatal_events(fatal).write.mode("append").parquet(f"{out_dir}/events")
     return links.select("harvest_key", "manifest_id", "link", "seq")
 
 
@@ -333,9 +356,11 @@ def _pages(spark, root):
     return _normalize_pages(parsed, F.col("endpoint"))
 
 
-def normalize_newspaper_pages(spark: SparkSession, root: str) -> DataFrame:
-    """NEWSPAPER_PAGE entities of well-formed page documents."""
-    return _pages(spark, root).where("valid").select("response_id", "harvest_key", *ENTITY_COLS)
+def normalize_newspaper_pages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """NEWSPAPER_PAGE entities of well-formed page documents; the others go to the rejects under ``out_dir``, if given."""
+    pages = _pages(spark, root)
+    quarantine(as_rejects(pages.where("not valid"), "newspaper", "response_id"), out_dir)
+    return pages.where("valid").select("response_id", "harvest_key", *ENTITY_COLS)
 
 
 def newspaper_issue_gaps(spark: SparkSession, root: str) -> DataFrame:
