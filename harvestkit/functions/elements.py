@@ -28,11 +28,6 @@ def empty_images() -> Column:
     return F.array().cast(IMAGES_DDL)
 
 
-def concat_arrays(*arrays: Column) -> Column:
-    """Concatenate element arrays, treating a null array as empty."""
-    return F.concat(*[F.coalesce(a, empty_elements()) for a in arrays])
-
-
 def distinct_sorted(elements: Column) -> Column:
     """Distinct elements sorted by name then value in binary order.
 

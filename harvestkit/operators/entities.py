@@ -102,11 +102,6 @@ def validate_entities(df: DataFrame, service_key: Column | str = "service_key",
     return df.withColumn("broken", rules).withColumn("valid", F.size("broken") == 0)
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good rows and rejects of a validated table (two filters over one input)."""
-    return df.where("valid"), df.where("NOT valid")
-
-
 def entities_from_table(df: DataFrame, service_key: str, mapping: dict[str, str],
                         element_columns: list[str]) -> DataFrame:
     """Build entities from any table.
@@ -141,7 +136,7 @@ def entities_from_table(df: DataFrame, service_key: str, mapping: dict[str, str]
 
 
 __all__ = ["ENTITY_FIELDS", "entity_columns", "distinct_elements", "distinct_images",
-           "sink_id_for", "validate_entities", "split_valid", "entities_from_table"]
+           "sink_id_for", "validate_entities", "entities_from_table"]
 
 
 # ---- DuckDB statements over the catalogue table, stating what the steps return ----
