@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from harvestkit.operators.accounting import FAILED_OUTCOMES
 from harvestkit.operators.library import normalize_library, parse_library_docs
-from harvestkit.operators.sinks import upsert_entities
+from harvestkit.operators.sinks import latest_per_sink_id, upsert_entities
 from harvestkit.schemas import TABLES
-from harvestkit.session import checkpoint_dir
+from harvestkit.session import checkpoint_dir, ship_package
 
 _ENTITY_COLS = ["sink_id", "service_key", "source_id", "source_uri", "parent_sink_id",
                 "container_sink_id", "container_name", "variant", "media_type", "full_text",
@@ -29,11 +34,18 @@ def _read_stream(spark: SparkSession, schema, path: str, files_per_batch: int |
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and os.path.isfile(path):
+    if path.endswith(".parquet") and _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isFile()
+
+
 def _default_dir(spark: SparkSession, job: str, root: str) -> str:
     """A folder for this application's run of ``job`` over ``root``; name one yourself to resume later."""
     return os.path.join(checkpoint_dir(spark), job, hashlib.sha256(os.path.normpath(root).encode()).hexdigest()[:16])
@@ -43,6 +55,14 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch={batch_id:012d}")
 
 
+def _written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """What batches have written to ``folder`` so far, with their ``batch``; None before the first one."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
+        return None
+    return spark.read.parquet(folder)
+
+
 def library_delta(batch: DataFrame, key: str = "library") -> tuple[DataFrame, DataFrame]:
     """Valid library entities of one batch of responses (newest per sink_id) and its rejects."""
     return _split(normalize_library(parse_library_docs(batch), key))
@@ -57,13 +77,16 @@ def _split(ents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
                          key: str = "library", files_per_batch: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, snapshot_every: int = 10):
     """Start the incremental library harvest over landed response files at ``docs_path``.
 
     Each micro-batch is routed, normalised and validated; its valid entities
     go to ``out_dir/deltas/batch=N`` and its rejects to
-    ``out_dir/rejects/batch=N``. The stream's checkpoint is
-    ``out_dir/checkpoint``. Returns the running ``StreamingQuery``.
+    ``out_dir/rejects/batch=N``. Every ``snapshot_every`` batches, the newest
+    version of each entity harvested so far goes to
+    ``out_dir/snapshots/batch=N``, so that a reader merges only the batches
+    after it. The stream's checkpoint is ``out_dir/checkpoint``. Returns the
+    running ``StreamingQuery``.
     """
     deltas = os.path.join(out_dir, "deltas")
     rejects = os.path.join(out_dir, "rejects")
@@ -78,6 +101,9 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
             bad.write.mode("overwrite").parquet(_batch_dir(rejects, batch_id))
         finally:
             ents.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            newest = latest_per_sink_id(_harvested(batch.sparkSession, out_dir, batch_id), ["fetched_at", "response_id"])
+            newest.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "snapshots"), batch_id))
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -85,20 +111,34 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
     return writer.start()
 
 
+def _harvested(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Entities of the newest snapshot and of all batches after it; None if there is neither.
+
+    With ``upto``, the state after that batch, built from snapshots before
+    it: a replayed batch doesn't read the snapshot that it writes again.
+    """
+    deltas = _written(spark, os.path.join(out_dir, "deltas"))
+    if deltas is None:
+        return None
+    if upto is not None:
+        deltas = deltas.where(F.col("batch") <= upto)
+    snapshots = _written(spark, os.path.join(out_dir, "snapshots"))
+    ids = {int(n) for f in (snapshots.inputFiles() if snapshots is not None else []) for n in re.findall(r"/batch=(\d+)/", f)}
+    ids = {n for n in ids if upto is None or n < upto}
+    if ids:
+        last = max(ids)
+        deltas = snapshots.where(F.col("batch") == last).unionByName(deltas.where(F.col("batch") > last))
+    return deltas.drop("batch")
+
+
 def current_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
-    """The catalogue with every delta written so far upserted into it.
+    """The catalogue with everything harvested so far upserted into it.
 
     The newest fetch per sink_id wins whatever batch it arrived in, so the
     result does not depend on batch boundaries, arrival order or replays.
     """
-    deltas = os.path.join(out_dir, "deltas")
-    try:
-        batch = spark.read.parquet(deltas).drop("batch")
-    except Exception as e:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        return catalog
-    return upsert_entities(catalog, batch, order=["response_id"])
+    batch = _harvested(spark, out_dir)
+    return catalog if batch is None else upsert_entities(catalog, batch, order=["response_id"])
 
 
 def stream_harvest(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -116,57 +156,73 @@ def stream_harvest(spark: SparkSession, root: str, out_dir: str | None = None,
         "sink_id", "harvest_key", "variant", "elements", "images", "updated_at")
 
 
+#: What decides between copies of an attempt, in this order, as in ``accounting.dedupe_attempts``. Copies equal in all
+#: of it count alike, so neither messages nor bodies are kept in state.
+_COPY = "logged_at long, harvest_key string, seq long, ts long, sink_id string, source_uri string, outcome string"
+_COPY_COLS = [c.split()[0] for c in _COPY.split(", ")]
+_COUNTS = "harvest_key string, attempts long, succeeded long, failed long"
+_EVENTS = ("fatal", "closed", "ended", "started")
+
+
+def _first_copy(copies: list[tuple]) -> tuple:
+    return min(copies, key=lambda copy: [(v is not None, v) for v in copy])
+
+
+def _count_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the first copy of one attempt; count it for its run and take back what an earlier choice had counted."""
+    kept = tuple(state.get) if state.exists else None
+    copies = [kept] if kept else []
+    for frame in frames:
+        columns = [[None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in frame[c]] for c in _COPY_COLS]
+        copies += zip(*columns)
+    best = _first_copy(copies)
+    if best != kept:
+        state.update(best)
+        changes = [(copy[1], sign, sign * (copy[-1] == "succeeded"), sign * (copy[-1] in FAILED_OUTCOMES))
+                   for copy, sign in ((kept, -1), (best, 1)) if copy]
+        yield pd.DataFrame(changes, columns=[c.split()[0] for c in _COUNTS.split(", ")])
+
+
 def start_status_stream(spark: SparkSession, attempts_path: str, run_log_path: str, out_dir: str,
                         available_now: bool = True):
     """Start the live run status over landed attempt and run-event files.
 
-    One stateful aggregation keeps, per ``attempt_id``, the copy with the
-    earliest ``logged_at`` (other columns break ties, as in
-    :func:`harvestkit.operators.accounting.dedupe_attempts`) and, per run,
-    whether each event kind was seen. Both are independent of arrival order
-    and no watermark drops late rows. Each micro-batch turns the whole
-    state into the per-run counters and lifecycle and writes them to
-    ``out_dir/status/batch=N``.
+    Streaming state holds, per ``attempt_id``, the copy with the earliest
+    ``logged_at``. When an earlier copy arrives late, the count of the one
+    before it is taken back. Each micro-batch writes only what its new rows
+    change, one row per run, to ``out_dir/changes/batch=N``; the sum of all
+    changes is the status (:func:`latest_status`). No watermark drops late
+    rows, and the sum doesn't depend on arrival order.
     """
-    attempt_cols = TABLES["attempts"].fieldNames()
-    order = F.struct("logged_at", *[c for c in attempt_cols if c not in ("attempt_id", "logged_at")])
-    att = (_read_stream(spark, TABLES["attempts"], attempts_path)
-           .select(F.lit("attempt").alias("kind"), F.col("attempt_id").cast("string").alias("key"),
-                   F.struct("harvest_key", "outcome").alias("copy"), order.alias("order")))
-    ev = (_read_stream(spark, TABLES["run_log"], run_log_path)
-          .select(F.lit("event").alias("kind"), F.col("harvest_key").alias("key"), "event"))
-    state = (att.unionByName(ev, allowMissingColumns=True).groupBy("kind", "key")
-             .agg(F.min_by("copy", "order").alias("kept"),
-                  *[F.bool_or(F.col("event") == e).alias(e) for e in ("fatal", "closed", "ended", "started")]))
-    target = os.path.join(out_dir, "status")
+    ship_package(spark)
+    micros = lambda c: F.unix_micros(c).alias(c)
+    att = _read_stream(spark, TABLES["attempts"], attempts_path).select(
+        "attempt_id", *[micros(c) if c in ("logged_at", "ts") else c for c in _COPY_COLS])
+    counted = att.groupBy("attempt_id").applyInPandasWithState(
+        _count_changes, _COUNTS, _COPY, "update", GroupStateTimeout.NoTimeout)
+    events = _read_stream(spark, TABLES["run_log"], run_log_path).select("harvest_key", "event")
+    target = os.path.join(out_dir, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = F.col("kind") == "attempt"
-        rows = batch.select(F.when(attempt, F.col("kept.harvest_key")).otherwise(F.col("key")).alias("harvest_key"),
-                            F.when(attempt, F.col("kept.outcome")).alias("outcome"),
-                            "fatal", "closed", "ended", "started")
-        status = rows.groupBy("harvest_key").agg(
-            F.count_if(F.col("outcome") == "succeeded").alias("num_succeeded"),
-            F.count_if(F.col("outcome").isin("source_error", "sink_error")).alias("num_failed"),
-            *[F.coalesce(F.bool_or(e), F.lit(False)).alias(e) for e in ("fatal", "closed", "ended", "started")])
-        life = (F.when(F.col("fatal"), "FAILED").when(F.col("closed"), "ABORTED")
-                .when(F.col("ended"), "SUCCEEDED").when(F.col("started"), "RUNNING").otherwise("NEW"))
-        (status.where(F.col("harvest_key").isNotNull())
-         .select("harvest_key", F.col("num_succeeded").cast("long"), F.col("num_failed").cast("long"),
-                 life.alias("lifecycle"))
-         .write.mode("overwrite").parquet(_batch_dir(target, batch_id)))
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
+        changes = batch.where(F.col("harvest_key").isNotNull()).groupBy("harvest_key").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("attempts", "succeeded", "failed")],
+            F.count("event").alias("events"), *[F.coalesce(F.bool_or(F.col("event") == e), F.lit(False)).alias(e) for e in _EVENTS])
+        changes.write.mode("overwrite").parquet(_batch_dir(target, batch_id))
+
+    writer = (counted.unionByName(events, allowMissingColumns=True).writeStream.outputMode("update")
+              .foreachBatch(write_batch).option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The status table written by the newest micro-batch."""
-    written = spark.read.parquet(os.path.join(out_dir, "status"))
-    newest = written.agg(F.max("batch").alias("batch"))
-    return written.join(F.broadcast(newest), "batch").drop("batch")
+    """Counters and lifecycle of every run seen so far: the sum of all written changes."""
+    life = (F.when(F.col("fatal"), "FAILED").when(F.col("closed"), "ABORTED")
+            .when(F.col("ended"), "SUCCEEDED").when(F.col("started"), "RUNNING").otherwise("NEW"))
+    return (spark.read.parquet(os.path.join(out_dir, "changes")).groupBy("harvest_key")
+            .agg(F.sum("succeeded").alias("num_succeeded"), F.sum("failed").alias("num_failed"),
+                 F.sum(F.col("attempts") + F.col("events")).alias("seen"), *[F.bool_or(e).alias(e) for e in _EVENTS])
+            .where("seen > 0").select("harvest_key", "num_succeeded", "num_failed", life.alias("lifecycle")))
 
 
 def stream_harvest_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -31,13 +31,14 @@ def test_stream_harvest_matches_batch_upsert_across_restarts(spark, small):
         for f in os.listdir(src):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(src, f), os.path.join(landing, f"f{i}.parquet"))
-    q = hs.start_stream_harvest(spark, landing, out, files_per_batch=1)
+    q = hs.start_stream_harvest(spark, landing, out, files_per_batch=1, snapshot_every=2)
     q.awaitTermination()
+    assert os.listdir(os.path.join(out, "snapshots")) == ["batch=000000000001"]
     parts[2].coalesce(1).write.parquet(os.path.join(landing, "part2"))
     for f in os.listdir(os.path.join(landing, "part2")):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(landing, "part2", f), os.path.join(landing, "f2.parquet"))
-    q = hs.start_stream_harvest(spark, landing, out, files_per_batch=1)
+    q = hs.start_stream_harvest(spark, landing, out, files_per_batch=1, snapshot_every=2)
     q.awaitTermination()
     catalog = read_table(spark, small, "catalog")
     streamed = hs.current_catalog(spark, catalog, out)
@@ -91,5 +92,7 @@ def test_status_stream_keeps_earliest_logged_copy_whatever_arrives_first(spark):
         q = hs.start_status_stream(spark, landing, events, out)
         q.awaitTermination()
     got = sorted(map(tuple, hs.latest_status(spark, out).collect()))
-    assert ("r1", 2, 0, "SUCCEEDED") in got
-    assert all(r[0] != "r2" or (r[1], r[2]) == (0, 0) for r in got)
+    assert got == [("r1", 2, 0, "SUCCEEDED")]
+    # the second batch writes what changes: attempt 1 moves from r2 to r1, the repeat of attempt 2 changes nothing
+    second = spark.read.parquet(os.path.join(out, "changes")).where("batch = 1")
+    assert sorted(tuple(r)[:4] for r in second.collect()) == [("r1", 1, 1, 0), ("r2", -1, 0, -1)]
