@@ -9,6 +9,7 @@ rows.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -158,29 +159,31 @@ def stream_harvest(spark: SparkSession, root: str, out_dir: str | None = None,
 
 #: What decides between copies of an attempt, in this order, as in ``accounting.dedupe_attempts``. Copies equal in all
 #: of it count alike, so neither messages nor bodies are kept in state.
-_COPY = "logged_at long, harvest_key string, seq long, ts long, sink_id string, source_uri string, outcome string"
-_COPY_COLS = [c.split()[0] for c in _COPY.split(", ")]
-_COUNTS = "harvest_key string, attempts long, succeeded long, failed long"
+_COPY = ("logged_at", "harvest_key", "seq", "ts", "sink_id", "source_uri", "outcome")
+_COUNTS = ("harvest_key", "attempts", "succeeded", "failed")
+#: Neighbouring attempt ids that share a state entry: Python is called once for all of them, and the entry stays small.
+_NEIGHBOURS_BITS = 8
 _EVENTS = ("fatal", "closed", "ended", "started")
 
 
-def _first_copy(copies: list[tuple]) -> tuple:
-    return min(copies, key=lambda copy: [(v is not None, v) for v in copy])
-
-
 def _count_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first copy of one attempt; count it for its run and take back what an earlier choice had counted."""
-    kept = tuple(state.get) if state.exists else None
-    copies = [kept] if kept else []
+    """Keep the first copy of each attempt; count it for its run and take back what an earlier choice had counted."""
+    order = lambda copy: [(v is not None, v) for v in copy]
+    before = json.loads(state.get[0]) if state.exists else {}
+    kept = dict(before)
     for frame in frames:
-        columns = [[None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in frame[c]] for c in _COPY_COLS]
-        copies += zip(*columns)
-    best = _first_copy(copies)
-    if best != kept:
-        state.update(best)
-        changes = [(copy[1], sign, sign * (copy[-1] == "succeeded"), sign * (copy[-1] in FAILED_OUTCOMES))
-                   for copy, sign in ((kept, -1), (best, 1)) if copy]
-        yield pd.DataFrame(changes, columns=[c.split()[0] for c in _COUNTS.split(", ")])
+        columns = [[None if v is None or v != v else v if isinstance(v, str) else int(v) for v in frame[c].tolist()]
+                   for c in ("attempt_id", *_COPY)]
+        for attempt, *copy in zip(*columns):
+            attempt = str(attempt)
+            if attempt not in kept or order(copy) < order(kept[attempt]):
+                kept[attempt] = copy
+    changed = [a for a in kept if kept[a] != before.get(a)]
+    if changed:
+        state.update((json.dumps(kept),))
+        counts = [(copy[1], sign, sign * (copy[-1] == "succeeded"), sign * (copy[-1] in FAILED_OUTCOMES))
+                  for a in changed for copy, sign in ((before.get(a), -1), (kept[a], 1)) if copy]
+        yield pd.DataFrame(counts, columns=_COUNTS).groupby("harvest_key", as_index=False).sum()
 
 
 def start_status_stream(spark: SparkSession, attempts_path: str, run_log_path: str, out_dir: str,
@@ -197,9 +200,11 @@ def start_status_stream(spark: SparkSession, attempts_path: str, run_log_path: s
     ship_package(spark)
     micros = lambda c: F.unix_micros(c).alias(c)
     att = _read_stream(spark, TABLES["attempts"], attempts_path).select(
-        "attempt_id", *[micros(c) if c in ("logged_at", "ts") else c for c in _COPY_COLS])
-    counted = att.groupBy("attempt_id").applyInPandasWithState(
-        _count_changes, _COUNTS, _COPY, "update", GroupStateTimeout.NoTimeout)
+        F.shiftright("attempt_id", _NEIGHBOURS_BITS).alias("neighbours"), "attempt_id",
+        *[micros(c) if c in ("logged_at", "ts") else c for c in _COPY])
+    counted = att.groupBy("neighbours").applyInPandasWithState(
+        _count_changes, "harvest_key string, attempts long, succeeded long, failed long", "kept string",
+        "update", GroupStateTimeout.NoTimeout)
     events = _read_stream(spark, TABLES["run_log"], run_log_path).select("harvest_key", "event")
     target = os.path.join(out_dir, "changes")
 
