@@ -31,7 +31,6 @@ SHINGLE = 5          # words
 PERCENT = 75         # least intersection, of the union
 LEADERS = 8          # documents that the others of a large set of copies are first compared with
 GROUP = 64           # documents whose shingles are joined to one union
-KEPT_BITS = 40       # of each shingle's hash, in stored sets
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,16 +82,15 @@ def _sets(table: pa.Table, answers: pa.Table) -> pa.Table:
     alone = np.zeros(len(keys), bool)
     alone[counted] = (totals_of(answers, 0) == 1)[number_distinct(keys[counted])[1]]
     whole = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys, np.uint64(1)), dtype=np.uint64)])
-    kept = keys >> np.uint64(64 - KEPT_BITS)
-    stored = [kept[end - n:end].tobytes() if possible else None
+    stored = [keys[end - n:end].tobytes() if possible else None
               for n, end, possible in zip(sizes.tolist(), ends.tolist(), _possible(sizes, alone).tolist())]
     return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
                      "set_hash": (whole[ends] - whole[ends - sizes]).view(np.int64), "shingles": pa.array(stored, pa.binary())})
 
 
 def _stored(table: pa.Table) -> np.ndarray:
-    """Stored sets one after the other, as hashes of full width."""
-    return np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64) << np.uint64(64 - KEPT_BITS)
+    """Stored sets one after the other."""
+    return np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
 
 
 def _count_stored(table: pa.Table) -> Counted:
