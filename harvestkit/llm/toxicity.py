@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestkit.llm.slicing import map_slices
 from harvestkit.llm.words import hash_ranges, mix, slices, words_of
-from harvestkit.session import ship_package
+from harvestkit.session import materialize_table, ship_package
 
 BITS = 20                        # words and their beginnings are hashed to 2**BITS weights
 BEGINNINGS = (4, 5, 6, 7)        # lengths in bytes, so that inflected and compound words share weights
@@ -108,48 +110,67 @@ def fit(feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, toxic: np.n
     return weights
 
 
-def learn(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Fit the word weights to document labels; after them come the constant and harmless sentences' usual evidence.
+def telling_features(sample: DataFrame) -> np.ndarray:
+    """Features that toxic documents of ``sample`` (text, toxic) hold far more often than others, as a mask over all features."""
+    n, n_bad = sample.agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
 
-    Only features that toxic documents hold far more often than others can get a
-    weight. Those that the fit finds harmless beside the others are left out, and
-    the rest are fitted again, so that harmless sentences don't add up in long
-    texts. Without toxic documents no feature gets a weight, and all scores are 0.
-    """
-    parts = list(slices(pa.record_batch([texts], ["text"])))
-    starts = np.cumsum([0, *map(len, parts)])
-    held, bad = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for part, at in zip(parts, starts):  # texts are split twice, so that few of their features are in memory at once
+    def count(part: pa.RecordBatch) -> list[pa.Array]:
         s = sentences_of(part["text"])
         pairs = np.unique((s.text[s.sentence] << BITS) | s.feature)
-        feature = pairs & ((1 << BITS) - 1)
-        held += np.bincount(feature, minlength=1 << BITS)
-        bad += np.bincount(feature, toxic[at + (pairs >> BITS)] > 0, 1 << BITS)
-    n_bad = (toxic > 0).sum()
-    telling = (bad >= LEAST) & (bad * (len(toxic) - n_bad) >= RATIO * (held - bad) * n_bad)
-    telling &= (n_bad / max(1, len(toxic))) ** bad <= CHANCE
-    features, sentences, owners, before, harmless = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)], 0, 0
-    for part, at in zip(parts, starts):
+        features, number = np.unique(pairs & ((1 << BITS) - 1), return_inverse=True)
+        toxic = part["toxic"].to_numpy(zero_copy_only=False)[pairs >> BITS] > 0
+        return [pa.array(features, pa.int64()), pa.array(np.bincount(number, minlength=len(features)), pa.int64()),
+                pa.array(np.bincount(number[toxic], minlength=len(features)), pa.int64())]
+    held, bad = F.col("held"), F.col("bad")
+    counts = map_slices(sample, "feature long, held long, bad long", count).groupBy("feature").agg(
+        F.sum("held").alias("held"), F.sum("bad").alias("bad"))
+    chosen = counts.where((bad >= LEAST) & (bad * (n - n_bad) >= (held - bad) * (RATIO * n_bad))
+                          & (F.pow(F.lit(n_bad / max(1, n)), bad) <= CHANCE)).select("feature").toArrow()
+    mask = np.zeros(1 << BITS, bool)
+    mask[chosen["feature"].to_numpy()] = True
+    return mask
+
+
+def learn(sample: DataFrame) -> np.ndarray:
+    """Fit the word weights to document labels; after them come the constant and harmless sentences' usual evidence.
+
+    ``sample`` has text and toxic, and is read three times. Texts are split where
+    they lie: only the numbers of telling features and of their sentences are
+    collected, never a text. Only features that toxic documents hold far more
+    often than others can get a weight. Those that the fit finds harmless beside
+    the others are left out, and the rest are fitted again, so that harmless
+    sentences don't add up in long texts. Without toxic documents no feature
+    gets a weight, and all scores are 0.
+    """
+    telling = sample.sparkSession.sparkContext.broadcast(telling_features(sample))
+
+    def find(part: pa.RecordBatch) -> list[pa.Array]:
         s = sentences_of(part["text"])
-        chosen = telling[s.feature]
-        features.append(s.feature[chosen])
-        sentences.append(s.sentence[chosen] + before)
-        owners.append(s.text + at)
-        before += len(s.text)
-        harmless += int((toxic[s.text + at] <= 0).sum())
-    feature, sentence, text = map(np.concatenate, (features, sentences, owners))
+        chosen = np.flatnonzero(telling.value[s.feature])
+        chosen = chosen[np.argsort(s.sentence[chosen], kind="stable")]
+        sentence, first = s.sentence[chosen], np.searchsorted(s.text, np.arange(len(part) + 1))
+        cut = pa.array(np.searchsorted(sentence, first), pa.int32())
+        lists = [pa.ListArray.from_arrays(cut, pa.array(numbers, pa.int32()))
+                 for numbers in (sentence - first[s.text[sentence]], s.feature[chosen])]
+        return [part["toxic"].cast(pa.int32()), pa.array(np.diff(first), pa.int64()), *lists]
+    found = map_slices(sample, "toxic int, sentences long, sentence array<int>, feature array<int>", find).toArrow()
+    toxic, sentences = found["toxic"].to_numpy(), found["sentences"].to_numpy()
+    text = np.repeat(np.arange(len(toxic)), pc.list_value_length(found["feature"]).to_numpy())
+    sentence, feature = (pc.list_flatten(found[c]).to_numpy().astype(np.int64) for c in ("sentence", "feature"))
+    sentence += (np.cumsum(sentences) - sentences)[text]
     while True:
         names, number = np.unique(feature, return_inverse=True)
-        holders, holder = np.unique(sentence, return_inverse=True)  # other sentences add nothing
-        fitted = fit(number, holder, text[holders], toxic)
+        holders, first, holder = np.unique(sentence, return_index=True, return_inverse=True)  # other sentences add nothing
+        fitted = fit(number, holder, text[first], toxic)
         speaks = fitted[:-1] > 0
         if speaks.all():
             break
-        feature, sentence = feature[speaks[number]], sentence[speaks[number]]
+        feature, sentence, text = (a[speaks[number]] for a in (feature, sentence, text))
     z = fitted[-1] + np.bincount(holder, fitted[number], len(holders))
-    evidence = np.logaddexp(0, z)[toxic[text[holders]] <= 0].sum()  # -log(1 - p)
+    evidence = np.logaddexp(0, z)[toxic[text[first]] <= 0].sum()  # -log(1 - p)
     weights = np.zeros((1 << BITS) + 2)
-    weights[names], weights[CONSTANT], weights[USUAL] = fitted[:-1], fitted[-1], evidence / max(1, harmless)
+    weights[names], weights[CONSTANT] = fitted[:-1], fitted[-1]
+    weights[USUAL] = evidence / max(1, sentences[toxic <= 0].sum())
     return weights
 
 
@@ -190,9 +211,8 @@ def toxicity_with(spark: SparkSession, weights: np.ndarray, flagged: float = 0.5
 
 def trained_scorer(spark: SparkSession, docs: DataFrame, root: str) -> Callable[[Column], Column]:
     """Learn from the labelled ones among ``docs`` and return the scoring function."""
-    sample = training_sample(docs, spark.read.parquet(f"{root}/labels.parquet")).toArrow().combine_chunks()
-    texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
-    return toxicity_with(spark, learn(texts, sample["toxic"].to_numpy()))
+    sample = training_sample(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return toxicity_with(spark, learn(materialize_table(sample, "labelled")))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from harvestkit.llm import bpe, chat, counting, fingerprints, language_model, near_copies, packing, quality, repeats, toxicity, warc
 
@@ -158,12 +159,15 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert [(x + y) % 2**32 for x, y in zip(made["a"], made["b"])] == made["ab"]
 
 
-def test_toxic_sentences_are_found():
-    import numpy as np
+def labelled(spark, texts, toxic):
+    return spark.createDataFrame([(t, int(bad)) for t, bad in zip(texts, toxic)], "text string, toxic int")
+
+
+def test_toxic_sentences_are_found(spark):
     import pyarrow as pa
     # made up: "grumble" stands for an insult
     texts = [f"Fine words {i}. {'You grumble. ' if i % 4 == 0 else ''}More words here." for i in range(200)]
-    weights = toxicity.learn(pa.array(texts), np.array([i % 4 == 0 for i in range(200)]).astype(int))
+    weights = toxicity.learn(labelled(spark, texts, [i % 4 == 0 for i in range(200)]))
     s = toxicity.sentences_of(pa.array(["All is well. You grumble. Good day.", "All is well.", None]))
     p = toxicity.sentence_scores(s, weights)
     whole = toxicity.noisy_or(p, s.text, 3)
@@ -171,12 +175,10 @@ def test_toxic_sentences_are_found():
 
 
 def test_long_clean_texts_are_not_toxic(spark):
-    import numpy as np
-    import pyarrow as pa
     # made up: "grumble" stands for an insult, "weather" is a harmless word that toxic texts hold more often
     texts = [f"Fine words {i}. {'You grumble. ' if i % 9 == 0 else ''}{'Nice weather. ' if i % 9 == 0 and i % 2 or i % 40 == 1 else ''}More here."
              for i in range(900)]
-    score = toxicity.toxicity_with(spark, toxicity.learn(pa.array(texts), np.array([i % 9 == 0 for i in range(900)]).astype(int)))
+    score = toxicity.toxicity_with(spark, toxicity.learn(labelled(spark, texts, [i % 9 == 0 for i in range(900)])))
     plain, mixed = "Fine words are here. " * 20_000, ("Fine words are here. " * 100 + "Nice weather. ") * 60
     rows = spark.createDataFrame([(0, plain), (1, mixed), (2, plain + "You grumble.")], "k int, text string")
     got = {r.k: r.t for r in rows.select("k", score("text").alias("t")).collect()}
@@ -184,17 +186,27 @@ def test_long_clean_texts_are_not_toxic(spark):
 
 
 @pytest.mark.parametrize("percent", [5, 50, 80])
-def test_toxic_words_are_learnt_at_any_share(percent):
-    import numpy as np
+def test_toxic_words_are_learnt_at_any_share(spark, percent):
     import pyarrow as pa
     # made up: "grumble" stands for an insult
-    toxic = np.array([i * 37 % 100 < percent for i in range(400)]).astype(int)
-    weights = toxicity.learn(pa.array([f"Fine words {i}. {'You grumble. ' if t else ''}More here." for i, t in enumerate(toxic)]), toxic)
+    toxic = [i * 37 % 100 < percent for i in range(400)]
+    weights = toxicity.learn(labelled(spark, [f"Fine words {i}. {'You grumble. ' if t else ''}More here." for i, t in enumerate(toxic)], toxic))
     s = toxicity.sentences_of(pa.array(["All is well. You grumble.", "Fine words. More here. " * 3000]))
     scores = toxicity.noisy_or(toxicity.sentence_scores(s, weights), s.text, 2)
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_toxicity_of_odd_tables(spark, docs, tmp_path):
+    """Without labelled or toxic documents nothing is toxic; a table without rows gives none; other columns stay."""
+    spark.createDataFrame([(i, 0) for i in range(9)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/clean/labels.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/none/labels.parquet")
+    rows = docs.withColumn("toxic", F.lit("theirs"))
+    for root in (f"{tmp_path}/clean", f"{tmp_path}/none"):
+        kept = toxicity.drop_toxic(spark, rows, root)
+        assert kept.columns == rows.columns and sorted(kept.collect(), key=lambda r: r.doc_id) == sorted(rows.collect(), key=lambda r: r.doc_id)
+        assert toxicity.drop_toxic(spark, rows.limit(0), root).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_copies.near_copies(none).count() == repeats.cut_repeats(none).count() == 0
