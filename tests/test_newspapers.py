@@ -3,10 +3,12 @@
 import datetime as dt
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from harvestkit.functions.html import html_to_text
-from harvestkit.operators.newspapers import normalize_newspaper_pages, parse_newspaper_docs
+from harvestkit.llm.words import SLICE_BYTES
+from harvestkit.operators.newspapers import _page_parser, normalize_newspaper_pages, parse_newspaper_docs
 from harvestkit.sources.manifests import scan_link_manifest
 
 T0 = dt.datetime(2024, 1, 1)
@@ -51,6 +53,16 @@ def _page(pid, title="Page 4", html="<p>x</p>", extra=""):
             f'</Page></PageResponse>{extra}')
 
 
+def test_pages_of_a_large_batch_are_parsed_a_few_at_a_time():
+    body = _page("P1", html="<p>word</p>" * 2000)
+    n = 10 * SLICE_BYTES // len(body)
+    batch = pa.record_batch([pa.array(range(n)), pa.array([200] * n), pa.array([body] * n)], ["response_id", "status", "body"])
+    parsed = list(_page_parser(["response_id"])([batch]))
+    assert max(len(b) for b in parsed) * len(body) <= SLICE_BYTES
+    assert [i for b in parsed for i in b["response_id"].to_pylist()] == list(range(n))
+    assert {t for b in parsed for t in b["full_text"].to_pylist()} == {" ".join(["word"] * 2000)}
+
+
 def test_page_entities(spark):
     rows = [(1, "r", "u1", 200, "text/xml", _page("CHP19370109.1.4"), T0),
             (2, "r", "u2", 200, "text/xml", _page("X.1", extra="trailing"), T0),
