@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +84,12 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
 
     Each micro-batch is routed, normalised and validated; its valid entities
     go to ``out_dir/deltas/batch=N`` and its rejects to
-    ``out_dir/rejects/batch=N``. Every ``snapshot_every`` batches, the newest
+    ``out_dir/rejects/batch=N``. Every ``snapshot_every`` batches, if those
+    since the last snapshot hold as many entities as it does, the newest
     version of each entity harvested so far goes to
-    ``out_dir/snapshots/batch=N``, so that a reader merges only the batches
-    after it. The stream's checkpoint is ``out_dir/checkpoint``. Returns the
+    ``out_dir/snapshots/batch=N``. So a reader merges only the batches after
+    it, and all snapshots together hold at most twice the batches, however many
+    there are. The stream's checkpoint is ``out_dir/checkpoint``. Returns the
     running ``StreamingQuery``.
     """
     deltas = os.path.join(out_dir, "deltas")
@@ -103,8 +106,10 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
         finally:
             ents.unpersist()
         if (batch_id + 1) % snapshot_every == 0:
-            newest = latest_per_sink_id(_harvested(batch.sparkSession, out_dir, batch_id), ["fetched_at", "response_id"])
-            newest.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "snapshots"), batch_id))
+            later, *snapshot = _harvested(batch.sparkSession, out_dir, batch_id)
+            if not snapshot or later.count() >= snapshot[0].count():
+                newest = latest_per_sink_id(reduce(DataFrame.unionByName, snapshot, later), ["fetched_at", "response_id"])
+                newest.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "snapshots"), batch_id))
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -112,24 +117,24 @@ def start_stream_harvest(spark: SparkSession, docs_path: str, out_dir: str,
     return writer.start()
 
 
-def _harvested(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame | None:
-    """Entities of the newest snapshot and of all batches after it; None if there is neither.
+def _harvested(spark: SparkSession, out_dir: str, upto: int | None = None) -> list[DataFrame]:
+    """Entities of all batches after the newest snapshot, then those of the snapshot; what doesn't exist is left out.
 
     With ``upto``, the state after that batch, built from snapshots before
     it: a replayed batch doesn't read the snapshot that it writes again.
     """
     deltas = _written(spark, os.path.join(out_dir, "deltas"))
     if deltas is None:
-        return None
+        return []
     if upto is not None:
         deltas = deltas.where(F.col("batch") <= upto)
     snapshots = _written(spark, os.path.join(out_dir, "snapshots"))
     ids = {int(n) for f in (snapshots.inputFiles() if snapshots is not None else []) for n in re.findall(r"/batch=(\d+)/", f)}
     ids = {n for n in ids if upto is None or n < upto}
-    if ids:
-        last = max(ids)
-        deltas = snapshots.where(F.col("batch") == last).unionByName(deltas.where(F.col("batch") > last))
-    return deltas.drop("batch")
+    if not ids:
+        return [deltas.drop("batch")]
+    last = max(ids)
+    return [deltas.where(F.col("batch") > last).drop("batch"), snapshots.where(F.col("batch") == last).drop("batch")]
 
 
 def current_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
@@ -138,8 +143,8 @@ def current_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> Da
     The newest fetch per sink_id wins whatever batch it arrived in, so the
     result does not depend on batch boundaries, arrival order or replays.
     """
-    batch = _harvested(spark, out_dir)
-    return catalog if batch is None else upsert_entities(catalog, batch, order=["response_id"])
+    parts = _harvested(spark, out_dir)
+    return upsert_entities(catalog, reduce(DataFrame.unionByName, parts), order=["response_id"]) if parts else catalog
 
 
 def stream_harvest(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -1,5 +1,7 @@
 """Streaming harvest and live status equal their batch counterparts."""
 
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from harvestkit.operators import accounting as acc
 from harvestkit.operators.library import normalize_library, parse_library_docs
 from harvestkit.operators.sinks import CATALOG_COLUMNS, upsert_entities
+from harvestkit.schemas import TABLES
 from harvestkit.sources.landed import read_table
 from harvestkit.streaming import harvest_stream as hs
 
@@ -49,6 +52,19 @@ def test_stream_harvest_matches_batch_upsert_across_restarts(spark, small):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_snapshots_are_written_only_when_as_much_has_arrived_since_the_last_one(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for i in range(9):
+        row = (i, "r1", f"https://library.example/agents/{i}", 200, "application/json",
+               json.dumps({"class": "Agent", "id": i, "name": f"Agent {i}"}), dt.datetime(2024, 1, 1))
+        cols = "response_id long, harvest_key string, uri string, status int, content_type string, body string, fetched_at timestamp"
+        spark.createDataFrame([row], cols).coalesce(1).write.mode("append").parquet(landing)
+    hs.start_stream_harvest(spark, landing, out, files_per_batch=1, snapshot_every=1).awaitTermination()
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == [f"batch={n:012d}" for n in (0, 1, 3, 7)]
+    catalog = spark.createDataFrame([], TABLES["catalog"])
+    assert sorted(r.source_id for r in hs.current_catalog(spark, catalog, out).collect()) == [str(i) for i in range(9)]
+
+
 def test_status_stream_matches_batch(spark, small):
     out = tempfile.mkdtemp(prefix="status-")
     st = hs.stream_harvest_status(spark, small, out)
@@ -63,8 +79,6 @@ def test_status_stream_matches_batch(spark, small):
 
 
 def test_status_stream_keeps_earliest_logged_copy_whatever_arrives_first(spark):
-    import datetime as dt
-    from harvestkit.schemas import TABLES
     t0 = dt.datetime(2024, 1, 1)
     cols = TABLES["attempts"].fieldNames()
 
