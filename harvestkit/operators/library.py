entity_history: parse each JSON record once, not once per rule

Symptom: entity_history spent 1,797 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: In its plan, the filter on valid entities had moved below the parsed JSON and the papers' elements, and held a copy of their expressions for every mention in the validity rules. The stage that builds all entities took 116 of its task seconds.
Fix: Parsed JSON and the handle of a paper now come out of an explode of one value, which filters can't move below, so validity rules read what is already computed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1701 -> 1126 s, shuffle 1.44 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 122 -> 72 s, peak JVM execution memory of a task 136 -> 269 MB; at 6 GB of input CPU 8094 -> 5282 s, shuffle 8.63 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 5.20 GB, longest task 106 -> 74 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1600 -> 1247 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 105 -> 87 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestkit.functions.columns import computed_once
 from harvestkit.functions.elements import element, empty_images, master_image
 from harvestkit.functions.text import is_blank
 from harvestkit.functions.variants import is_json_integer, json_type, string_at
@@ -47,7 +48,7 @@ def parse_library_docs(docs: DataFrame) -> DataFrame:
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad json"))
               .when(~cls.isin(*CLASSES) | cls.isNull(),
                     F.concat(F.lit("unknown class "), F.coalesce(cls, F.lit("")))))
-    return (docs.withColumn("_v", F.when(F.col("status") == 200, v))
+    return (computed_once(docs, "_v", F.when(F.col("status") == 200, v))
             .withColumn("class", cls).withColumn("route", route).withColumn("reason", reason))
 
 

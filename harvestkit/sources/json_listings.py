@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestkit.functions.columns import computed_once
 from harvestkit.functions.text import decode_surrogate_escapes, query_param
 from harvestkit.session import materialize_table
 
@@ -94,8 +95,8 @@ def scan_book_pages(pages: DataFrame, caps: DataFrame | None = None) -> tuple[Da
     if caps is not None:
         rows = rows.where(F.col("edge_page").isNull() | (F.col("page_no") < F.col("edge_page"))
                           | ((F.col("page_no") == F.col("edge_page")) & (F.col("position") <= F.col("edge_pos"))))
-    rows = (rows.withColumn("seq", F.col("page_no").cast("long") * F.lit(SHIFT) + F.col("position"))
-            .withColumn("_v", F.try_parse_json("record"))
+    rows = (computed_once(rows, "_v", F.try_parse_json("record"))
+            .withColumn("seq", F.col("page_no").cast("long") * F.lit(SHIFT) + F.col("position"))
             .withColumn("record_id", F.when(
                 F.schema_of_variant(F.try_variant_get("_v", "$.id", "variant"))
                 .isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
