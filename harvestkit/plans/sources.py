upsert_entities: choose the newest sighting and merge in one shuffle

Symptom: upsert_entities shuffled 14 MB over 4 MB of input.
Evidence: Its plan shuffled whole entities by sink_id twice: to keep the newest sighting of each in the harvest, then to merge those with the catalogue.
Fix: All valid entities of the harvest go into the upsert, which picks the newest per sink_id by the same order in the shuffle that it needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 848 -> 500 s, shuffle 1.95 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3193 -> 1240 s, shuffle 11.69 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 96 -> 19 s, peak JVM execution memory of a task 352 -> 310 MB; with hot keys, at 1 GB of input CPU 734 -> 409 s, shuffle 1.95 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -193,7 +193,9 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_entities(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue after upserting the library harvest; written as a new snapshot under ``out_dir``, if given."""
-    out = _upsert(_t(spark, root, "catalog"), _batch(spark, root))
+    # every valid entity goes in: the upsert chooses the newest per sink_id in the shuffle that it needs anyway
+    batch = hv.harvest_library(spark, root).candidates
+    out = _upsert(_t(spark, root, "catalog"), batch, order=hv.WIN_ORDER[1:])
     if out_dir is not None:
         out = spark.read.parquet(write_snapshot(out, out_dir, "catalog"))
     return out.select("sink_id", "harvest_key", "variant", "source_uri", "elements", "images", "updated_at")
